@@ -23,25 +23,37 @@ from pyspark.sql import functions as F
 from fraglens.functions.time import MICROS_PER_SECOND
 
 BUCKET_COL = "_bucket"
+TIE_COL = "_tie"
 DEFAULT_BUCKET_SECONDS = 3_600
 
 
 def event_order(time_col: str = "event_time") -> list[Column]:
-    """Row order inside a session: event time, then event id (NULL last), then receive time."""
-    return [F.col(time_col).asc(), F.col("event_id").asc_nulls_last(), F.col("event_received").asc()]
+    """Row order inside a session: event time, then event id (NULL last), then receive time.
+
+    Rows still tied are ordered by a hash of their content, so every step of a
+    scan sees the same total order (identical rows are interchangeable anyway).
+    """
+    return [
+        F.col(time_col).asc(), F.col("event_id").asc_nulls_last(), F.col("event_received").asc(),
+        F.col(TIE_COL).asc(),
+    ]
 
 
 def order_key(time_col: str = "event_time") -> Column:
     """A struct whose natural ordering equals :func:`event_order` (usable in ``max_by``)."""
     return F.struct(
-        F.col(time_col), F.col("event_id").isNull(), F.col("event_id"), F.col("event_received")
+        F.col(time_col), F.col("event_id").isNull(), F.col("event_id"), F.col("event_received"), F.col(TIE_COL)
     )
 
 
 def with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
-    """Add the time bucket column used to split groups."""
+    """Add the time bucket used to split groups, and the content hash that breaks ties."""
     width = bucket_seconds * MICROS_PER_SECOND
-    return df.withColumn(BUCKET_COL, F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)).cast("long"))
+    return df.select(
+        "*",
+        F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)).cast("long").alias(BUCKET_COL),
+        F.xxhash64(*[F.col(c) for c in df.columns]).alias(TIE_COL),
+    )
 
 
 def running_sums(

@@ -156,3 +156,14 @@ def stale_feature_days(features: DataFrame, raw: DataFrame) -> DataFrame:
         F.min("event_received").alias("first_late_received"),
         F.first("last_updated").alias("last_updated"),
     )
+
+
+def rows_per_day(raw: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Per event_date present in either table: raw rows and anomaly rows."""
+    r = raw.groupBy("event_date").agg(F.count(F.lit(1)).alias("raw_rows"))
+    a = anomalies.groupBy("event_date").agg(F.count(F.lit(1)).alias("anomaly_rows"))
+    return r.join(a, "event_date", "full_outer").select(
+        "event_date",
+        F.coalesce(F.col("raw_rows"), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.col("anomaly_rows"), F.lit(0)).alias("anomaly_rows"),
+    )

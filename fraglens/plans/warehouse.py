@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraglens import schemas
 from fraglens.operators import models, trends
@@ -21,7 +22,6 @@ from fraglens.plans import jobs
 from fraglens.plans import source as S
 from fraglens.sources import messages as M
 from fraglens.sources.tables import (
-    ANOMALY_EVENTS,
     PLAYER_FEATURES,
     Layout,
     overwrite_partitions,
@@ -30,21 +30,17 @@ from fraglens.sources.tables import (
 )
 from fraglens.sources.workspace import new_run_dir
 
-# Day the registered daily run builds; callers pass their own day.
-EXAMPLE_DAY = dt.date(2026, 2, 14)
-
-
 def _stage_features(spark: SparkSession, root: str, layout: Layout) -> str:
     path = layout.path(PLAYER_FEATURES)
     overwrite_partitions(S.player_features(spark, root), path, "feature_date")
     return path
 
 
-def daily_features(spark: SparkSession, root: str, day: dt.date | str | None = EXAMPLE_DAY) -> DataFrame:
-    """Build one UTC day of features and replace that day in the feature table; returns the day's rows."""
+def daily_features(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Build one UTC day (default yesterday) and replace that day in the feature table; returns the day's rows."""
     layout = Layout(new_run_dir(spark, "daily-features"))
     path = layout.path(PLAYER_FEATURES)
-    target = dt.date.fromisoformat(day) if isinstance(day, str) else (day or jobs.resolve_day(None))
+    target = jobs.resolve_day(day)
     jobs.run_daily(spark, S.raw_events(spark, root), S.anomaly_events(spark, root), path, target)
     return read_table(spark, layout, PLAYER_FEATURES).where(F.col("feature_date") == F.lit(target))
 
@@ -181,23 +177,14 @@ def cheat_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     scored = models.score_player_days(features, assembler, model)
     path = new_run_dir(spark, "model-scores")
     overwrite_partitions(scored, path, "feature_date")
-    return read_parquet_folder(
-        spark, path, schemas_scores()
-    )
-
+    return read_parquet_folder(spark, path, SCORES_SCHEMA)
 
-def schemas_scores():
-    from pyspark.sql import types as T
 
-    return T.StructType(
-        [
-            T.StructField("player_id", T.StringType()),
-            T.StructField("risk_score", T.DoubleType()),
-            T.StructField("cheat_probability", T.DoubleType()),
-            T.StructField("feature_date", T.DateType()),
-        ]
-    )
-
-
-def anomaly_table(spark: SparkSession, layout: Layout) -> DataFrame:
-    return read_table(spark, layout, ANOMALY_EVENTS)
+SCORES_SCHEMA = T.StructType(
+    [
+        T.StructField("feature_date", T.DateType()),
+        T.StructField("player_id", T.StringType()),
+        T.StructField("risk_score", T.DoubleType()),
+        T.StructField("cheat_probability", T.DoubleType()),
+    ]
+)
