@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,43 +49,39 @@ def zscore_detection(raw: DataFrame, threshold: float = 3.0, window_days: int =
 # -------------------------------------------------------------- EWMA jumps
 
 
+def _blocks_until_underflow(decay: float, block: int) -> int:
+    """Number of whole blocks after which decay^(rows) is below the smallest double."""
+    return int(math.ceil(-1100.0 / (block * math.log2(decay)))) + 1
+
+
 def ewma_detection(
     raw: DataFrame,
     alpha: float = 0.2,
     jump: float = 0.3,
-    bucket_seconds: int = O.DEFAULT_BUCKET_SECONDS,
+    bucket_seconds: int = 86_400,
+    block: int = 512,
 ) -> DataFrame:
     """Events whose accuracy exceeds the player's running EWMA (before the event) by more than ``jump``.
 
-    The recurrence E_n = alpha*a_n + (1-alpha)*E_{n-1}, started at the player's
-    first accuracy, is linear, so it splits exactly into time buckets:
-
-    1. per (player, bucket), ``applyInPandas`` computes the EWMA from a zero start
-       and each row's position in the bucket;
-    2. per player, a scan over the bucket summaries (one row per bucket) gives the
-       EWMA carried into each bucket;
-    3. joined back, prev_ewma = local_prev + (1-alpha)^(pos-1) * carry.
+    E_1 = a_1 and E_n = alpha*a_n + (1-alpha)*E_{n-1}, over a player's rows in
+    event order.  Unrolled, E_{n-1} = sum_k w_k * d^(n-1-k) with d = 1-alpha,
+    w_1 = a_1 and w_k = alpha*a_k, so it is a weighted sum that forgets:
+    d^(n-1-k) drops below the smallest double after a few thousand rows.  The
+    scan is therefore exact in double precision and bounded everywhere:
+
+    1. each row's position in its player's order is a running count split by
+       time bucket (no task holds a whole player);
+    2. rows form blocks of ``block`` positions; inside a block a windowed sum of
+       w_k * d^-(k - block start) gives the block's own share;
+    3. each block's end value T_b is an aggregate; the value carried into block
+       b is sum_j d^(block*(j-1)) * T_(b-j) over the few previous blocks whose
+       weight has not underflowed.
     """
+    if not 0.0 < alpha < 1.0:
+        raise ValueError("alpha must lie strictly between 0 and 1")
     decay = 1.0 - alpha
-
-    # Nested so the function ships to Python workers by value.
-    def _local_ewma(values: np.ndarray, alpha: float, chunk: int = 256) -> np.ndarray:
-        """Exponentially weighted sums from a zero start: L_j = alpha*a_j + (1-alpha)*L_{j-1}.
-
-        Vectorised per chunk (decay powers stay within double range), carried across chunks.
-        """
-        decay = 1.0 - alpha
-        out = np.empty(len(values), dtype=np.float64)
-        carry = 0.0
-        for start in range(0, len(values), chunk):
-            block = values[start:start + chunk]
-            idx = np.arange(1, len(block) + 1, dtype=np.float64)
-            up = np.power(decay, -idx)
-            down = np.power(decay, idx)
-            out[start:start + len(block)] = alpha * down * np.cumsum(block * up) + down * carry
-            carry = out[start + len(block) - 1]
-        return out
-
+    # Keep d^-(block) far inside the double range.
+    block = max(1, min(block, int(990 / -math.log2(decay))))
     acc = F.col("accuracy")
     rows = O.with_bucket(
         raw.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull() & acc.isNotNull() & ~F.isnan(acc))
@@ -93,65 +89,33 @@ def ewma_detection(
         "event_time",
         bucket_seconds,
     )
-    bucket_col = O.BUCKET_COL
-
-    def local_scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.assign(_null_id=pdf["event_id"].isna()).sort_values(
-            ["event_time", "_null_id", "event_id", "event_received"], kind="mergesort"
-        )
-        vals = pdf["accuracy"].to_numpy(dtype=np.float64)
-        local = _local_ewma(vals, alpha)
-        prev_local = np.concatenate([[0.0], local[:-1]])
-        return pd.DataFrame(
-            {
-                "event_id": pdf["event_id"].to_numpy(),
-                "event_time": pdf["event_time"].to_numpy(),
-                "player_id": pdf["player_id"].to_numpy(),
-                bucket_col: pdf[bucket_col].to_numpy(),
-                "accuracy": vals,
-                "pos": np.arange(1, len(vals) + 1, dtype=np.int64),
-                "local_prev": prev_local,
-                "bucket_len": np.full(len(vals), len(vals), dtype=np.int64),
-                "local_end": np.full(len(vals), local[-1] if len(vals) else 0.0),
-                "first_value": np.full(len(vals), vals[0] if len(vals) else np.nan),
-            }
-        )
-
-    scanned = rows.groupBy("player_id", bucket_col).applyInPandas(
-        local_scan,
-        schema=(
-            f"event_id string, event_time timestamp, player_id string, {bucket_col} long, accuracy double, "
-            "pos long, local_prev double, bucket_len long, local_end double, first_value double"
-        ),
+    keys = ["player_id"]
+    numbered = O.running_sums(rows, keys, O.event_order(), {"pos": F.lit(1).cast("long")})
+    staged = numbered.select(
+        "event_id", "event_time", "player_id", "accuracy", "pos",
+        F.floor((F.col("pos") - 1) / F.lit(block)).cast("long").alias("_blk"),
+        ((F.col("pos") - 1) % F.lit(block)).cast("int").alias("_r"),
+        F.when(F.col("pos") == 1, F.col("accuracy")).otherwise(F.lit(alpha) * F.col("accuracy")).alias("_w"),
     )
-    summary = scanned.where(F.col("pos") == 1).select(
-        "player_id", bucket_col, "bucket_len", "local_end", "first_value"
+    d = F.lit(decay)
+    in_block = Window.partitionBy("player_id", "_blk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = staged.select(
+        "*",
+        F.coalesce(F.sum(F.col("_w") * F.pow(d, -F.col("_r"))).over(in_block), F.lit(0.0)).alias("_s"),
     )
-
-    def carry_scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(bucket_col)
-        carries = np.empty(len(pdf), dtype=np.float64)
-        carry = float(pdf["first_value"].iloc[0])
-        for i, (length, end) in enumerate(zip(pdf["bucket_len"].to_numpy(), pdf["local_end"].to_numpy())):
-            carries[i] = carry
-            carry = float(end) + decay ** int(length) * carry
-        return pd.DataFrame(
-            {
-                "player_id": pdf["player_id"].to_numpy(),
-                bucket_col: pdf[bucket_col].to_numpy(),
-                "carry": carries,
-                "is_first_bucket": np.arange(len(pdf)) == 0,
-            }
-        )
-
-    carries = summary.groupBy("player_id").applyInPandas(
-        carry_scan, schema=f"player_id string, {bucket_col} long, carry double, is_first_bucket boolean"
+    ends = staged.groupBy("player_id", "_blk").agg(
+        F.sum(F.col("_w") * F.pow(d, F.lit(block - 1) - F.col("_r"))).alias("_t")
     )
-    joined = scanned.join(carries, ["player_id", bucket_col], "inner")
-    prev = F.col("local_prev") + F.pow(F.lit(decay), F.col("pos") - 1) * F.col("carry")
-    is_first_row = F.col("is_first_bucket") & (F.col("pos") == 1)
-    out = joined.select("event_id", "event_time", "player_id", "accuracy", prev.alias("prev_ewma"), is_first_row.alias("_first"))
-    return out.where(~F.col("_first") & (F.col("accuracy") - F.col("prev_ewma") > jump)).select(
+    by_block = Window.partitionBy("player_id").orderBy("_blk")
+    depth = _blocks_until_underflow(decay, block)
+    carry = F.lit(0.0)
+    for j in range(1, depth + 1):
+        carry = carry + F.pow(d, F.lit(block * (j - 1))) * F.coalesce(F.lag("_t", j).over(by_block), F.lit(0.0))
+    carried = ends.select("player_id", "_blk", carry.alias("_carry"))
+    joined = local.join(carried, ["player_id", "_blk"], "inner")
+    prev = F.pow(d, F.col("_r") - 1) * F.col("_s") + F.pow(d, F.col("_r")) * F.col("_carry")
+    out = joined.select("event_id", "event_time", "player_id", "accuracy", "pos", prev.alias("prev_ewma"))
+    return out.where((F.col("pos") > 1) & (F.col("accuracy") - F.col("prev_ewma") > jump)).select(
         "event_id", "event_time", "player_id", "accuracy", "prev_ewma"
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens import schemas
@@ -36,14 +36,6 @@ def _now(now: dt.datetime | None) -> dt.datetime:
     return now or dt.datetime.now(dt.timezone.utc)
 
 
-def write_observed(df: DataFrame, path: str, partition_col: str) -> int:
-    """Replace the partitions ``df`` covers and return the number of rows written (one pass)."""
-    obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    overwrite_partitions(observed, path, partition_col)
-    return int(obs.get["rows"])
-
-
 # ------------------------------------------------------------- daily features
 
 
@@ -80,7 +72,10 @@ def run_daily(
     if scan_day(raw, target, partition_col=part).where(F.col("player_id").isNotNull()).isEmpty():
         return 0
     rows = build_day(raw, anomalies, target, now, raw_partitioned)
-    return write_observed(rows, features_path, "feature_date")
+    overwrite_partitions(rows, features_path, "feature_date")
+    # Counting the written partition reads Parquet footers only.
+    written = read_parquet_folder(raw.sparkSession, features_path, schemas.PLAYER_FEATURES_SCHEMA)
+    return written.where(F.col("feature_date") == F.lit(target)).count()
 
 
 def backfill_features(
