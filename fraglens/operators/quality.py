@@ -112,21 +112,26 @@ def ingest_rate_per_minute(messages: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def offset_gaps(messages: DataFrame, bucket_offsets: int = 1 << 20) -> DataFrame:
     """Missing offsets between neighbouring present offsets of each topic partition.
 
-    The distinct offsets are ordered inside each partition by a window; a topic
-    partition is a log whose offsets one consumer task reads in order anyway.
+    A topic partition can hold billions of offsets, so it is cut into ranges of
+    ``bucket_offsets``: gaps inside a range come from a window over that range,
+    gaps between ranges from one summary row (lowest and highest offset) per range.
     """
-    offsets = messages.select("topic", "topic_partition", "msg_offset").distinct()
-    w = Window.partitionBy("topic", "topic_partition").orderBy("msg_offset")
-    nxt = offsets.select("*", F.lead("msg_offset").over(w).alias("before_offset"))
-    return nxt.where(F.col("before_offset") - F.col("msg_offset") > 1).select(
-        "topic", "topic_partition",
-        F.col("msg_offset").alias("after_offset"),
-        "before_offset",
-        (F.col("before_offset") - F.col("msg_offset") - 1).alias("missing"),
+    keys = ["topic", "topic_partition"]
+    offsets = messages.select(*keys, "msg_offset", F.floor(F.col("msg_offset") / F.lit(bucket_offsets)).alias("_b")).distinct()
+    inner = Window.partitionBy(*keys, "_b").orderBy("msg_offset")
+    within = offsets.select(
+        *keys, F.col("msg_offset").alias("after_offset"), F.lead("msg_offset").over(inner).alias("before_offset")
     )
+    ranges = offsets.groupBy(*keys, "_b").agg(F.min("msg_offset").alias("_lo"), F.max("msg_offset").alias("_hi"))
+    across = ranges.select(
+        *keys, F.col("_hi").alias("after_offset"),
+        F.lead("_lo").over(Window.partitionBy(*keys).orderBy("_b")).alias("before_offset"),
+    )
+    gaps = within.unionByName(across).where(F.col("before_offset") - F.col("after_offset") > 1)
+    return gaps.select(*keys, "after_offset", "before_offset", (F.col("before_offset") - F.col("after_offset") - 1).alias("missing"))
 
 
 def orphan_anomalies(anomalies: DataFrame, raw: DataFrame) -> DataFrame:

@@ -126,21 +126,34 @@ def kill_streaks(raw: DataFrame, bucket_seconds: int = O.DEFAULT_BUCKET_SECONDS)
     )
 
 
-def gap_sessions(raw: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def gap_sessions(raw: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 86_400) -> DataFrame:
     """Split each player's events into play sessions ended by more than ``gap_minutes`` of inactivity.
 
-    Uses Spark's session windows.  An event exactly ``gap_minutes`` after the
-    previous one continues the session, so the window gap is one microsecond
-    longer than ``gap_minutes``.  Session windows are merged inside each task
-    before the shuffle, so a hot player reaches the final merge as a few
-    partial sessions rather than as all of its rows.
+    A row starts a session when it is the player's first or comes more than
+    ``gap_minutes`` after the previous row (exactly ``gap_minutes`` continues it).
+    The previous row comes from the bucketed scan, the session number is a
+    running count of starts, and the sessions are then summarised by an
+    ordinary aggregation that combines map-side, so neither a hot player nor one
+    very long session is handled by a single task.
     """
-    base = raw.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull())
-    gap = f"{gap_minutes} minutes 1 microsecond"
-    grouped = base.groupBy("player_id", F.session_window("event_time", gap).alias("_s")).agg(
+    rows = O.with_bucket(
+        raw.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull()).select(
+            "event_id", "event_time", "event_received", "player_id", "session_id"
+        ),
+        "event_time",
+        bucket_seconds,
+    )
+    keys = ["player_id"]
+    with_prev = O.previous_values(rows, keys, O.event_order(), O.order_key(), {"_prev_time": F.col("event_time")})
+    gap_us = F.unix_micros("event_time") - F.unix_micros("_prev_time")
+    starts = with_prev.select(
+        *rows.columns,
+        (~F.col("_has_prev") | (gap_us > F.lit(gap_minutes * 60 * 1_000_000))).cast("long").alias("_start"),
+    )
+    numbered = O.running_sums(starts, keys, O.event_order(), {"_session_no": F.col("_start")})
+    return numbered.groupBy("player_id", "_session_no").agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("session_id").alias("client_sessions"),
-    )
-    return grouped.select("player_id", "session_start", "session_end", "events", "client_sessions")
+    ).select("player_id", "session_start", "session_end", "events", "client_sessions")

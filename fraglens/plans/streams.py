@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraglens import schemas
 from fraglens.plans import source as S
-from fraglens.sources.tables import Layout, read_parquet_folder
+from fraglens.sources.tables import Layout
 from fraglens.sources.workspace import new_run_dir
 from fraglens.streaming import ingest, live
 
@@ -54,36 +54,32 @@ def _run_live(spark: SparkSession, root: str, purpose: str, start) -> str:
 def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic keeping each event's first arrival; returns the de-duplicated table."""
     run = _run_live(spark, root, "stream-dedup", live.start_dedup_events)
-    return read_parquet_folder(spark, f"{run}/deduplicated_events", live.DEDUP_SCHEMA).select(
-        *live.DEDUP_SCHEMA.fieldNames()
-    )
+    return live.current_view(spark, f"{run}/deduplicated_events", live.DEDUP_SCHEMA, ["event_id"])
 
 
 def stream_windowed_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live anomaly counts per minute and type; returns the final window counts."""
     run = _run_live(spark, root, "stream-window-counts", live.start_windowed_anomaly_counts)
-    return read_parquet_folder(spark, f"{run}/window_counts", live.WINDOW_COUNTS_SCHEMA).select(
-        "window_start", "window_end", "anomaly_type", "anomalies", "players"
-    )
+    view = live.current_view(spark, f"{run}/window_counts", live.WINDOW_COUNTS_SCHEMA, live.WINDOW_COUNTS_KEY)
+    return view.select("window_start", "window_end", "anomaly_type", "anomalies", "players")
 
 
 def stream_player_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for players with three flagged events in a ten-minute window; returns the alert table."""
     run = _run_live(spark, root, "stream-player-alerts", live.start_player_alerts)
-    return read_parquet_folder(spark, f"{run}/player_alerts", live.PLAYER_ALERTS_SCHEMA).select(
-        "player_id", "window_start", "window_end", "anomalies", "worst_severity"
-    )
+    view = live.current_view(spark, f"{run}/player_alerts", live.PLAYER_ALERTS_SCHEMA, live.PLAYER_ALERTS_KEY)
+    return view.select("player_id", "window_start", "window_end", "anomalies", "worst_severity")
 
 
 def stream_session_totals(spark: SparkSession, root: str) -> DataFrame:
     """Live per-session totals; returns the final totals table."""
     run = _run_live(spark, root, "stream-session-totals", live.start_session_totals)
-    return read_parquet_folder(spark, f"{run}/session_totals", live.SESSION_TOTALS_SCHEMA).drop("key_bucket")
+    view = live.current_view(spark, f"{run}/session_totals", live.SESSION_TOTALS_SCHEMA, ["player_id", "session_id"])
+    return view.drop("key_bucket")
 
 
 def stream_daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Daily features kept current from the stream; returns the final feature table."""
     run = _run_live(spark, root, "stream-daily-features", live.start_daily_features)
-    return read_parquet_folder(spark, f"{run}/player_features_daily", schemas.PLAYER_FEATURES_SCHEMA).select(
-        *schemas.PLAYER_FEATURES_SCHEMA.fieldNames()
-    )
+    return live.current_view(spark, f"{run}/player_features_daily", schemas.PLAYER_FEATURES_SCHEMA,
+                             ["feature_date", "player_id"])

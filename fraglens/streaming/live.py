@@ -1,13 +1,17 @@
 """Stateful live views over the event stream.
 
 Each view is a streaming aggregation in update mode: every micro-batch emits the
-current value of the keys it changed, and ``foreachBatch`` upserts those rows
-into a Parquet table by key.  A replayed micro-batch re-emits the same values,
-so the upsert is idempotent and the table is exactly-once.  Late events update
-their key whatever their delay (no watermark evicts state), which keeps the
-results equal to the same computation over the whole table.  For very large
-key spaces, run these queries with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``), which keeps state on disk.
+current value of the keys it changed.  ``foreachBatch`` appends those rows, tagged
+with the batch id, to a changelog table; the view is the latest row per key
+(:func:`current_view`).  A micro-batch therefore costs only its own rows, never
+a rewrite of what is stored, and a replayed batch appends the same values again,
+which the latest-row read absorbs, so the view is exactly-once.
+:func:`compact_changelog` rewrites partitions to one row per key when the
+changelog has grown.  Late events update their key whatever their delay (no
+watermark evicts state), which keeps the results equal to the same computation
+over the whole table.  For very large key spaces, run these queries with the
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which
+keeps state on disk.
 """
 
 from __future__ import annotations
@@ -22,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fraglens import schemas
 from fraglens.functions import rules as R
 from fraglens.functions.time import MICROS_PER_MINUTE, truncate_micros, utc_date
-from fraglens.operators.features import DEFAULT_WEIGHTS, kd_ratio, risk_score
+from fraglens.operators.features import DEFAULT_WEIGHTS, kd_ratio, latest_version, risk_score
 from fraglens.sources import messages as M
-from fraglens.sources.tables import merge_by_key, read_parquet_folder
+from fraglens.sources.tables import read_parquet_folder
 from fraglens.streaming.ingest import StreamSettings, decoded_stream, event_stream
 
 KEY_BUCKETS = 64
@@ -47,22 +51,49 @@ def _start(
     return writer.start()
 
 
-def upsert_sink(
+BATCH_COL = "_batch_id"
+
+
+def changelog_sink(
     path: str,
     schema: T.StructType,
-    keys: list[str],
     partition_col: str,
     shape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each micro-batch into a table by ``keys``."""
+    """A ``foreachBatch`` function appending each micro-batch's updated rows to a changelog."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = shape(batch) if shape is not None else batch
-        merge_by_key(batch.sparkSession, rows, path, schema, keys, partition_col)
+        rows = schemas.conform(shape(batch) if shape is not None else batch, schema)
+        rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            partition_col
+        ).parquet(path)
 
     return write
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+
+
+def current_view(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The latest row of every key in a changelog (rows of the highest batch id)."""
+    log = read_parquet_folder(spark, path, _with_batch(schema))
+    return latest_version(log, keys, BATCH_COL).select(*schema.fieldNames())
+
+
+def compact_changelog(
+    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], partition_col: str
+) -> None:
+    """Rewrite a changelog so each key keeps only its latest row."""
+    from fraglens.sources.tables import overwrite_partitions
+    from fraglens.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    log = read_parquet_folder(spark, path, _with_batch(schema))
+    latest = latest_version(log, keys, BATCH_COL).checkpoint(eager=True)
+    overwrite_partitions(latest, path, partition_col)
+
+
 def flagged_events(events: DataFrame) -> DataFrame:
     """Stream rows with the detection outcome attached."""
     return events.select(
@@ -75,16 +106,6 @@ def flagged_events(events: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- windowed anomaly counts
 
-PLAYER_WINDOW_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("anomaly_type", T.StringType()),
-        T.StructField("player_id", T.StringType()),
-        T.StructField("anomalies", T.LongType()),
-        T.StructField("window_day", T.DateType()),
-    ]
-)
-
 WINDOW_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -95,6 +116,7 @@ WINDOW_COUNTS_SCHEMA = T.StructType(
         T.StructField("window_day", T.DateType()),
     ]
 )
+WINDOW_COUNTS_KEY = ["window_day", "window_start", "anomaly_type"]
 
 
 def start_windowed_anomaly_counts(
@@ -106,33 +128,26 @@ def start_windowed_anomaly_counts(
 ) -> StreamingQuery:
     """Anomaly counts per tumbling event-time window and type, updated as late events arrive.
 
-    State is kept per (window, type, player) so the distinct player count stays
-    exact; each micro-batch upserts those rows, then recomputes the touched
-    windows' totals into ``<root>/window_counts``.
+    The state of a window holds its count and the set of its players, so the
+    distinct player count stays exact; the set is bounded by the players flagged
+    within one window, not by the length of the stream.
     """
     width = window_minutes * MICROS_PER_MINUTE
     flagged = flagged_events(event_stream(spark, source, settings)).where(F.col("flagged"))
-    per_player = flagged.groupBy(
-        truncate_micros("event_time", width).alias("window_start"), "anomaly_type", "player_id"
-    ).agg(F.count(F.lit(1)).alias("anomalies"))
-    player_path = f"{root}/player_window_counts"
-    window_path = f"{root}/window_counts"
+    counts = flagged.groupBy(truncate_micros("event_time", width).alias("window_start"), "anomaly_type").agg(
+        F.count(F.lit(1)).alias("anomalies"), F.collect_set("player_id").alias("_players")
+    )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        ss = batch.sparkSession
-        rows = batch.withColumn("window_day", utc_date("window_start"))
-        merge_by_key(ss, rows, player_path, PLAYER_WINDOW_SCHEMA,
-                     ["window_day", "window_start", "anomaly_type", "player_id"], "window_day")
-        touched = rows.select("window_day", "window_start", "anomaly_type").distinct()
-        stored = read_parquet_folder(ss, player_path, PLAYER_WINDOW_SCHEMA)
-        totals = stored.join(touched, ["window_day", "window_start", "anomaly_type"], "left_semi").groupBy(
-            "window_day", "window_start", "anomaly_type"
-        ).agg(F.sum("anomalies").alias("anomalies"), F.count_distinct("player_id").alias("players"))
-        totals = totals.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES"))
-        merge_by_key(ss, totals, window_path, WINDOW_COUNTS_SCHEMA,
-                     ["window_day", "window_start", "anomaly_type"], "window_day")
-
-    return _start(per_player, sink, f"{root}/_checkpoints/window_counts", settings, "window_counts")
+    def shape(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")).alias("window_end"),
+            "anomaly_type", "anomalies", F.size("_players").cast("long").alias("players"),
+            utc_date("window_start").alias("window_day"),
+        )
+
+    sink = changelog_sink(f"{root}/window_counts", WINDOW_COUNTS_SCHEMA, "window_day", shape)
+    return _start(counts, sink, f"{root}/_checkpoints/window_counts", settings, "window_counts")
 
 
 # ------------------------------------------------------------- player alerts
@@ -147,6 +162,7 @@ PLAYER_ALERTS_SCHEMA = T.StructType(
         T.StructField("window_day", T.DateType()),
     ]
 )
+PLAYER_ALERTS_KEY = ["window_day", "player_id", "window_start"]
 
 
 def start_player_alerts(
@@ -159,8 +175,9 @@ def start_player_alerts(
 ) -> StreamingQuery:
     """Alert once per (player, tumbling window) that collects ``min_anomalies`` flagged events.
 
-    The alert row is keyed by (player, window), so a window that keeps growing
-    updates its one alert instead of raising another.
+    An alert is emitted once, to ``player_alerts_emitted``, when its window first
+    reaches the threshold; ``player_alerts`` keeps each alerted window's current
+    count and worst severity as the window keeps growing.
     """
     width = window_minutes * MICROS_PER_MINUTE
     flagged = flagged_events(event_stream(spark, source, settings)).where(F.col("flagged"))
@@ -176,8 +193,20 @@ def start_player_alerts(
             utc_date("window_start").alias("window_day"),
         )
 
-    sink = upsert_sink(f"{root}/player_alerts", PLAYER_ALERTS_SCHEMA, ["window_day", "player_id", "window_start"],
-                       "window_day", shape)
+    windows_sink = changelog_sink(f"{root}/player_alerts", PLAYER_ALERTS_SCHEMA, "window_day")
+    emitted_path = f"{root}/player_alerts_emitted"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        crossing = schemas.conform(shape(batch), PLAYER_ALERTS_SCHEMA).persist()
+        try:
+            windows_sink(crossing, batch_id)
+            # Alerts are rare, so checking the emitted log for the crossing keys stays cheap.
+            emitted = read_parquet_folder(batch.sparkSession, emitted_path, PLAYER_ALERTS_SCHEMA)
+            fresh = crossing.join(emitted.select(*PLAYER_ALERTS_KEY), PLAYER_ALERTS_KEY, "left_anti")
+            fresh.write.mode("append").partitionBy("window_day").parquet(emitted_path)
+        finally:
+            crossing.unpersist()
+
     return _start(counts, sink, f"{root}/_checkpoints/player_alerts", settings, "player_alerts")
 
 
@@ -220,8 +249,7 @@ def start_session_totals(
     def shape(batch: DataFrame) -> DataFrame:
         return batch.withColumn("key_bucket", key_bucket("player_id", "session_id"))
 
-    sink = upsert_sink(f"{root}/session_totals", SESSION_TOTALS_SCHEMA, ["key_bucket", "player_id", "session_id"],
-                       "key_bucket", shape)
+    sink = changelog_sink(f"{root}/session_totals", SESSION_TOTALS_SCHEMA, "key_bucket", shape)
     return _start(totals, sink, f"{root}/_checkpoints/session_totals", settings, "session_totals")
 
 
@@ -235,7 +263,7 @@ def start_daily_features(
 
     Distinct sessions and matches are kept as sets in the aggregation state (a
     player-day holds a handful), anomaly counts come from the same records, and
-    each micro-batch upserts the changed player-days with a fresh ``last_updated``.
+    each micro-batch appends the changed player-days with a fresh ``last_updated``.
     """
     rows = flagged_events(event_stream(spark, source, settings))
     state = rows.groupBy(utc_date("event_time").alias("feature_date"), "player_id").agg(
@@ -270,8 +298,7 @@ def start_daily_features(
         )
         return schemas.conform(scored, schemas.PLAYER_FEATURES_SCHEMA)
 
-    sink = upsert_sink(f"{root}/player_features_daily", schemas.PLAYER_FEATURES_SCHEMA,
-                       ["feature_date", "player_id"], "feature_date", shape)
+    sink = changelog_sink(f"{root}/player_features_daily", schemas.PLAYER_FEATURES_SCHEMA, "feature_date", shape)
     return _start(state, sink, f"{root}/_checkpoints/daily_features", settings, "daily_features")
 
 
@@ -319,5 +346,5 @@ def start_dedup_events(
             "arrival.topic_partition", "arrival.msg_offset", "arrival.msg_time",
         )
 
-    sink = upsert_sink(f"{root}/deduplicated_events", DEDUP_SCHEMA, ["event_date", "event_id"], "event_date", shape)
+    sink = changelog_sink(f"{root}/deduplicated_events", DEDUP_SCHEMA, "event_date", shape)
     return _start(first, sink, f"{root}/_checkpoints/dedup_events", settings, "dedup_events")

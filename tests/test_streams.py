@@ -141,3 +141,46 @@ def test_stream_dedup_keeps_first_arrival(spark, sf001):
              "k.topic_partition", "k.msg_offset", "k.msg_time")
     assert_same_rows(got.collect(), expected.collect())
     assert got.count() == decoded.select("payload.event_id").distinct().count()
+
+
+def test_live_views_across_several_micro_batches(spark, sf001, scratch, batch_raw):
+    from fraglens.streaming import live
+
+    run = os.path.join(scratch, f"live-{uuid.uuid4().hex[:8]}")
+    landing = f"{run}/landing"
+    messages = S.telemetry_messages(spark, sf001)
+    cuts = [dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)]
+    t = F.col("msg_time")
+    c0, c1 = (F.lit(c).cast("timestamp") for c in cuts)
+    parts = [messages.where(t < c0), messages.where((t >= c0) & (t < c1)), messages.where(t >= c1)]
+    settings = ingest.StreamSettings(available_now=True)
+    source = TopicSource("files", landing)
+    starters = {
+        "features": live.start_daily_features,
+        "windows": live.start_windowed_anomaly_counts,
+        "sessions": live.start_session_totals,
+    }
+    for part in parts:
+        part.write.mode("append").parquet(landing)
+        for name, start in starters.items():
+            ingest.await_ingest([start(spark, source, f"{run}/{name}", settings)], replay=True)
+    features = live.current_view(spark, f"{run}/features/player_features_daily", ingest.schemas.PLAYER_FEATURES_SCHEMA,
+                                 ["feature_date", "player_id"])
+    expected = daily_features(batch_raw, anomaly_rows(batch_raw), NOW)
+    assert_same_rows(features.drop("last_updated").collect(), expected.drop("last_updated").collect())
+    windows = live.current_view(spark, f"{run}/windows/window_counts", live.WINDOW_COUNTS_SCHEMA, live.WINDOW_COUNTS_KEY)
+    minute = F.timestamp_micros(F.floor(F.unix_micros("event_time") / 60_000_000).cast("long") * 60_000_000)
+    exp_windows = (
+        _flagged(batch_raw).where("flagged").groupBy(minute.alias("window_start"), "anomaly_type")
+        .agg(F.count(F.lit(1)).alias("anomalies"), F.count_distinct("player_id").alias("players"))
+    )
+    assert_same_rows(windows.select("window_start", "anomaly_type", "anomalies", "players").collect(), exp_windows.collect())
+    sessions = live.current_view(spark, f"{run}/sessions/session_totals", live.SESSION_TOTALS_SCHEMA,
+                                 ["player_id", "session_id"])
+    assert sessions.count() == batch_raw.select("player_id", "session_id").distinct().count()
+    log_rows = spark.read.parquet(f"{run}/features/player_features_daily").count()
+    keys = features.count()
+    assert log_rows > keys  # later batches appended updates of earlier player-days
+    live.compact_changelog(spark, f"{run}/features/player_features_daily", ingest.schemas.PLAYER_FEATURES_SCHEMA,
+                           ["feature_date", "player_id"], "feature_date")
+    assert spark.read.parquet(f"{run}/features/player_features_daily").count() == keys
