@@ -18,6 +18,10 @@ from fraglens.functions.time import seconds_between, utc_date
 from fraglens.operators.detection import flagged_flag
 
 
+# Leading or trailing white space, Unicode separators included.
+SURROUNDING_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
 def _sum0(col: str):
     return F.coalesce(F.sum(col), F.lit(0)).cast("long")
 
@@ -200,7 +204,8 @@ def region_version_mix(raw: DataFrame) -> DataFrame:
     """Events, players and flagged share per normalised region and client version."""
     return (
         raw.select(
-            F.lower(F.trim(F.col("region"))).alias("region"), "client_version", "player_id",
+            F.lower(F.regexp_replace(F.col("region"), SURROUNDING_SPACE, "")).alias("region"),
+            "client_version", "player_id",
             flagged_flag().alias("flag"),
         )
         .groupBy("region", "client_version")

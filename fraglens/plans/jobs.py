@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,22 +180,23 @@ def ingest_batch(
     """Bounded backfill of landed messages into the raw table, replacing only the days written.
 
     Valid records go to the raw table (each landed record once), invalid ones to
-    the quarantine folder with their reason.  The parsed records are
-    checkpointed once, so both outputs come from a single parse and a rerun
-    replaces the same partitions with the same rows.  Returns the written rows.
+    the quarantine folder with their reason.  The decoded records are persisted
+    (memory, then executor disk) so both outputs share one parse; a lost
+    executor's share is recomputed from the source, and since the receive stamp
+    is one literal per run the recomputed rows are identical.  Returns the
+    written rows.
     """
-    ensure_checkpoint_dir(spark)
-    decoded = M.decode_messages(M.drop_relanded(messages)).checkpoint(eager=True)
-    events = M.parsed_events(decoded, run_timestamp(_now(now)))
-    rejected = M.rejected_records(decoded)
-    overwrite_partitions(events, layout.path(RAW_EVENTS), "event_date")
-    rejected.withColumn("reject_date", utc_date("msg_time")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("reject_date").parquet(layout.quarantine_path())
-    written_days = events.select("event_date").distinct()
-    return read_table(spark, layout, RAW_EVENTS).join(written_days, "event_date", "left_semi").select(
-        *schemas.RAW_EVENTS_SCHEMA.fieldNames()
-    )
+    decoded = M.decode_messages(M.drop_relanded(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        events = M.parsed_events(decoded, run_timestamp(_now(now)))
+        rejected = M.rejected_records(decoded)
+        overwrite_partitions(events, layout.path(RAW_EVENTS), "event_date")
+        overwrite_partitions(rejected.withColumn("reject_date", utc_date("msg_time")), layout.quarantine_path(), "reject_date")
+        # The written days are a short calendar list; they select the partitions to return.
+        written_days = [r[0] for r in events.select("event_date").distinct().collect()]
+    finally:
+        decoded.unpersist()
+    return read_table(spark, layout, RAW_EVENTS).where(F.col("event_date").isin(written_days))
 
 
 def detect_batch(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFrame:

@@ -30,9 +30,15 @@ from fraglens.sources.tables import (
 )
 from fraglens.sources.workspace import new_run_dir
 
-def _stage_features(spark: SparkSession, root: str, layout: Layout) -> str:
+
+
+def _stage_features(spark: SparkSession, root: str, layout: Layout, collapse: bool = False) -> str:
+    """Copy the exported feature table into the run folder (optionally one row per key)."""
     path = layout.path(PLAYER_FEATURES)
-    overwrite_partitions(S.player_features(spark, root), path, "feature_date")
+    stored = S.player_features(spark, root)
+    if collapse:
+        stored = latest_version(stored, FEATURE_KEY)
+    overwrite_partitions(stored, path, "feature_date")
     return path
 
 
@@ -56,9 +62,8 @@ def features_backfill(spark: SparkSession, root: str) -> DataFrame:
 def features_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge rebuilt features into the staged feature table by key; returns the whole table."""
     layout = Layout(new_run_dir(spark, "features-upsert"))
-    path = _stage_features(spark, root, layout)
+    path = _stage_features(spark, root, layout, collapse=True)
     jobs.upsert_features(spark, S.raw_events(spark, root), S.anomaly_events(spark, root), path)
-    jobs.collapse_table(spark, path)
     return read_table(spark, layout, PLAYER_FEATURES)
 
 
