@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck_for
 from fraglens.operators import reference_sql
-from fraglens.plans import reports, warehouse
+from fraglens.plans import reports, stages, warehouse
 
 # (plan, reference SQL file, whether the row order is part of the result)
 # For dedup_raw_events any copy may win a tie on receive time, so only the
@@ -53,6 +53,9 @@ CASES = {
     "session_trajectory": (reports.session_trajectory, "session_movement", False),
     "risk_score_calibration": (warehouse.risk_score_calibration, "risk_calibration", False),
     "rule_precision_by_verdict": (warehouse.rule_precision_by_verdict, "rule_verdict_alignment", False),
+    "player_day_stats": (stages.player_day_stats, "player_day_aggregates", False),
+    "anomaly_counts": (stages.anomaly_counts, "player_day_anomalies", False),
+    "features_with_anomalies": (stages.features_with_anomalies, "player_day_aggregates_with_anomalies", False),
 }
 
 
