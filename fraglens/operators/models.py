@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -134,6 +135,8 @@ def kmeans_fixed_point(
     assignment changes.  Each step is one distributed aggregation returning k
     centres; an emptied cluster is reseeded at the row farthest from its centre.
     """
+    # Every Lloyd step rescans the rows; keep them cached (recomputed from source if an executor is lost).
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     assembled = VectorAssembler(inputCols=cols, outputCol="_features").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50, tol=0.0).fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
@@ -149,9 +152,14 @@ def kmeans_fixed_point(
             present.add(row["_c"])
         missing = [i for i in range(k) if i not in present]
         if missing:
-            far = assigned.select(
-                *cols, F.sqrt(_sq_dist(cols, centres[0])).alias("_d")
-            ).orderBy(F.desc("_d")).limit(len(missing)).collect()
+            own = F.element_at(
+                F.array(*[F.array(*[F.lit(v) for v in c]) for c in centres]), F.col("_c") + 1
+            )
+            spread = None
+            for i, c in enumerate(cols):
+                term = F.pow(F.col(c) - F.element_at(own, i + 1), 2)
+                spread = term if spread is None else spread + term
+            far = assigned.select(*cols, spread.alias("_d")).orderBy(F.desc("_d")).limit(len(missing)).collect()
             for i, row in zip(missing, far):
                 new[i] = [float(row[c]) for c in cols]
         changed = assigned.where(F.col("_c") != _nearest(cols, new)).limit(1).count()
