@@ -121,12 +121,6 @@ def upsert_features(
     )
 
 
-def collapse_table(spark: SparkSession, features_path: str) -> None:
-    """Rewrite the feature table with one row per key (the latest ``last_updated``)."""
-    stored = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
-    ensure_checkpoint_dir(spark)
-    collapsed = latest_version(stored, FEATURE_KEY).checkpoint(eager=True)
-    overwrite_partitions(collapsed, features_path, "feature_date")
 
 
 def features_drift(
@@ -220,7 +214,3 @@ def rebuild_deduplicated_anomalies(spark: SparkSession, anomalies: DataFrame, pa
     counted = counted.checkpoint(eager=True)
     overwrite_partitions(counted.drop("copies"), path, "event_date")
     return counted
-
-
-def feature_table(spark: SparkSession, layout: Layout) -> DataFrame:
-    return read_table(spark, layout, PLAYER_FEATURES)

@@ -230,13 +230,22 @@ def encode_events(events: DataFrame) -> DataFrame:
     )
 
 
-def write_messages(messages: DataFrame, path: str, topic: str = "game.telemetry.v2") -> None:
-    """Write key/value messages to a folder in the topic's landed form.
-
-    Offsets are assigned per partition of the written data, in the spirit of a
-    producer appending to a topic: ``topic_partition`` is the Spark partition id
-    and ``msg_offset`` a position unique within it.
+def write_messages(
+    messages: DataFrame, target: str, topic: str = "game.telemetry.v2", kind: str = "files"
+) -> None:
+    """Publish ``msg_key``/``msg_value`` messages.
+
+    ``kind="kafka"`` sends them to the topic on the brokers ``target`` (the
+    connector jar must be on the classpath).  ``kind="files"`` appends them to the
+    folder ``target`` in the topic's landed form: ``topic_partition`` is the Spark
+    partition id and ``msg_offset`` a position unique within it, as a producer
+    appending to a topic would see them.
     """
+    if kind == "kafka":
+        to_kafka_columns(messages).write.format("kafka").options(**kafka_sink_options(target, topic)).save()
+        return
+    if kind != "files":
+        raise ValueError(f"unknown topic sink {kind!r}")
     landed = messages.select(
         F.monotonically_increasing_id().alias("msg_offset"),
         F.spark_partition_id().alias("topic_partition"),
@@ -245,7 +254,7 @@ def write_messages(messages: DataFrame, path: str, topic: str = "game.telemetry.
         "msg_value",
         F.current_timestamp().alias("msg_time"),
     )
-    landed.write.mode("append").parquet(path)
+    landed.write.mode("append").parquet(target)
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:

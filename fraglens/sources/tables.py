@@ -131,9 +131,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def append_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Append rows to a partitioned Parquet table."""
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def merge_by_key(

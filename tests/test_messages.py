@@ -132,3 +132,9 @@ def test_kafka_options_map():
     assert opts["subscribe"] == "game.telemetry.v2"
     assert opts["failOnDataLoss"] == "false"
     assert opts["maxOffsetsPerTrigger"] == "1000" and opts["minPartitions"] == "12"
+
+
+def test_kafka_sink_columns(spark):
+    df = spark.createDataFrame([(b"p1", b"{}")], "msg_key binary, msg_value binary")
+    assert M.to_kafka_columns(df).columns == ["key", "value"]
+    assert M.kafka_sink_options("broker:9092", "alerts") == {"kafka.bootstrap.servers": "broker:9092", "topic": "alerts"}
