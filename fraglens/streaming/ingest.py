@@ -11,6 +11,7 @@ Modes: ``trigger`` (default every 10 seconds) runs continuously;
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,38 @@ class StreamSettings:
     register_tables: bool = False
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def replay_settings(spark: SparkSession, settings: StreamSettings):
+    """Start replay-mode queries without trailing no-data micro-batches.
+
+    A replay stops once caught up, so a batch that would only evict state it is
+    about to drop is skipped.  A query copies the session's settings when it
+    starts, so the change is made around ``start()`` and undone right after.
+    """
+    if not settings.available_now:
+        yield
+        return
+    previous = spark.conf.get(NO_DATA_BATCHES, None)
+    spark.conf.set(NO_DATA_BATCHES, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(NO_DATA_BATCHES)
+        else:
+            spark.conf.set(NO_DATA_BATCHES, previous)
+
+
+def start_writer(writer, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """Apply the trigger of ``settings`` and start the query."""
+    writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(processingTime=settings.trigger)
+    with replay_settings(spark, settings):
+        return writer.start()
+
+
 def with_lateness(events: DataFrame, delay: str = DEFAULT_LATENESS) -> DataFrame:
     """Declare how late events may arrive.
 
@@ -82,9 +115,7 @@ def _writer(df: DataFrame, path: str, checkpoint: str, partition_col: str, setti
         .partitionBy(partition_col)
         .queryName(name)
     )
-    if settings.available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=settings.trigger)
+    return start_writer(writer, df.sparkSession, settings)
 
 
 def start_raw_ingest(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
@@ -93,7 +124,7 @@ def start_raw_ingest(spark: SparkSession, source: M.TopicSource, layout: Layout,
     return _writer(
         events, layout.path(RAW_EVENTS), layout.checkpoint_path("raw_events"), "event_date", settings,
         f"raw_ingest_{abs(hash(layout.root)) % 10**8}",
-    ).start()
+    )
 
 
 def start_anomaly_ingest(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
@@ -102,7 +133,7 @@ def start_anomaly_ingest(spark: SparkSession, source: M.TopicSource, layout: Lay
     return _writer(
         flagged, layout.path(ANOMALY_EVENTS), layout.checkpoint_path("anomaly_events"), "event_date", settings,
         f"anomaly_ingest_{abs(hash(layout.root)) % 10**8}",
-    ).start()
+    )
 
 
 def start_quarantine(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
@@ -115,8 +146,7 @@ def start_quarantine(spark: SparkSession, source: M.TopicSource, layout: Layout,
         .option("checkpointLocation", layout.checkpoint_path("rejected_messages"))
         .queryName(f"quarantine_{abs(hash(layout.root)) % 10**8}")
     )
-    writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(processingTime=settings.trigger)
-    return writer.start()
+    return start_writer(writer, spark, settings)
 
 
 def start_ingest(
@@ -196,8 +226,7 @@ def start_alerts(
         .option("checkpointLocation", checkpoint)
         .queryName(f"alerts_{abs(hash(path)) % 10**8}")
     )
-    writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(processingTime=settings.trigger)
-    return writer.start()
+    return start_writer(writer, spark, settings)
 
 
 def raw_table(spark: SparkSession, layout: Layout) -> DataFrame:

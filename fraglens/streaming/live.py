@@ -29,7 +29,7 @@ from fraglens.functions.time import MICROS_PER_MINUTE, truncate_micros, utc_date
 from fraglens.operators.features import DEFAULT_WEIGHTS, kd_ratio, latest_version, risk_score
 from fraglens.sources import messages as M
 from fraglens.sources.tables import read_parquet_folder
-from fraglens.streaming.ingest import StreamSettings, decoded_stream, event_stream
+from fraglens.streaming.ingest import StreamSettings, decoded_stream, event_stream, start_writer
 
 KEY_BUCKETS = 64
 
@@ -47,8 +47,7 @@ def _start(
         .option("checkpointLocation", checkpoint)
         .queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
     )
-    writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(processingTime=settings.trigger)
-    return writer.start()
+    return start_writer(writer, df.sparkSession, settings)
 
 
 BATCH_COL = "_batch_id"
