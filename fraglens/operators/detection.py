@@ -87,3 +87,20 @@ def rule_overlap(events: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES)
 def flagged_flag(rules: tuple[R.Rule, ...] = R.DEFAULT_RULES):
     """1 when any rule fires on the row, else 0 (for summing flagged rows)."""
     return F.when(R.is_anomalous(rules), F.lit(1)).otherwise(F.lit(0))
+
+
+def session_rule_rates(events: DataFrame, rules: tuple[R.Rule, ...] = R.DEFAULT_RULES) -> DataFrame:
+    """Per (player, client session): events and the share of them on which each rule fires.
+
+    A steady share points at a tool that is always on; a burst inside few
+    sessions points at one that is switched on and off.
+    """
+    base = events.where(
+        F.col("player_id").isNotNull() & F.col("session_id").isNotNull() & F.col("event_time").isNotNull()
+    )
+    n = F.count(F.lit(1))
+    return base.groupBy("player_id", "session_id").agg(
+        n.alias("events"),
+        *[(F.count_if(r.fires()) / n).alias(f"{r.name}_share") for r in rules],
+        (F.count_if(R.is_anomalous(rules)) / n).alias("flagged_share"),
+    )

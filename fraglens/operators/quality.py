@@ -172,3 +172,44 @@ def rows_per_day(raw: DataFrame, anomalies: DataFrame) -> DataFrame:
         F.coalesce(F.col("raw_rows"), F.lit(0)).alias("raw_rows"),
         F.coalesce(F.col("anomaly_rows"), F.lit(0)).alias("anomaly_rows"),
     )
+
+
+def quarantine_daily_reasons(rejected: DataFrame) -> DataFrame:
+    """Per UTC day of broker time and reason: quarantined records, partitions hit, first and last broker time."""
+    return rejected.groupBy(utc_date("msg_time").alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("topic_partition").alias("partitions"),
+        F.min("msg_time").alias("first_seen"),
+        F.max("msg_time").alias("last_seen"),
+    )
+
+
+def feature_freshness(features: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per stored feature day: rows and latest write, raw rows of that day, the latest receipt, and late rows.
+
+    ``late_events`` counts raw rows of the day received after the day's latest
+    feature write; ``lag_seconds`` is the latest receipt minus that write
+    (positive when the day's features are older than its newest data).
+    """
+    stored = features.groupBy("feature_date").agg(
+        F.count(F.lit(1)).alias("feature_rows"), F.max("last_updated").alias("last_updated")
+    )
+    events = raw.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        utc_date("event_time").alias("feature_date"), "event_received"
+    )
+    # One row per calendar day: a size bound by the calendar, so the day-keyed join never
+    # funnels a whole day of events into one task.
+    joined = events.join(F.broadcast(stored.select("feature_date", "last_updated")), "feature_date", "inner")
+    per_day = joined.groupBy("feature_date").agg(
+        F.count(F.lit(1)).alias("raw_events"),
+        F.max("event_received").alias("last_received"),
+        F.count_if(F.col("event_received") > F.col("last_updated")).alias("late_events"),
+    )
+    out = stored.join(per_day, "feature_date", "left")
+    return out.select(
+        "feature_date", "feature_rows", "last_updated",
+        F.coalesce(F.col("raw_events"), F.lit(0)).alias("raw_events"),
+        "last_received",
+        F.coalesce(F.col("late_events"), F.lit(0)).alias("late_events"),
+        seconds_between("last_received", "last_updated").alias("lag_seconds"),
+    )

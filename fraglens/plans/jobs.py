@@ -94,7 +94,8 @@ def backfill_features(
     spark = raw.sparkSession
     written = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
     days = rebuilt.select("feature_date").distinct()
-    return written.join(days, "feature_date", "left_semi").groupBy("feature_date").agg(
+    # The rebuilt days are a calendar-bounded list, broadcast so no day is funnelled into one task.
+    return written.join(F.broadcast(days), "feature_date", "left_semi").groupBy("feature_date").agg(
         F.count(F.lit(1)).alias("rows_written")
     )
 
@@ -114,7 +115,7 @@ def upsert_features(
     rebuilt = daily_features(raw, anomalies, _now(now))
     stored = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
     touched = rebuilt.select("feature_date").distinct()
-    collapsed = latest_version(stored.join(touched, "feature_date", "left_semi"), FEATURE_KEY)
+    collapsed = latest_version(stored.join(F.broadcast(touched), "feature_date", "left_semi"), FEATURE_KEY)
     kept = collapsed.join(rebuilt.select(*FEATURE_KEY), FEATURE_KEY, "left_anti")
     merge_by_key(
         spark, kept.unionByName(rebuilt), features_path, schemas.PLAYER_FEATURES_SCHEMA, FEATURE_KEY, "feature_date"
@@ -133,7 +134,7 @@ def features_drift(
     """
     new = daily_features(raw, anomalies, _now(now))
     days = new.select("feature_date").distinct()
-    old = latest_version(stored.join(days, "feature_date", "left_semi"), FEATURE_KEY)
+    old = latest_version(stored.join(F.broadcast(days), "feature_date", "left_semi"), FEATURE_KEY)
     o = old.select(*FEATURE_KEY, F.col("total_events").alias("stored_events"),
                    F.col("total_anomalies").alias("stored_anomalies"), F.col("risk_score").alias("stored_risk"),
                    F.lit(True).alias("_in_old"))

@@ -25,6 +25,11 @@ def rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     return detection.rule_hit_counts(S.raw_events(spark, root))
 
 
+def session_rule_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per client session, the share of events on which each rule fires."""
+    return detection.session_rule_rates(S.raw_events(spark, root))
+
+
 def rule_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Which rule combinations fire together."""
     return detection.rule_overlap(S.raw_events(spark, root))
@@ -159,6 +164,16 @@ def stale_feature_days(spark: SparkSession, root: str) -> DataFrame:
     return quality.stale_feature_days(S.player_features(spark, root), S.raw_events(spark, root))
 
 
+def quarantine_daily_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined topic records per day and reason."""
+    return quality.quarantine_daily_reasons(M.rejected_messages(S.telemetry_messages(spark, root)))
+
+
+def feature_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature day, how far the stored features lag behind the raw data."""
+    return quality.feature_freshness(S.player_features(spark, root), S.raw_events(spark, root))
+
+
 def ingest_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Topic throughput per partition and minute."""
     return quality.ingest_rate_per_minute(S.telemetry_messages(spark, root))

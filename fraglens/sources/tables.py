@@ -152,7 +152,9 @@ def merge_by_key(
     ensure_checkpoint_dir(spark)
     updates = schemas.conform(updates, schema)
     touched = updates.select(partition_col).distinct()
-    existing = read_parquet_folder(spark, path, schema).join(touched, partition_col, "left_semi")
+    # Partition values (days or key buckets) are few; broadcasting them keeps the
+    # semi-join local and lets the scan prune to the touched partitions.
+    existing = read_parquet_folder(spark, path, schema).join(F.broadcast(touched), partition_col, "left_semi")
     kept = existing.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates).checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_col)

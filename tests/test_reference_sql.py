@@ -56,6 +56,8 @@ CASES = {
     "player_day_stats": (stages.player_day_stats, "player_day_aggregates", False),
     "anomaly_counts": (stages.anomaly_counts, "player_day_anomalies", False),
     "features_with_anomalies": (stages.features_with_anomalies, "player_day_aggregates_with_anomalies", False),
+    "session_rule_rates": (reports.session_rule_rates, "session_rule_rates", False),
+    "feature_freshness": (reports.feature_freshness, "feature_freshness", False),
 }
 
 

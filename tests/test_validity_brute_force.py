@@ -72,3 +72,16 @@ def test_reasons_match_an_independent_reading(spark, scale):
         expected[(r[0], r[1])] = reason_of(None if r[2] is None else bytes(r[2]))
     diffs = [(k, got.get(k), v) for k, v in expected.items() if got.get(k) != v]
     assert not diffs, diffs[:10]
+
+
+def test_quarantine_daily_reasons_match_the_reading(spark, sf001):
+    from collections import Counter
+
+    from fraglens.plans import reports
+
+    got = {(r["day"], r["reason"]): r["records"] for r in reports.quarantine_daily_reasons(spark, sf001).collect()}
+    seen = {}
+    for r in S.telemetry_messages(spark, sf001).select("topic", "topic_partition", "msg_offset", "msg_value", "msg_time").collect():
+        seen[(r[0], r[1], r[2])] = (reason_of(None if r[3] is None else bytes(r[3])), r[4].date())
+    expected = Counter((day, reason) for reason, day in seen.values() if reason is not None)
+    assert got == dict(expected)
