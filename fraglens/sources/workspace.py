@@ -43,11 +43,18 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint directory, setting one under the warehouse only if none is set."""
-    current = _checkpoint_dir(spark)
+    """Make sure ``DataFrame.checkpoint`` has a directory and return it.
+
+    An existing directory is kept; otherwise ``spark.checkpoint.dir`` from the
+    session is registered, and only when that is unset too, a folder under the
+    warehouse (as in local runs and tests).
+    """
+    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    target = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    target = spark.conf.get("spark.checkpoint.dir", None) or (
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    )
     spark.sparkContext.setCheckpointDir(target)
     return target
 
