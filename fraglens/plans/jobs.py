@@ -79,6 +79,11 @@ def run_daily(
     return written.where(F.col("feature_date") == F.lit(target)).count()
 
 
+def partition_values(df: DataFrame, col: str) -> list:
+    """Distinct values of a partition column (days or key buckets): a calendar-bounded list."""
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
 def backfill_features(
     raw: DataFrame,
     anomalies: DataFrame,
@@ -87,15 +92,18 @@ def backfill_features(
 ) -> DataFrame:
     """Rebuild every UTC day present in ``raw`` and replace exactly those days.
 
-    Days absent from ``raw`` keep their stored rows.  Returns rows written per day.
+    Days absent from ``raw`` keep their stored rows.  The rebuilt rows are
+    computed once (persisted for the write and the day list).  Returns rows
+    written per day.
     """
-    rebuilt = daily_features(raw, anomalies, _now(now))
-    overwrite_partitions(rebuilt, features_path, "feature_date")
-    spark = raw.sparkSession
-    written = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
-    days = rebuilt.select("feature_date").distinct()
-    # The rebuilt days are a calendar-bounded list, broadcast so no day is funnelled into one task.
-    return written.join(F.broadcast(days), "feature_date", "left_semi").groupBy("feature_date").agg(
+    rebuilt = daily_features(raw, anomalies, _now(now)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        overwrite_partitions(rebuilt, features_path, "feature_date")
+        days = partition_values(rebuilt, "feature_date")
+    finally:
+        rebuilt.unpersist()
+    written = read_parquet_folder(raw.sparkSession, features_path, schemas.PLAYER_FEATURES_SCHEMA)
+    return written.where(F.col("feature_date").isin(days)).groupBy("feature_date").agg(
         F.count(F.lit(1)).alias("rows_written")
     )
 
@@ -110,18 +118,17 @@ def upsert_features(
     """Merge freshly built features into the table by (feature_date, player_id).
 
     Stored keys that repeat are first collapsed to their latest ``last_updated``;
-    new rows replace matching keys; every other stored row stays.
+    new rows replace matching keys; every other stored row stays.  Only the days
+    that receive new rows are read and rewritten.
     """
-    rebuilt = daily_features(raw, anomalies, _now(now))
-    stored = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
-    touched = rebuilt.select("feature_date").distinct()
-    collapsed = latest_version(stored.join(F.broadcast(touched), "feature_date", "left_semi"), FEATURE_KEY)
-    kept = collapsed.join(rebuilt.select(*FEATURE_KEY), FEATURE_KEY, "left_anti")
-    merge_by_key(
-        spark, kept.unionByName(rebuilt), features_path, schemas.PLAYER_FEATURES_SCHEMA, FEATURE_KEY, "feature_date"
-    )
-
-
+    rebuilt = daily_features(raw, anomalies, _now(now)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merge_by_key(
+            spark, rebuilt, features_path, schemas.PLAYER_FEATURES_SCHEMA, FEATURE_KEY, "feature_date",
+            collapse_order="last_updated",
+        )
+    finally:
+        rebuilt.unpersist()
 
 
 def features_drift(
@@ -133,8 +140,9 @@ def features_drift(
     anomalies or risk differ; risk with relative tolerance ``rel_tol``).
     """
     new = daily_features(raw, anomalies, _now(now))
-    days = new.select("feature_date").distinct()
-    old = latest_version(stored.join(F.broadcast(days), "feature_date", "left_semi"), FEATURE_KEY)
+    days = [r[0] for r in raw.where(F.col("event_time").isNotNull() & F.col("player_id").isNotNull())
+            .select(utc_date("event_time")).distinct().collect()]
+    old = latest_version(stored.where(F.col("feature_date").isin(days)), FEATURE_KEY)
     o = old.select(*FEATURE_KEY, F.col("total_events").alias("stored_events"),
                    F.col("total_anomalies").alias("stored_anomalies"), F.col("risk_score").alias("stored_risk"),
                    F.lit(True).alias("_in_old"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraglens import schemas
+from fraglens.operators.features import latest_version
 from fraglens.functions.time import in_utc_day
 from fraglens.sources.workspace import ensure_checkpoint_dir
 
@@ -140,21 +141,27 @@ def merge_by_key(
     schema: T.StructType,
     keys: list[str],
     partition_col: str,
+    collapse_order: str | None = None,
 ) -> None:
     """Upsert ``updates`` into a partitioned Parquet table by ``keys``.
 
     Rows of ``updates`` replace stored rows with the same key; other stored rows
-    are kept.  Only partitions that receive updates are rewritten.  ``keys`` must
+    are kept (collapsed to the latest ``collapse_order`` per key when given).
+    Only partitions that receive updates are read and rewritten: their values
+    (days or key buckets, a short list) select them at the scan.  ``keys`` must
     include ``partition_col`` (a key never moves between partitions).  The merged
     partitions are checkpointed to the shared checkpoint folder before they are
-    written back, so the write never reads the files it replaces.
+    written back, so the write never reads the files it replaces.  Persist
+    ``updates`` first if it is expensive to recompute.
     """
     ensure_checkpoint_dir(spark)
     updates = schemas.conform(updates, schema)
-    touched = updates.select(partition_col).distinct()
-    # Partition values (days or key buckets) are few; broadcasting them keeps the
-    # semi-join local and lets the scan prune to the touched partitions.
-    existing = read_parquet_folder(spark, path, schema).join(F.broadcast(touched), partition_col, "left_semi")
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    existing = read_parquet_folder(spark, path, schema).where(F.col(partition_col).isin(touched))
+    if collapse_order is not None:
+        existing = latest_version(existing, keys, collapse_order)
     kept = existing.join(updates.select(*keys), keys, "left_anti")
     merged = kept.unionByName(updates).checkpoint(eager=True)
     overwrite_partitions(merged, path, partition_col)
