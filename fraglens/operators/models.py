@@ -138,7 +138,9 @@ def kmeans_fixed_point(
     # Every Lloyd step rescans the rows; keep them cached (recomputed from source if an executor is lost).
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     assembled = VectorAssembler(inputCols=cols, outputCol="_features").transform(df)
-    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=50, tol=0.0).fit(assembled)
+    # Spark ML iterates cheaply until centres stop moving; the loop below then confirms
+    # (or reaches) the exact fixed point with as few extra passes as possible.
+    model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=200, tol=0.0).fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     iterations = 0
     while True:
@@ -216,17 +218,20 @@ def train_cheat_classifier(features: DataFrame, verdicts: DataFrame, test_fracti
     Returns the fitted pipeline pieces and a metrics DataFrame (held-out AUC and
     accuracy, row counts, coefficients).
     """
-    data = labelled_player_days(features, verdicts)
-    assembler = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="features")
-    train, test = _test_split(assembler.transform(data), test_fraction)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, standardization=True)
-    model = lr.fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    summary = scored.agg(
-        F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")
-    ).first()
-    train_rows = train.count()
+    data = labelled_player_days(features, verdicts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        assembler = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="features")
+        train, test = _test_split(assembler.transform(data), test_fraction)
+        lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, standardization=True)
+        model = lr.fit(train)
+        scored = model.transform(test)
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+        summary = scored.agg(
+            F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")
+        ).first()
+        train_rows = train.count()
+    finally:
+        data.unpersist()
     spark = features.sparkSession
     rows = [("train_rows", float(train_rows)), ("test_rows", float(summary["n"])),
             ("test_auc", float(auc)), ("test_accuracy", float(summary["acc"] or 0.0)),
