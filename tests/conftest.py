@@ -1,22 +1,14 @@
-"""Shared fixtures: a local Spark session, table folders, and DuckDB over the same tables."""
+"""Shared fixtures: a local Spark session and the table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("telemetry_messages", "raw_events", "anomaly_events", "player_features_daily", "review_verdicts")
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from support import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -51,53 +43,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("ts", v.isoformat())
-    if isinstance(v, dt.date):
-        return ("d", v.isoformat())
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("f", "NaN")
-        if v.is_integer() and abs(v) < 2**53:
-            return ("n", int(v))
-        return ("f", f"{v:.9g}")
-    if isinstance(v, int):
-        return ("n", v)
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, float)):  # Decimal
-        return _norm(float(v))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return ("y", bytes(v))
-    return ("s", v) if v is not None else ("null", None)
-
-
-def normalise(rows) -> list[tuple]:
-    return [tuple(_norm(v) for v in row) for row in rows]
-
-
-def assert_same_rows(actual, expected, ordered: bool = False) -> None:
-    a, e = normalise(actual), normalise(expected)
-    if ordered:
-        assert a == e
-        return
-    ca, ce = Counter(a), Counter(e)
-    missing = list((ce - ca).elements())[:5]
-    extra = list((ca - ce).elements())[:5]
-    assert not missing and not extra, f"missing={missing}\nextra={extra}\n({len(a)} vs {len(e)} rows)"

@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from support import assert_same_rows, duck_for
 from fraglens import schemas
 from fraglens.operators.detection import anomaly_rows
 from fraglens.operators.features import FEATURE_KEY, daily_features, latest_version

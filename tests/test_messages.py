@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from support import data_dir
 from fraglens.functions.time import iso_utc_text, parse_event_time
 from fraglens.plans import source as S
 from fraglens.sources import messages as M

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from support import assert_same_rows, duck_for
 from fraglens.operators import reference_sql
 from fraglens.plans import reports, stages, warehouse
 

@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from fraglens.functions import rules as R
 from fraglens.functions.time import utc_date
 from fraglens.operators.detection import anomaly_rows

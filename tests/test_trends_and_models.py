@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_for
+from support import duck_for
 from fraglens.operators import trends
 from fraglens.operators.features import FEATURE_KEY, latest_version
 from fraglens.plans import reports, warehouse

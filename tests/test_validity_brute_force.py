@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from fraglens import schemas
 from fraglens.plans import source as S
 from fraglens.sources import messages as M
