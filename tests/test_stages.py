@@ -65,3 +65,18 @@ def test_iceberg_layout_settings():
     assert conf["spark.sql.catalog.lake.s3.endpoint"] == "http://store:9000"
     assert Layout("/tmp/x").spark_conf() == {}
     assert Layout("/w").path(("bronze", "raw_events")) == "/w/bronze/raw_events"
+
+
+def test_command_line_arguments_and_report_lookup():
+    import pytest
+
+    from fraglens.__main__ import _parser, _report
+    from fraglens.plans import reports, warehouse
+
+    args = _parser().parse_args(["ingest", "--warehouse", "/w", "--landed", "/t/telemetry_messages.parquet", "--replay"])
+    assert (args.command, args.replay, args.landed) == ("ingest", True, "/t/telemetry_messages.parquet")
+    assert _parser().parse_args(["daily", "--warehouse", "/w", "--day", "2026-02-14"]).day == "2026-02-14"
+    assert _report("top_risk") is reports.top_risk
+    assert _report("features_backfill") is warehouse.features_backfill
+    with pytest.raises(SystemExit):
+        _report("no_such_report")
