@@ -184,3 +184,12 @@ def test_live_views_across_several_micro_batches(spark, sf001, scratch, batch_ra
     live.compact_changelog(spark, f"{run}/features/player_features_daily", ingest.schemas.PLAYER_FEATURES_SCHEMA,
                            ["feature_date", "player_id"], "feature_date")
     assert spark.read.parquet(f"{run}/features/player_features_daily").count() == keys
+
+
+def test_streams_equal_batch_on_odd_tables(spark, odd):
+    batch = M.ingest_events(S.telemetry_messages(spark, odd), NOW)
+    streamed = streams.stream_raw_ingest(spark, odd)
+    assert_same_rows(streamed.select(*NO_RECEIVED).collect(), batch.select(*NO_RECEIVED).collect())
+    features = streams.stream_daily_features(spark, odd).drop("last_updated")
+    expected = daily_features(batch, anomaly_rows(batch), NOW).drop("last_updated")
+    assert_same_rows(features.collect(), expected.collect())

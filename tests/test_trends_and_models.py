@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from support import duck_for
+from support import assert_same_rows, duck_for
 from fraglens.operators import trends
 from fraglens.operators.features import FEATURE_KEY, latest_version
 from fraglens.plans import reports, warehouse
@@ -68,6 +68,14 @@ def test_running_sums_do_not_depend_on_bucket_width(spark, sf001):
     assert a.count() == 0
     b = sessions.kill_streaks(raw, bucket_seconds=60).exceptAll(sessions.kill_streaks(raw, bucket_seconds=10**9))
     assert b.count() == 0
+    assert_same_rows(
+        sessions.session_trajectory(raw, bucket_seconds=60).collect(),
+        sessions.session_trajectory(raw, bucket_seconds=10**9).collect(),
+    )
+    assert_same_rows(
+        sessions.gap_sessions(raw, bucket_seconds=60).collect(),
+        sessions.gap_sessions(raw, bucket_seconds=10**9).collect(),
+    )
 
 
 def test_approx_daily_players_within_five_percent(spark, sf001):
