@@ -8,6 +8,8 @@ trigger, the same queries run continuously.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fraglens import schemas
@@ -21,7 +23,10 @@ REPLAY = ingest.StreamSettings(available_now=True)
 
 def _ingest(spark: SparkSession, root: str, purpose: str) -> Layout:
     layout = Layout(new_run_dir(spark, purpose))
-    queries = ingest.start_ingest(spark, S.topic_source(root), layout, REPLAY)
+    # Register this run's tables under its own database names, so runs never collide.
+    prefix = "run_" + layout.root.rsplit("-", 1)[-1] + "_"
+    settings = replace(REPLAY, register_tables=True, database_prefix=prefix)
+    queries = ingest.start_ingest(spark, S.topic_source(root), layout, settings)
     ingest.await_ingest(queries, replay=True)
     return layout
 

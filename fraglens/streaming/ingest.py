@@ -38,6 +38,7 @@ class StreamSettings:
     lateness: str = DEFAULT_LATENESS
     replay_window: str | None = "1 hour"
     register_tables: bool = False
+    database_prefix: str = ""
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
@@ -157,7 +158,7 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Start the raw, anomaly and quarantine streams; returns the running queries."""
     if settings.register_tables:
-        ensure_tables(spark, layout)
+        ensure_tables(spark, layout, settings.database_prefix)
     return [
         start_raw_ingest(spark, source, layout, settings),
         start_anomaly_ingest(spark, source, layout, settings),
