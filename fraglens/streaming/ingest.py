@@ -217,16 +217,30 @@ def start_alerts(
     path: str,
     checkpoint: str,
     settings: StreamSettings = StreamSettings(),
+    kafka_servers: str | None = None,
+    alert_topic: str = "anomaly.alerts",
 ) -> StreamingQuery:
-    """Publish critical anomalies as they stream in to an alert folder (the topic's landed form)."""
+    """Publish critical anomalies as they stream in.
+
+    With ``kafka_servers`` the alerts go to ``alert_topic`` on those brokers
+    (key = player id, value = JSON); otherwise they are appended to the folder
+    ``path`` with their columns, the topic's landed form.
+    """
     alerts = alert_rows(event_stream(spark, source, settings))
-    writer = (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"alerts_{abs(hash(path)) % 10**8}")
-    )
+    if kafka_servers:
+        writer = (
+            M.to_kafka_columns(alerts).writeStream.format("kafka")
+            .options(**M.kafka_sink_options(kafka_servers, alert_topic))
+            .option("checkpointLocation", checkpoint)
+        )
+    else:
+        writer = (
+            alerts.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .queryName(f"alerts_{abs(hash(path)) % 10**8}")
+        )
     return start_writer(writer, spark, settings)
 
 
