@@ -61,7 +61,14 @@ def risk_score(weights: RiskWeights = DEFAULT_WEIGHTS) -> Column:
 
 
 def player_day_stats(events: DataFrame) -> DataFrame:
-    """Per (UTC day of event_time, player): activity, combat totals and metric statistics."""
+    """Per (UTC day of event_time, player): activity, combat totals and metric statistics.
+
+    Distinct sessions and matches use ``count_distinct``: Catalyst expands the
+    rows once per distinct column and de-duplicates them in the shuffle, so a
+    hot player-day with very many distinct ids is spread over tasks.  A
+    ``size(collect_set(...))`` would avoid the expansion but hold every distinct
+    id of a key in one task's buffer.
+    """
     base = events.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull())
     return base.groupBy(utc_date("event_time").alias("feature_date"), F.col("player_id")).agg(
         F.count_distinct("session_id").alias("total_sessions"),
