@@ -140,8 +140,7 @@ def features_drift(
     anomalies or risk differ; risk with relative tolerance ``rel_tol``).
     """
     new = daily_features(raw, anomalies, _now(now))
-    days = [r[0] for r in raw.where(F.col("event_time").isNotNull() & F.col("player_id").isNotNull())
-            .select(utc_date("event_time")).distinct().collect()]
+    days = [r[0] for r in raw.where(F.col("event_time").isNotNull()).select(utc_date("event_time")).distinct().collect()]
     old = latest_version(stored.where(F.col("feature_date").isin(days)), FEATURE_KEY)
     o = old.select(*FEATURE_KEY, F.col("total_events").alias("stored_events"),
                    F.col("total_anomalies").alias("stored_anomalies"), F.col("risk_score").alias("stored_risk"),
