@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraglens import schemas
 from fraglens.functions.time import resolve_day, run_timestamp, utc_date
@@ -96,13 +97,22 @@ def backfill_features(
     computed once (persisted for the write and the day list).  Returns rows
     written per day.
     """
+    spark = raw.sparkSession
     rebuilt = daily_features(raw, anomalies, _now(now)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         overwrite_partitions(rebuilt, features_path, "feature_date")
         days = partition_values(rebuilt, "feature_date")
     finally:
         rebuilt.unpersist()
-    written = read_parquet_folder(raw.sparkSession, features_path, schemas.PLAYER_FEATURES_SCHEMA)
+    raw_days = raw.where(F.col("event_time").isNotNull()).select(utc_date("event_time").alias("d"))
+    # A day whose raw rows all lack a player builds no rows, yet its stored rows must go:
+    # overwrite that one partition with no rows.
+    for day in sorted(set(partition_values(raw_days, "d")) - set(days)):
+        data_schema = T.StructType([f for f in schemas.PLAYER_FEATURES_SCHEMA.fields if f.name != "feature_date"])
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
+            f"{features_path.rstrip('/')}/feature_date={day.isoformat()}"
+        )
+    written = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
     return written.where(F.col("feature_date").isin(days)).groupBy("feature_date").agg(
         F.count(F.lit(1)).alias("rows_written")
     )

@@ -146,3 +146,16 @@ def test_feature_scan_prunes_columns(spark, sf001):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "position_x" not in text and "client_version" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_backfill_empties_a_day_whose_raw_rows_have_no_player(spark, scratch, case_raw):
+    path = os.path.join(scratch, f"features-{uuid.uuid4().hex[:8]}")
+    anomalies = anomaly_rows(case_raw)
+    jobs.backfill_features(case_raw, anomalies, path, NOW)
+    # Day 2024-01-02 now only has a row without a player: its stored rows must disappear.
+    anonymous = case_raw.withColumn(
+        "player_id", F.when(F.col("event_time") >= F.lit(dt.datetime(2024, 1, 2)), F.lit(None)).otherwise(F.col("player_id"))
+    )
+    jobs.backfill_features(anonymous, anomaly_rows(anonymous), path, NOW)
+    table = read_parquet_folder(spark, path, schemas.PLAYER_FEATURES_SCHEMA)
+    assert sorted(r["feature_date"].isoformat() for r in table.collect()) == ["2024-01-01", "2024-01-01"]
