@@ -21,11 +21,16 @@ from fraglens.streaming import ingest, live
 REPLAY = ingest.StreamSettings(available_now=True)
 
 
+def _replay(spark: SparkSession) -> ingest.StreamSettings:
+    """Replay settings with one state partition per core of the cluster."""
+    return replace(REPLAY, state_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _ingest(spark: SparkSession, root: str, purpose: str) -> Layout:
     layout = Layout(new_run_dir(spark, purpose))
     # Register this run's tables under its own database names, so runs never collide.
     prefix = "run_" + layout.root.rsplit("-", 1)[-1] + "_"
-    settings = replace(REPLAY, register_tables=True, database_prefix=prefix)
+    settings = replace(_replay(spark), register_tables=True, database_prefix=prefix)
     queries = ingest.start_ingest(spark, S.topic_source(root), layout, settings)
     ingest.await_ingest(queries, replay=True)
     return layout
@@ -44,14 +49,14 @@ def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def alert_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stream an alert message for every critical anomaly; returns the alert folder."""
     run = new_run_dir(spark, "alerts")
-    q = ingest.start_alerts(spark, S.topic_source(root), f"{run}/alerts", f"{run}/_checkpoints/alerts", REPLAY)
+    q = ingest.start_alerts(spark, S.topic_source(root), f"{run}/alerts", f"{run}/_checkpoints/alerts", _replay(spark))
     ingest.await_ingest([q], replay=True)
     return spark.read.parquet(f"{run}/alerts")
 
 
 def _run_live(spark: SparkSession, root: str, purpose: str, start) -> str:
     run = new_run_dir(spark, purpose)
-    q = start(spark, S.topic_source(root), run, REPLAY)
+    q = start(spark, S.topic_source(root), run, _replay(spark))
     ingest.await_ingest([q], replay=True)
     return run
 

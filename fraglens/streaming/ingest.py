@@ -39,37 +39,48 @@ class StreamSettings:
     replay_window: str | None = "1 hour"
     register_tables: bool = False
     database_prefix: str = ""
+    state_partitions: int | None = None
 
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 @contextmanager
-def replay_settings(spark: SparkSession, settings: StreamSettings):
-    """Start replay-mode queries without trailing no-data micro-batches.
-
-    A replay stops once caught up, so a batch that would only evict state it is
-    about to drop is skipped.  A query copies the session's settings when it
-    starts, so the change is made around ``start()`` and undone right after.
-    """
-    if not settings.available_now:
-        yield
-        return
-    previous = spark.conf.get(NO_DATA_BATCHES, None)
-    spark.conf.set(NO_DATA_BATCHES, "false")
+def _session_values(spark: SparkSession, values: dict[str, str]):
+    previous = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(NO_DATA_BATCHES)
-        else:
-            spark.conf.set(NO_DATA_BATCHES, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def start_settings(settings: StreamSettings) -> dict[str, str]:
+    """Settings a query takes over from the session when it first starts.
+
+    ``state_partitions`` fixes the number of state-store partitions of a new
+    checkpoint (later restarts keep what the checkpoint recorded).  A replay
+    skips the trailing no-data micro-batch: it stops once caught up, so a batch
+    that would only evict state it is about to drop is not needed.
+    """
+    values = {}
+    if settings.state_partitions:
+        values["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    if settings.available_now:
+        values[NO_DATA_BATCHES] = "false"
+    return values
 
 
 def start_writer(writer, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     """Apply the trigger of ``settings`` and start the query."""
     writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(processingTime=settings.trigger)
-    with replay_settings(spark, settings):
+    # A query copies the session's settings when it starts, so they are set around start() only.
+    with _session_values(spark, start_settings(settings)):
         return writer.start()
 
 
