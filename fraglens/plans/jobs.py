@@ -218,9 +218,17 @@ def detect_batch(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFra
     return read_table(spark, layout, ANOMALY_EVENTS)
 
 
-def rebuild_deduplicated_raw(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Write the raw table without repeated deliveries, partitioned by event_date."""
+def rebuild_deduplicated_raw(spark: SparkSession, raw: DataFrame, path: str, in_place: bool = False) -> DataFrame:
+    """Write the raw table without repeated deliveries, partitioned by event_date.
+
+    With ``in_place`` (``path`` is where ``raw`` is read from) the de-duplicated
+    rows are first checkpointed to the shared checkpoint folder, so the overwrite
+    never reads the files it replaces.
+    """
     deduped = quality.dedup_raw_events(raw)
+    if in_place:
+        ensure_checkpoint_dir(spark)
+        deduped = deduped.checkpoint(eager=True)
     overwrite_partitions(deduped, path, "event_date")
     return read_parquet_folder(spark, path, schemas.RAW_EVENTS_SCHEMA)
 

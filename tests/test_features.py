@@ -159,3 +159,12 @@ def test_backfill_empties_a_day_whose_raw_rows_have_no_player(spark, scratch, ca
     jobs.backfill_features(anonymous, anomaly_rows(anonymous), path, NOW)
     table = read_parquet_folder(spark, path, schemas.PLAYER_FEATURES_SCHEMA)
     assert sorted(r["feature_date"].isoformat() for r in table.collect()) == ["2024-01-01", "2024-01-01"]
+
+
+def test_raw_dedup_rewrites_its_own_table(spark, scratch, sf001):
+    path = os.path.join(scratch, f"raw-{uuid.uuid4().hex[:8]}")
+    raw = S.raw_events(spark, sf001)
+    raw.write.partitionBy("event_date").parquet(path)
+    table = read_parquet_folder(spark, path, schemas.RAW_EVENTS_SCHEMA)
+    out = jobs.rebuild_deduplicated_raw(spark, table, path, in_place=True)
+    assert out.count() == raw.where("event_id IS NOT NULL").select("event_id").distinct().count()
