@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fraglens import schemas
 from fraglens.functions.time import resolve_day, run_timestamp, utc_date
@@ -25,6 +24,7 @@ from fraglens.sources.tables import (
     PLAYER_FEATURES,
     RAW_EVENTS,
     Layout,
+    empty_partitions,
     merge_by_key,
     overwrite_partitions,
     read_parquet_folder,
@@ -105,13 +105,9 @@ def backfill_features(
     finally:
         rebuilt.unpersist()
     raw_days = raw.where(F.col("event_time").isNotNull()).select(utc_date("event_time").alias("d"))
-    # A day whose raw rows all lack a player builds no rows, yet its stored rows must go:
-    # overwrite that one partition with no rows.
-    for day in sorted(set(partition_values(raw_days, "d")) - set(days)):
-        data_schema = T.StructType([f for f in schemas.PLAYER_FEATURES_SCHEMA.fields if f.name != "feature_date"])
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
-            f"{features_path.rstrip('/')}/feature_date={day.isoformat()}"
-        )
+    # A day whose raw rows all lack a player builds no rows, yet its stored rows must go.
+    gone = sorted(set(partition_values(raw_days, "d")) - set(days))
+    empty_partitions(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA, "feature_date", gone)
     written = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
     return written.where(F.col("feature_date").isin(days)).groupBy("feature_date").agg(
         F.count(F.lit(1)).alias("rows_written")
@@ -226,10 +222,16 @@ def rebuild_deduplicated_raw(spark: SparkSession, raw: DataFrame, path: str, in_
     never reads the files it replaces.
     """
     deduped = quality.dedup_raw_events(raw)
-    if in_place:
-        ensure_checkpoint_dir(spark)
-        deduped = deduped.checkpoint(eager=True)
+    if not in_place:
+        overwrite_partitions(deduped, path, "event_date")
+        return read_parquet_folder(spark, path, schemas.RAW_EVENTS_SCHEMA)
+    ensure_checkpoint_dir(spark)
+    before = partition_values(raw, "event_date")
+    deduped = deduped.checkpoint(eager=True)
     overwrite_partitions(deduped, path, "event_date")
+    # Partitions that kept no row (only rows without an event id) are emptied too.
+    empty_partitions(spark, path, schemas.RAW_EVENTS_SCHEMA, "event_date",
+                     set(before) - set(partition_values(deduped, "event_date")))
     return read_parquet_folder(spark, path, schemas.RAW_EVENTS_SCHEMA)
 
 

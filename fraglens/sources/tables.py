@@ -134,6 +134,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_col: str, values) -> None:
+    """Leave the given partitions of a table with no rows.
+
+    A dynamic overwrite replaces only partitions that receive rows, so a
+    partition whose rows must all go is overwritten here on its own with an
+    empty frame (NULL is Hive's default partition).
+    """
+    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
+    for value in values:
+        name = NULL_PARTITION if value is None else str(value)
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={name}")
+
+
 def merge_by_key(
     spark: SparkSession,
     updates: DataFrame,
