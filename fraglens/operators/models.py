@@ -253,3 +253,29 @@ def score_player_days(features: DataFrame, assembler: VectorAssembler, model) ->
         "feature_date", "player_id", "risk_score",
         vector_to_array("probability")[1].alias("cheat_probability"),
     )
+
+
+def verdict_lead_time(anomalies: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per player whose standing verdict is a ban: first flag, ban review time, lead time and flags before the ban.
+
+    ``lead_days`` is the ban review time minus the first flagged event time, in
+    days (NULL when the player was never flagged); ``anomalies_before_ban``
+    counts anomaly rows with an event time at or before the ban review.
+    """
+    standing = verdicts.groupBy("player_id").agg(
+        F.max_by(F.struct("verdict", "reviewed_at"), F.struct("reviewed_at", "case_id")).alias("v")
+    )
+    banned = standing.where(F.col("v.verdict") == "banned").select("player_id", F.col("v.reviewed_at").alias("banned_at"))
+    flags = anomalies.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull()).join(
+        banned, "player_id", "inner"
+    )
+    per_player = flags.groupBy("player_id").agg(
+        F.min("event_time").alias("first_flagged"),
+        F.count_if(F.col("event_time") <= F.col("banned_at")).alias("anomalies_before_ban"),
+    )
+    out = banned.join(per_player, "player_id", "left")
+    lead = (F.unix_micros("banned_at") - F.unix_micros("first_flagged")) / F.lit(86_400_000_000.0)
+    return out.select(
+        "player_id", "first_flagged", "banned_at", lead.alias("lead_days"),
+        F.coalesce(F.col("anomalies_before_ban"), F.lit(0)).alias("anomalies_before_ban"),
+    )

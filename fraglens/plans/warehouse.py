@@ -168,6 +168,11 @@ def rule_precision_by_verdict(spark: SparkSession, root: str) -> DataFrame:
     return models.rule_precision_by_verdict(S.anomaly_events(spark, root), S.review_verdicts(spark, root))
 
 
+def verdict_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per banned player, how long after the first flag the ban came and how many flags preceded it."""
+    return models.verdict_lead_time(S.anomaly_events(spark, root), S.review_verdicts(spark, root))
+
+
 def cheat_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train the ban classifier on player-day features; returns held-out metrics and coefficients."""
     features = latest_version(S.player_features(spark, root), FEATURE_KEY)

@@ -58,6 +58,7 @@ CASES = {
     "features_with_anomalies": (stages.features_with_anomalies, "player_day_aggregates_with_anomalies", False),
     "session_rule_rates": (reports.session_rule_rates, "session_rule_rates", False),
     "feature_freshness": (reports.feature_freshness, "feature_freshness", False),
+    "verdict_lead_time": (warehouse.verdict_lead_time, "verdict_lead_time", False),
 }
 
 
