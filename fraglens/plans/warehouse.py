@@ -31,7 +31,6 @@ from fraglens.sources.tables import (
 from fraglens.sources.workspace import new_run_dir
 
 
-
 def _stage_features(spark: SparkSession, root: str, layout: Layout, collapse: bool = False) -> str:
     """Copy the exported feature table into the run folder (optionally one row per key)."""
     path = layout.path(PLAYER_FEATURES)

@@ -132,8 +132,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-
-
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
