@@ -179,6 +179,11 @@ def behaviour_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     for c in cols:
         usable = usable.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
     usable = usable.select("feature_date", "player_id", *cols)
+    if usable.limit(k).count() < k:
+        # Fewer rows than clusters: no fixed point with k non-empty clusters exists.
+        return usable.select(
+            "feature_date", "player_id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")
+        ).limit(0)
     standard, zcols = _standardise(usable, cols)
     result = kmeans_fixed_point(standard, zcols, k, seed)
     centre_arr = F.array(*[F.array(*[F.lit(v) for v in c]) for c in result.centres])
@@ -218,10 +223,16 @@ def train_cheat_classifier(features: DataFrame, verdicts: DataFrame, test_fracti
     Returns the fitted pipeline pieces and a metrics DataFrame (held-out AUC and
     accuracy, row counts, coefficients).
     """
+    spark = features.sparkSession
     data = labelled_player_days(features, verdicts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assembler = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="features")
         train, test = _test_split(assembler.transform(data), test_fraction)
+        labels = {r[0] for r in train.select("label").distinct().collect()}
+        if len(labels) < 2:
+            # Without both outcomes among the training players there is nothing to learn.
+            counts = [("train_rows", float(train.count())), ("test_rows", float(test.count()))]
+            return assembler, None, spark.createDataFrame(counts, "metric string, value double")
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, standardization=True)
         model = lr.fit(train)
         scored = model.transform(test)
@@ -232,7 +243,6 @@ def train_cheat_classifier(features: DataFrame, verdicts: DataFrame, test_fracti
         train_rows = train.count()
     finally:
         data.unpersist()
-    spark = features.sparkSession
     rows = [("train_rows", float(train_rows)), ("test_rows", float(summary["n"])),
             ("test_auc", float(auc)), ("test_accuracy", float(summary["acc"] or 0.0)),
             ("intercept", float(model.intercept))]
@@ -242,7 +252,11 @@ def train_cheat_classifier(features: DataFrame, verdicts: DataFrame, test_fracti
 
 
 def score_player_days(features: DataFrame, assembler: VectorAssembler, model) -> DataFrame:
-    """Every player-day with its rule-based risk score and the model's ban probability."""
+    """Every player-day with its rule-based risk score and the model's ban probability (NULL without a model)."""
+    if model is None:
+        return features.select(
+            "feature_date", "player_id", "risk_score", F.lit(None).cast("double").alias("cheat_probability")
+        )
     prepared = features.select(
         "*",
         *[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(f"_f_{c}") for c in CLASSIFIER_FEATURES],

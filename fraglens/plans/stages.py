@@ -42,6 +42,8 @@ def day_scan(spark: SparkSession, root: str, day: dt.date | str | None = None) -
     """Raw rows of one UTC day; by default the most recent day that has rows."""
     raw = S.raw_events(spark, root)
     target = jobs.resolve_day(day) if day is not None else latest_day(raw)
+    if target is None:
+        return raw.limit(0)
     return scan_day(raw, target)
 
 

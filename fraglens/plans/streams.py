@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraglens import schemas
 from fraglens.plans import source as S
-from fraglens.sources.tables import Layout
+from fraglens.sources.tables import Layout, read_parquet_folder
 from fraglens.sources.workspace import new_run_dir
 from fraglens.streaming import ingest, live
 
@@ -51,7 +51,7 @@ def alert_messages(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "alerts")
     q = ingest.start_alerts(spark, S.topic_source(root), f"{run}/alerts", f"{run}/_checkpoints/alerts", _replay(spark))
     ingest.await_ingest([q], replay=True)
-    return spark.read.parquet(f"{run}/alerts")
+    return read_parquet_folder(spark, f"{run}/alerts", ingest.ALERT_SCHEMA)
 
 
 def _run_live(spark: SparkSession, root: str, purpose: str, start) -> str:

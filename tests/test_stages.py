@@ -80,3 +80,20 @@ def test_command_line_arguments_and_report_lookup():
     assert _report("features_backfill") is warehouse.features_backfill
     with pytest.raises(SystemExit):
         _report("no_such_report")
+
+
+def test_queries_accept_empty_tables(spark, scratch, sf001):
+    import os
+    import uuid
+
+    from fraglens.plans import streams, warehouse
+
+    empty = os.path.join(scratch, f"empty-{uuid.uuid4().hex[:8]}")
+    for name in ("telemetry_messages", "raw_events", "anomaly_events", "player_features_daily", "review_verdicts"):
+        S.source_table(spark, sf001, name).limit(0).write.parquet(f"{empty}/{name}.parquet")
+    assert stages.day_scan(spark, empty).count() == 0
+    assert warehouse.behaviour_clusters(spark, empty).count() == 0
+    metrics = {r["metric"]: r["value"] for r in warehouse.cheat_classifier(spark, empty).collect()}
+    assert metrics["train_rows"] == 0
+    assert warehouse.cheat_model_scoring(spark, empty).count() == 0
+    assert streams.alert_messages(spark, empty).count() == 0
