@@ -14,7 +14,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BEHAVIOUR_COLUMNS = ("avg_accuracy", "avg_reaction_time_ms", "avg_movement_speed", "avg_headshot_ratio")
@@ -212,9 +212,17 @@ def labelled_player_days(features: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _test_split(df: DataFrame, test_fraction: float) -> tuple[DataFrame, DataFrame]:
-    # Split by player so a player's days never sit on both sides.
-    bucket = F.pmod(F.xxhash64("player_id"), F.lit(1000)) < F.lit(int(test_fraction * 1000))
-    return df.where(~bucket), df.where(bucket)
+    """Hold out about ``test_fraction`` of the players of each label, chosen by a hash of the player id.
+
+    Split by player so a player's days never sit on both sides, and within each
+    label so both outcomes are trained on whenever both occur.  The ranking runs
+    over the labelled players only (one row each), a small set beside the days.
+    """
+    players = df.select("player_id", "label").distinct()
+    order = Window.partitionBy("label").orderBy(F.xxhash64("player_id"), "player_id")
+    ranked = players.select("player_id", (F.percent_rank().over(order) >= F.lit(1.0 - test_fraction)).alias("_test"))
+    marked = df.join(ranked, "player_id", "inner")
+    return marked.where(~F.col("_test")).drop("_test"), marked.where(F.col("_test")).drop("_test")
 
 
 def train_cheat_classifier(features: DataFrame, verdicts: DataFrame, test_fraction: float = 0.25):
