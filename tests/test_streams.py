@@ -193,3 +193,14 @@ def test_streams_equal_batch_on_odd_tables(spark, odd):
     features = streams.stream_daily_features(spark, odd).drop("last_updated")
     expected = daily_features(batch, anomaly_rows(batch), NOW).drop("last_updated")
     assert_same_rows(features.collect(), expected.collect())
+
+
+def test_bounded_dedup_keeps_one_row_per_event(spark, sf001, scratch):
+    from fraglens.streaming import live
+
+    run = os.path.join(scratch, f"dedup-{uuid.uuid4().hex[:8]}")
+    settings = ingest.StreamSettings(available_now=True)
+    ingest.await_ingest([live.start_dedup_events(spark, S.topic_source(sf001), run, settings, retention="1 hour")], replay=True)
+    kept = spark.read.parquet(f"{run}/deduplicated_events_appended")
+    exact = streams.stream_dedup_events(spark, sf001)
+    assert kept.count() == kept.select("event_id").distinct().count() == exact.count()
