@@ -9,6 +9,7 @@ import math
 import os
 import uuid
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -133,3 +134,42 @@ def test_results_ignore_input_partitioning(spark, sf001):
 def test_top_k_is_planned_without_a_full_sort(spark, sf001):
     plan = top_risk(S.player_features(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_one_hot_session_spread_over_buckets(spark):
+    # Generated rows: one player, one session, 20,000 events over about 28 hours.
+    import random
+
+    from fraglens.operators import sessions
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(20_000):
+        t = base + dt.timedelta(seconds=5 * i)
+        rows.append((f"e{i:05d}", t, t, "hot", "s1", rnd.choice([0, 0, 1]), rnd.choice([0, 0, 0, 1]),
+                     rnd.choice([0, 1]), rnd.choice([0, 10]), float(i % 7), float(i % 5), 0.0))
+    df = spark.createDataFrame(
+        rows,
+        "event_id string, event_time timestamp, event_received timestamp, player_id string, session_id string, "
+        "kills int, deaths int, assists int, damage_dealt int, position_x double, position_y double, position_z double",
+    )
+    got = sessions.session_running_totals(df, bucket_seconds=600).orderBy("event_id").collect()
+    run = 0
+    for row, src in zip(got, rows):
+        run += src[5]
+        assert row["run_kills"] == run
+    streak, best, streaks, in_streak = 0, 0, 0, False
+    for src in rows:
+        if src[6] > 0:
+            in_streak, streak = False, 0
+        else:
+            if not in_streak:
+                streaks, in_streak = streaks + 1, True
+            streak += src[5]
+            best = max(best, streak)
+    ks = sessions.kill_streaks(df, bucket_seconds=600).first()
+    assert (ks["best_streak_kills"], ks["streaks"]) == (best, streaks)
+    path = sessions.session_trajectory(df, bucket_seconds=600).agg(F.max("path_length")).first()[0]
+    expected = sum(math.dist(rows[i][9:12], rows[i - 1][9:12]) for i in range(1, len(rows)))
+    assert path == pytest.approx(expected, rel=1e-9)
