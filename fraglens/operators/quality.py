@@ -95,14 +95,15 @@ def late_arrival_profile(raw: DataFrame) -> DataFrame:
 
 def ingest_rate_per_minute(messages: DataFrame) -> DataFrame:
     """Per topic partition and UTC minute of broker time: records, value bytes and keyless records."""
-    once = messages.dropDuplicates(MESSAGE_KEYS)
+    # Measure before de-duplicating, so the shuffle carries a few small columns, not the values.
+    measured = messages.select(
+        *MESSAGE_KEYS,
+        utc_minute("msg_time").alias("minute"),
+        F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
+        F.col("msg_key").isNull().alias("no_key"),
+    )
     return (
-        once.select(
-            "topic_partition",
-            utc_minute("msg_time").alias("minute"),
-            F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
-            F.col("msg_key").isNull().alias("no_key"),
-        )
+        measured.dropDuplicates(MESSAGE_KEYS)
         .groupBy("topic_partition", "minute")
         .agg(
             F.count(F.lit(1)).alias("records"),

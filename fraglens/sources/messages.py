@@ -192,22 +192,31 @@ def ingest_events(messages: DataFrame, now: dt.datetime | None = None, replay_wi
 
 
 def rejected_messages(messages: DataFrame, replay_window: str | None = "1 hour") -> DataFrame:
-    """Landed messages that cannot become raw events, each once, with a reason."""
-    return rejected_records(decode_messages(drop_relanded(messages, replay_window)))
+    """Landed messages that cannot become raw events, each once, with a reason.
+
+    In batch the records are decoded first and only the rejected ones (a small
+    share) are de-duplicated, so the shuffle carries them alone; copies of a
+    record are identical, so they are rejected alike.
+    """
+    if messages.isStreaming:
+        return rejected_records(decode_messages(drop_relanded(messages, replay_window)))
+    return rejected_records(decode_messages(messages)).dropDuplicates(MESSAGE_KEYS)
 
 
 def key_payload_mismatch(messages: DataFrame) -> DataFrame:
-    """Valid records whose key is missing or names another player than the payload."""
-    decoded = decode_messages(drop_relanded(messages)).where(F.col("reject_reason").isNull())
+    """Valid records whose key is missing or names another player than the payload, each record once.
+
+    Records are decoded and compared first; only the mismatches are
+    de-duplicated, so the shuffle carries few rows.
+    """
+    decoded = decode_messages(messages).where(F.col("reject_reason").isNull())
     key_text = F.col("msg_key").cast("string")
-    return decoded.where(
-        F.col("msg_key").isNull() | (key_text != F.col("payload.player_id"))
-    ).select(
-        "topic_partition",
-        "msg_offset",
+    mismatched = decoded.where(F.col("msg_key").isNull() | (key_text != F.col("payload.player_id"))).select(
+        "topic", "topic_partition", "msg_offset",
         key_text.alias("key_text"),
         F.col("payload.player_id").alias("player_id"),
     )
+    return mismatched.dropDuplicates(MESSAGE_KEYS).select("topic_partition", "msg_offset", "key_text", "player_id")
 
 
 def encode_events(events: DataFrame) -> DataFrame:
