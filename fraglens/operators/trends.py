@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraglens.functions.time import utc_date
 from fraglens.operators import ordered as O
@@ -187,6 +188,15 @@ def risk_tier(score: Column | str = "risk_score", low_below: float = 0.0, elevat
 
 
 HISTORY_COLUMNS = ["player_id", "risk_tier", "valid_from", "valid_to", "is_current"]
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("player_id", T.StringType()),
+        T.StructField("risk_tier", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+        T.StructField("is_current", T.BooleanType()),
+    ]
+)
 
 
 def tier_versions(observations: DataFrame) -> DataFrame:

@@ -140,15 +140,11 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 def player_profile_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Merge the stored features' risk tiers into a tier-history table; returns the history."""
     path = new_run_dir(spark, "tier-history")
-    history_schema = "player_id string, risk_tier string, valid_from date, valid_to date, is_current boolean"
-    try:
-        history = spark.read.schema(history_schema).parquet(path)
-    except Exception:
-        history = spark.createDataFrame([], history_schema)
+    history = read_parquet_folder(spark, path, trends.HISTORY_SCHEMA)
     observations = trends.tier_observations(latest_version(S.player_features(spark, root), FEATURE_KEY))
     merged = trends.merge_tier_history(history, observations)
     merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return read_parquet_folder(spark, path, trends.HISTORY_SCHEMA)
 
 
 def behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
