@@ -159,6 +159,7 @@ def test_live_views_across_several_micro_batches(spark, sf001, scratch, batch_ra
         "features": live.start_daily_features,
         "windows": live.start_windowed_anomaly_counts,
         "sessions": live.start_session_totals,
+        "alerts": live.start_player_alerts,
     }
     for part in parts:
         part.write.mode("append").parquet(landing)
@@ -178,6 +179,9 @@ def test_live_views_across_several_micro_batches(spark, sf001, scratch, batch_ra
     sessions = live.current_view(spark, f"{run}/sessions/session_totals", live.SESSION_TOTALS_SCHEMA,
                                  ["player_id", "session_id"])
     assert sessions.count() == batch_raw.select("player_id", "session_id").distinct().count()
+    alerts = live.current_view(spark, f"{run}/alerts/player_alerts", live.PLAYER_ALERTS_SCHEMA, live.PLAYER_ALERTS_KEY)
+    emitted = spark.read.parquet(f"{run}/alerts/player_alerts_emitted")
+    assert emitted.count() == emitted.select("player_id", "window_start").distinct().count() == alerts.count() > 0
     log_rows = spark.read.parquet(f"{run}/features/player_features_daily").count()
     keys = features.count()
     assert log_rows > keys  # later batches appended updates of earlier player-days
