@@ -38,6 +38,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill = sub.add_parser("backfill", help="rebuild features for every day in the raw table")
     backfill.add_argument("--warehouse", required=True)
 
+    for command in (ingest, daily, backfill):
+        command.add_argument("--format", choices=["parquet", "iceberg"], default="parquet")
+        command.add_argument("--catalog", default="spark_catalog", help="Iceberg catalog name")
+        command.add_argument("--catalog-uri", help="Iceberg REST catalog URI")
+
     report = sub.add_parser("report", help="run a named report over a folder of exported tables")
     report.add_argument("name")
     report.add_argument("--root", required=True)
@@ -55,12 +60,18 @@ def _report(name: str):
     raise SystemExit(f"unknown report {name!r}")
 
 
+def _layout(args):
+    from fraglens.sources.tables import Layout
+
+    return Layout(args.warehouse, format=args.format, catalog=args.catalog, catalog_uri=args.catalog_uri)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session("fraglens-" + args.command)
+    extra = _layout(args).spark_conf() if args.command != "report" else {}
+    spark = build_session("fraglens-" + args.command, extra=extra)
     if args.command == "ingest":
         from fraglens.sources.messages import TopicSource, landed_file_source
-        from fraglens.sources.tables import Layout
         from fraglens.streaming.ingest import StreamSettings, await_ingest, start_ingest
 
         if args.kafka:
@@ -68,20 +79,20 @@ def main(argv: list[str] | None = None) -> int:
         else:
             source = landed_file_source(args.landed)
         settings = StreamSettings(trigger=args.trigger, available_now=args.replay, register_tables=True)
-        await_ingest(start_ingest(spark, source, Layout(args.warehouse), settings), replay=args.replay)
+        await_ingest(start_ingest(spark, source, _layout(args), settings), replay=args.replay)
         return 0
     if args.command in ("daily", "backfill"):
         from fraglens.plans import jobs
-        from fraglens.sources.tables import ANOMALY_EVENTS, PLAYER_FEATURES, RAW_EVENTS, Layout, read_table
+        from fraglens.sources.tables import ANOMALY_EVENTS, RAW_EVENTS, read_table
 
-        layout = Layout(args.warehouse)
+        layout = _layout(args)
         raw = read_table(spark, layout, RAW_EVENTS)
         anomalies = read_table(spark, layout, ANOMALY_EVENTS)
         if args.command == "daily":
-            written = jobs.run_daily(spark, raw, anomalies, layout.path(PLAYER_FEATURES), args.day, raw_partitioned=True)
+            written = jobs.run_daily(spark, raw, anomalies, layout, args.day, raw_partitioned=True)
             print(f"rows written: {written}")
         else:
-            jobs.backfill_features(raw, anomalies, layout.path(PLAYER_FEATURES)).orderBy("feature_date").show(1000)
+            jobs.backfill_features(raw, anomalies, layout).orderBy("feature_date").show(1000)
         return 0
     _report(args.name)(spark, args.root).show(args.show, truncate=False)
     return 0

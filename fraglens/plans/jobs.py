@@ -29,6 +29,7 @@ from fraglens.sources.tables import (
     overwrite_partitions,
     read_parquet_folder,
     read_table,
+    replace_days,
     scan_day,
 )
 from fraglens.sources.workspace import ensure_checkpoint_dir
@@ -41,6 +42,30 @@ def _now(now: dt.datetime | None) -> dt.datetime:
 # ------------------------------------------------------------- daily features
 
 
+def _write_feature_days(rows: DataFrame, features: str | Layout) -> None:
+    if isinstance(features, Layout):
+        replace_days(rows, features, PLAYER_FEATURES)
+    else:
+        overwrite_partitions(rows, features, "feature_date")
+
+
+def _read_features(spark: SparkSession, features: str | Layout) -> DataFrame:
+    if isinstance(features, Layout):
+        return read_table(spark, features, PLAYER_FEATURES)
+    return read_parquet_folder(spark, features, schemas.PLAYER_FEATURES_SCHEMA)
+
+
+def _empty_feature_days(spark: SparkSession, features: str | Layout, days: list) -> None:
+    if not days:
+        return
+    if isinstance(features, Layout) and features.format == "iceberg":
+        listed = ", ".join(f"DATE '{d.isoformat()}'" for d in days)
+        spark.sql(f"DELETE FROM {features.table_name(PLAYER_FEATURES)} WHERE feature_date IN ({listed})")
+        return
+    path = features.path(PLAYER_FEATURES) if isinstance(features, Layout) else features
+    empty_partitions(spark, path, schemas.PLAYER_FEATURES_SCHEMA, "feature_date", days)
+
+
 def build_day(
     raw: DataFrame,
     anomalies: DataFrame,
@@ -59,7 +84,7 @@ def run_daily(
     spark: SparkSession,
     raw: DataFrame,
     anomalies: DataFrame,
-    features_path: str,
+    features_path: str | Layout,
     day: dt.date | str | None = None,
     now: dt.datetime | None = None,
     raw_partitioned: bool = False,
@@ -67,17 +92,17 @@ def run_daily(
     """Build one day (default yesterday in UTC) and replace that day's partition.
 
     An empty day writes nothing, leaves the table as it was and returns 0;
-    otherwise returns the rows written.
+    otherwise returns the rows written.  ``features_path`` is a Parquet folder,
+    or a :class:`Layout` whose feature table is written in its format.
     """
     target = resolve_day(day)
     part = "event_date" if raw_partitioned else None
     if scan_day(raw, target, partition_col=part).where(F.col("player_id").isNotNull()).isEmpty():
         return 0
     rows = build_day(raw, anomalies, target, now, raw_partitioned)
-    overwrite_partitions(rows, features_path, "feature_date")
-    # Counting the written partition reads Parquet footers only.
-    written = read_parquet_folder(raw.sparkSession, features_path, schemas.PLAYER_FEATURES_SCHEMA)
-    return written.where(F.col("feature_date") == F.lit(target)).count()
+    _write_feature_days(rows, features_path)
+    # Counting the written partition reads file footers only.
+    return _read_features(spark, features_path).where(F.col("feature_date") == F.lit(target)).count()
 
 
 def partition_values(df: DataFrame, col: str) -> list:
@@ -88,7 +113,7 @@ def partition_values(df: DataFrame, col: str) -> list:
 def backfill_features(
     raw: DataFrame,
     anomalies: DataFrame,
-    features_path: str,
+    features_path: str | Layout,
     now: dt.datetime | None = None,
 ) -> DataFrame:
     """Rebuild every UTC day present in ``raw`` and replace exactly those days.
@@ -100,15 +125,15 @@ def backfill_features(
     spark = raw.sparkSession
     rebuilt = daily_features(raw, anomalies, _now(now)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        overwrite_partitions(rebuilt, features_path, "feature_date")
+        _write_feature_days(rebuilt, features_path)
         days = partition_values(rebuilt, "feature_date")
     finally:
         rebuilt.unpersist()
     raw_days = raw.where(F.col("event_time").isNotNull()).select(utc_date("event_time").alias("d"))
     # A day whose raw rows all lack a player builds no rows, yet its stored rows must go.
     gone = sorted(set(partition_values(raw_days, "d")) - set(days))
-    empty_partitions(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA, "feature_date", gone)
-    written = read_parquet_folder(spark, features_path, schemas.PLAYER_FEATURES_SCHEMA)
+    _empty_feature_days(spark, features_path, gone)
+    written = _read_features(spark, features_path)
     return written.where(F.col("feature_date").isin(days)).groupBy("feature_date").agg(
         F.count(F.lit(1)).alias("rows_written")
     )
@@ -198,7 +223,7 @@ def ingest_batch(
     try:
         events = M.parsed_events(decoded, run_timestamp(_now(now)))
         rejected = M.rejected_records(decoded)
-        overwrite_partitions(events, layout.path(RAW_EVENTS), "event_date")
+        replace_days(events, layout, RAW_EVENTS)
         overwrite_partitions(rejected.withColumn("reject_date", utc_date("msg_time")), layout.quarantine_path(), "reject_date")
         # The written days are a short calendar list; they select the partitions to return.
         written_days = [r[0] for r in events.select("event_date").distinct().collect()]
@@ -210,7 +235,7 @@ def ingest_batch(
 def detect_batch(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFrame:
     """Flag raw rows and replace the anomaly table's days they cover; returns the written rows."""
     flagged = anomaly_rows(raw)
-    overwrite_partitions(flagged, layout.path(ANOMALY_EVENTS), "event_date")
+    replace_days(flagged, layout, ANOMALY_EVENTS)
     return read_table(spark, layout, ANOMALY_EVENTS)
 
 

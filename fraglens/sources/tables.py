@@ -132,6 +132,21 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def replace_days(df: DataFrame, layout: Layout, table: tuple[str, str]) -> None:
+    """Replace the day partitions of ``table`` that ``df`` covers, in the layout's format.
+
+    Parquet: dynamic partition overwrite on the table's path.  Iceberg:
+    ``overwritePartitions`` on the catalog table, which replaces the same days
+    atomically in one snapshot.
+    """
+    schema, partition_col = TABLES[table]
+    rows = schemas.conform(df, schema)
+    if layout.format == "iceberg":
+        rows.writeTo(layout.table_name(table)).overwritePartitions()
+    else:
+        overwrite_partitions(rows, layout.path(table), partition_col)
+
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 

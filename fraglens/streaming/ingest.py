@@ -24,7 +24,7 @@ from fraglens.functions import rules as R
 from fraglens.functions.time import iso_utc_text
 from fraglens.operators.detection import anomaly_rows
 from fraglens.sources import messages as M
-from fraglens.sources.tables import ANOMALY_EVENTS, RAW_EVENTS, Layout, ensure_tables
+from fraglens.sources.tables import ANOMALY_EVENTS, RAW_EVENTS, TABLES, Layout, ensure_tables
 
 DEFAULT_TRIGGER = "10 seconds"
 DEFAULT_LATENESS = "5 minutes"
@@ -77,12 +77,12 @@ def start_settings(settings: StreamSettings) -> dict[str, str]:
     return values
 
 
-def start_writer(writer, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
-    """Apply the trigger of ``settings`` and start the query."""
+def start_writer(writer, spark: SparkSession, settings: StreamSettings, table: str | None = None) -> StreamingQuery:
+    """Apply the trigger of ``settings`` and start the query (into catalog ``table`` when given)."""
     writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(processingTime=settings.trigger)
     # A query copies the session's settings when it starts, so they are set around start() only.
     with _session_values(spark, start_settings(settings)):
-        return writer.start()
+        return writer.toTable(table) if table else writer.start()
 
 
 def with_lateness(events: DataFrame, delay: str = DEFAULT_LATENESS) -> DataFrame:
@@ -119,11 +119,29 @@ def event_stream(spark: SparkSession, source: M.TopicSource, settings: StreamSet
     return with_lateness(events, settings.lateness)
 
 
-def _writer(df: DataFrame, path: str, checkpoint: str, partition_col: str, settings: StreamSettings, name: str):
+def _append_days(
+    df: DataFrame, layout: Layout, table: tuple[str, str], sink: str, settings: StreamSettings, name: str
+) -> StreamingQuery:
+    """Append a stream to a day-partitioned table of ``layout`` with its own checkpoint.
+
+    Parquet: a file sink partitioned by the day (its commit log makes each file
+    visible exactly once).  Iceberg: the catalog table, with fan-out writers so a
+    micro-batch spanning many days needs no sort.
+    """
+    checkpoint = layout.checkpoint_path(sink)
+    if layout.format == "iceberg":
+        writer = (
+            df.writeStream.format("iceberg").outputMode("append")
+            .option("fanout-enabled", "true")
+            .option("checkpointLocation", checkpoint)
+            .queryName(name)
+        )
+        return start_writer(writer, df.sparkSession, settings, layout.table_name(table))
+    _, partition_col = TABLES[table]
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
-        .option("path", path)
+        .option("path", layout.path(table))
         .option("checkpointLocation", checkpoint)
         .partitionBy(partition_col)
         .queryName(name)
@@ -134,18 +152,14 @@ def _writer(df: DataFrame, path: str, checkpoint: str, partition_col: str, setti
 def start_raw_ingest(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
     """Append valid events to the raw table, partitioned by event_date."""
     events = event_stream(spark, source, settings)
-    return _writer(
-        events, layout.path(RAW_EVENTS), layout.checkpoint_path("raw_events"), "event_date", settings,
-        f"raw_ingest_{abs(hash(layout.root)) % 10**8}",
-    )
+    return _append_days(events, layout, RAW_EVENTS, "raw_events", settings, f"raw_ingest_{abs(hash(layout.root)) % 10**8}")
 
 
 def start_anomaly_ingest(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
     """Append flagged events to the anomaly table, partitioned by event_date."""
     flagged = anomaly_rows(event_stream(spark, source, settings))
-    return _writer(
-        flagged, layout.path(ANOMALY_EVENTS), layout.checkpoint_path("anomaly_events"), "event_date", settings,
-        f"anomaly_ingest_{abs(hash(layout.root)) % 10**8}",
+    return _append_days(
+        flagged, layout, ANOMALY_EVENTS, "anomaly_events", settings, f"anomaly_ingest_{abs(hash(layout.root)) % 10**8}"
     )
 
 
