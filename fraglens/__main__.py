@@ -4,6 +4,8 @@
     python -m fraglens daily   --warehouse PATH [--day YYYY-MM-DD]
     python -m fraglens backfill --warehouse PATH
     python -m fraglens report  NAME --root PATH [--show N]
+    python -m fraglens live    VIEW --warehouse PATH (--kafka SERVERS | --landed PATH) [--replay]
+    python -m fraglens compact VIEW --warehouse PATH
 
 ``--warehouse`` holds the bronze and silver tables (see ``fraglens.sources.tables.Layout``);
 ``--root`` is a folder of exported ``<table>.parquet`` files for the reports.
@@ -43,6 +45,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--catalog", default="spark_catalog", help="Iceberg catalog name")
         command.add_argument("--catalog-uri", help="Iceberg REST catalog URI")
 
+    live = sub.add_parser("live", help="keep a live view current from the topic")
+    live.add_argument("view", choices=sorted(LIVE_VIEWS))
+    live.add_argument("--warehouse", required=True)
+    live_src = live.add_mutually_exclusive_group(required=True)
+    live_src.add_argument("--kafka", help="bootstrap servers")
+    live_src.add_argument("--landed", help="the topic in its landed Parquet form")
+    live.add_argument("--topic", default="game.telemetry.v2")
+    live.add_argument("--trigger", default="10 seconds")
+    live.add_argument("--replay", action="store_true")
+    live.add_argument("--state-partitions", type=int)
+
+    compact = sub.add_parser("compact", help="rewrite a live view's changelog to one row per key")
+    compact.add_argument("view", choices=sorted(LIVE_VIEWS))
+    compact.add_argument("--warehouse", required=True)
+
     report = sub.add_parser("report", help="run a named report over a folder of exported tables")
     report.add_argument("name")
     report.add_argument("--root", required=True)
@@ -50,6 +67,40 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+# Live view -> (start function, changelog folder, schema attribute, key columns, partition column).
+LIVE_VIEWS = {
+    "window_counts": ("start_windowed_anomaly_counts", "window_counts", "WINDOW_COUNTS_SCHEMA",
+                      ["window_day", "window_start", "anomaly_type"], "window_day"),
+    "player_alerts": ("start_player_alerts", "player_alerts", "PLAYER_ALERTS_SCHEMA",
+                      ["window_day", "player_id", "window_start"], "window_day"),
+    "session_totals": ("start_session_totals", "session_totals", "SESSION_TOTALS_SCHEMA",
+                       ["key_bucket", "player_id", "session_id"], "key_bucket"),
+    "daily_features": ("start_daily_features", "player_features_daily", None,
+                       ["feature_date", "player_id"], "feature_date"),
+    "dedup_events": ("start_dedup_events", "deduplicated_events", "DEDUP_SCHEMA", ["event_date", "event_id"], "event_date"),
+}
+
+
+def _live(spark, args) -> int:
+    from fraglens import schemas
+    from fraglens.sources.messages import TopicSource, landed_file_source
+    from fraglens.streaming import ingest, live
+
+    start_name, folder, schema_name, keys, partition_col = LIVE_VIEWS[args.view]
+    root = f"{args.warehouse.rstrip('/')}/live/{args.view}"
+    if args.command == "compact":
+        schema = getattr(live, schema_name) if schema_name else schemas.PLAYER_FEATURES_SCHEMA
+        live.compact_changelog(spark, f"{root}/{folder}", schema, keys, partition_col)
+        return 0
+    source = TopicSource("kafka", args.kafka, topic=args.topic) if args.kafka else landed_file_source(args.landed)
+    settings = ingest.StreamSettings(
+        trigger=args.trigger, available_now=args.replay, state_partitions=args.state_partitions
+    )
+    query = getattr(live, start_name)(spark, source, root, settings)
+    ingest.await_ingest([query], replay=args.replay)
+    return 0
+
+
 def _report(name: str):
     from fraglens.plans import reports, stages, streams, warehouse
 
@@ -68,8 +119,10 @@ def _layout(args):
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    extra = _layout(args).spark_conf() if args.command != "report" else {}
+    extra = _layout(args).spark_conf() if args.command in ("ingest", "daily", "backfill") else {}
     spark = build_session("fraglens-" + args.command, extra=extra)
+    if args.command in ("live", "compact"):
+        return _live(spark, args)
     if args.command == "ingest":
         from fraglens.sources.messages import TopicSource, landed_file_source
         from fraglens.streaming.ingest import StreamSettings, await_ingest, start_ingest

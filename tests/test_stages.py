@@ -76,6 +76,8 @@ def test_command_line_arguments_and_report_lookup():
     args = _parser().parse_args(["ingest", "--warehouse", "/w", "--landed", "/t/telemetry_messages.parquet", "--replay"])
     assert (args.command, args.replay, args.landed) == ("ingest", True, "/t/telemetry_messages.parquet")
     assert _parser().parse_args(["daily", "--warehouse", "/w", "--day", "2026-02-14"]).day == "2026-02-14"
+    live = _parser().parse_args(["live", "window_counts", "--warehouse", "/w", "--kafka", "b:9092", "--state-partitions", "64"])
+    assert (live.view, live.state_partitions) == ("window_counts", 64)
     assert _report("top_risk") is reports.top_risk
     assert _report("features_backfill") is warehouse.features_backfill
     with pytest.raises(SystemExit):
