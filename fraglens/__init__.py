@@ -13,6 +13,9 @@ Sub-packages:
 * ``operators``  detection, features, session scans, quality and reports
 * ``plans``      ready-to-run jobs over a folder of tables
 * ``streaming``  continuous ingest and stateful live views
+
+``fraglens.session`` holds the settings the plans are designed around, and
+``python -m fraglens`` runs ingest, the daily job, backfills, live views and reports.
 """
 
 __version__ = "0.1.0"
