@@ -30,8 +30,8 @@ DEFAULT_BUCKET_SECONDS = 3_600
 def event_order(time_col: str = "event_time") -> list[Column]:
     """Row order inside a session: event time, then event id (NULL last), then receive time.
 
-    Rows still tied are ordered by a hash of their content, so every step of a
-    scan sees the same total order (identical rows are interchangeable anyway).
+    Rows still tied are ordered by their input position, so every step of a scan
+    sees the same total order.
     """
     return [
         F.col(time_col).asc(), F.col("event_id").asc_nulls_last(), F.col("event_received").asc(),
@@ -47,12 +47,17 @@ def order_key(time_col: str = "event_time") -> Column:
 
 
 def with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
-    """Add the time bucket used to split groups, and the content hash that breaks ties."""
+    """Add the time bucket used to split groups, and the input position that breaks ties.
+
+    Call it on rows straight from the scan: the position is then the order of the
+    input files and rows, the same on every recomputation, so rows that tie on
+    the ordering keep their input order, as a stable sort would.
+    """
     width = bucket_seconds * MICROS_PER_SECOND
     return df.select(
         "*",
         F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)).cast("long").alias(BUCKET_COL),
-        F.xxhash64(*[F.col(c) for c in df.columns]).alias(TIE_COL),
+        F.monotonically_increasing_id().alias(TIE_COL),
     )
 
 
