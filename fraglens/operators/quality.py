@@ -55,7 +55,7 @@ def duplicate_event_report(raw: DataFrame) -> DataFrame:
 
 
 def dedup_raw_events(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL event_id: the copy received first (ties: any one), all columns unchanged.
+    """One row per non-NULL event_id: the copy received first, all columns unchanged.
 
     ``min_by`` over a struct of the row is a map-side combinable aggregate, so an
     event repeated many times is reduced inside each task before the shuffle.
@@ -63,10 +63,10 @@ def dedup_raw_events(raw: DataFrame) -> DataFrame:
     cols = raw.columns
     others = [c for c in cols if c != "event_id"]
     packed = F.struct(*[F.col(c) for c in others])
-    kept = (
-        raw.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(F.min_by(packed, F.col("event_received")).alias("_row"))
+    # Among copies received at the same instant the first in input order wins, as a stable sort would.
+    positioned = raw.where(F.col("event_id").isNotNull()).select("*", F.monotonically_increasing_id().alias("_pos"))
+    kept = positioned.groupBy("event_id").agg(
+        F.min_by(packed, F.struct(F.col("event_received"), F.col("_pos"))).alias("_row")
     )
     return kept.select("event_id", *[F.col(f"_row.{c}").alias(c) for c in others]).select(*cols)
 
