@@ -209,17 +209,21 @@ def ingest_batch(
     messages: DataFrame,
     layout: Layout,
     now: dt.datetime | None = None,
+    share_parse: bool = True,
 ) -> DataFrame:
     """Bounded backfill of landed messages into the raw table, replacing only the days written.
 
     Valid records go to the raw table (each landed record once), invalid ones to
-    the quarantine folder with their reason.  The decoded records are persisted
-    (memory, then executor disk) so both outputs share one parse; a lost
-    executor's share is recomputed from the source, and since the receive stamp
-    is one literal per run the recomputed rows are identical.  Returns the
-    written rows.
+    the quarantine folder with their reason.  With ``share_parse`` the decoded
+    records are persisted (memory, then executor disk) so both outputs share one
+    parse; a lost executor's share is recomputed from the source, identical
+    because the receive stamp is one literal per run.  For a backfill larger
+    than the cluster's memory and disk, pass ``share_parse=False`` to parse
+    twice instead.  Returns the written rows.
     """
-    decoded = M.decode_messages(M.drop_relanded(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = M.decode_messages(M.drop_relanded(messages))
+    if share_parse:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         events = M.parsed_events(decoded, run_timestamp(_now(now)))
         rejected = M.rejected_records(decoded)
@@ -228,7 +232,8 @@ def ingest_batch(
         # The written days are a short calendar list; they select the partitions to return.
         written_days = [r[0] for r in events.select("event_date").distinct().collect()]
     finally:
-        decoded.unpersist()
+        if share_parse:
+            decoded.unpersist()
     return read_table(spark, layout, RAW_EVENTS).where(F.col("event_date").isin(written_days))
 
 
