@@ -99,3 +99,23 @@ def test_queries_accept_empty_tables(spark, scratch, sf001):
     assert metrics["train_rows"] == 0
     assert warehouse.cheat_model_scoring(spark, empty).count() == 0
     assert streams.alert_messages(spark, empty).count() == 0
+
+
+def test_batch_ingest_rerun_replaces_the_same_rows(spark, scratch, sf001):
+    import os
+    import uuid
+
+    from fraglens.plans import jobs
+    from fraglens.sources.tables import RAW_EVENTS, read_table
+
+    layout = Layout(os.path.join(scratch, f"ingest-{uuid.uuid4().hex[:8]}"))
+    messages = S.telemetry_messages(spark, sf001)
+    stamp = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    first = jobs.ingest_batch(spark, messages, layout, now=stamp).collect()
+    jobs.ingest_batch(spark, messages, layout, now=stamp, share_parse=False)
+    again = read_table(spark, layout, RAW_EVENTS)
+    assert again.count() == len(first)
+    assert again.exceptAll(spark.createDataFrame(first, again.schema)).count() == 0
+    jobs.ingest_batch(spark, messages, layout)
+    later = read_table(spark, layout, RAW_EVENTS).drop("event_received")
+    assert later.exceptAll(spark.createDataFrame(first, again.schema).drop("event_received")).count() == 0
