@@ -6,6 +6,7 @@
     python -m fraglens report  NAME --root PATH [--show N]
     python -m fraglens live    VIEW --warehouse PATH (--kafka SERVERS | --landed PATH) [--replay]
     python -m fraglens compact VIEW --warehouse PATH
+    python -m fraglens explain NAME --root PATH
 
 ``--warehouse`` holds the bronze and silver tables (see ``fraglens.sources.tables.Layout``);
 ``--root`` is a folder of exported ``<table>.parquet`` files for the reports.
@@ -64,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name")
     report.add_argument("--root", required=True)
     report.add_argument("--show", type=int, default=20)
+
+    explain = sub.add_parser("explain", help="print the physical plan of a read-only report")
+    explain.add_argument("name")
+    explain.add_argument("--root", required=True)
     return p
 
 
@@ -147,6 +152,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             jobs.backfill_features(raw, anomalies, layout).orderBy("feature_date").show(1000)
         return 0
+    if args.command == "explain":
+        from fraglens.plans import reports
+
+        fn = getattr(reports, args.name, None)
+        if not callable(fn):
+            raise SystemExit(f"{args.name!r} is not a read-only report")
+        fn(spark, args.root).explain("formatted")
+        return 0
     _report(args.name)(spark, args.root).show(args.show, truncate=False)
     return 0
 

@@ -78,6 +78,7 @@ def test_command_line_arguments_and_report_lookup():
     assert _parser().parse_args(["daily", "--warehouse", "/w", "--day", "2026-02-14"]).day == "2026-02-14"
     live = _parser().parse_args(["live", "window_counts", "--warehouse", "/w", "--kafka", "b:9092", "--state-partitions", "64"])
     assert (live.view, live.state_partitions) == ("window_counts", 64)
+    assert _parser().parse_args(["explain", "match_summary", "--root", "/r"]).name == "match_summary"
     assert _report("top_risk") is reports.top_risk
     assert _report("features_backfill") is warehouse.features_backfill
     with pytest.raises(SystemExit):
