@@ -173,3 +173,14 @@ def test_one_hot_session_spread_over_buckets(spark):
     path = sessions.session_trajectory(df, bucket_seconds=600).agg(F.max("path_length")).first()[0]
     expected = sum(math.dist(rows[i][9:12], rows[i - 1][9:12]) for i in range(1, len(rows)))
     assert path == pytest.approx(expected, rel=1e-9)
+
+
+def test_hot_paths_run_without_python(spark, sf001):
+    from fraglens.plans import reports
+
+    names = ["flag_events", "session_running_totals", "session_trajectory", "kill_streaks", "gap_sessions",
+             "ewma_detection", "rule_hit_counts", "match_summary", "column_null_rates", "offset_gaps"]
+    for name in names:
+        plan = getattr(reports, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
+            assert marker not in plan, (name, marker)
