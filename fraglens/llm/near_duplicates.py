@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.llm.tables import stored
-from fraglens.llm.words import FOLDED, mix, shingle_sets, slices, split_words
+from fraglens.llm.words import FOLDED, mix, portions, shingle_sets, slices, split_words
 from fraglens.operators.graph import connected_components
 
 SHINGLE = 5
@@ -46,7 +46,7 @@ _FACTORS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         words = split_words(batch["text"], FOLDED)
         values, bounds = shingle_sets(words, SHINGLE)
         n = len(bounds) - 1

@@ -8,7 +8,7 @@ which cost the same for every length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -114,6 +114,14 @@ def slices(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         lo = hi
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few MB of ``column``, which bounds the arrays built from each."""
+    for batch in batches:
+        if batch.num_rows:
+            for lo, hi in slices(utf8(batch[column])[1], 4 * _SLICE_BYTES):
+                yield batch.slice(lo, hi - lo)
+
+
 def split_words(column: pa.Array | pa.ChunkedArray, alphabet: Alphabet) -> Words:
     """The words of every text of ``column``."""
     data, offsets = utf8(column)
