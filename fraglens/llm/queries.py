@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraglens.llm.decontamination import benchmark_report
 from fraglens.llm.exact_duplicates import exact_duplicates
 from fraglens.llm.near_duplicates import near_duplicates
 
@@ -20,3 +21,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Copies of identical texts in ``documents``: one row per document with the copy that stays."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat ten or more consecutive words of a ``benchmark`` item."""
+    return benchmark_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
