@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraglens.llm.decontamination import benchmark_report
 from fraglens.llm.exact_duplicates import exact_duplicates
+from fraglens.llm.language import identify_language, train
 from fraglens.llm.near_duplicates import near_duplicates
+from fraglens.llm.packing import pack_sequences
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents``: one row per document with the group it belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
@@ -26,3 +34,16 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat ten or more consecutive words of a ``benchmark`` item."""
     return benchmark_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; a third of them is held out of training."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold(3) == 1
+    found = identify_language(docs, train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout of all documents in training sequences, without two pieces of a source or duplicate cluster in one."""
+    return pack_sequences(_table(spark, folder, "documents"))
