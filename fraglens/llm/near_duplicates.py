@@ -38,8 +38,8 @@ ROWS = 2
 #: Signature agreement below which two texts are no neighbours; links start at 0.75.
 NEIGHBOUR = 0.4
 #: Shingles compared in one task, and table keys gathered in one task.
-TASK_SHINGLES = 2_000_000
-TASK_KEYS = 1_000_000
+TASK_SHINGLES = 1_000_000
+TASK_KEYS = 250_000
 
 _HASHES = 2 * SUBKEYS * ROWS
 _FACTORS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -104,9 +104,7 @@ def _tie(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 def _local_ties(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary()), ("u", pa.int64()), ("v", pa.int64())])
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(at, 2048) for b in batches for at in range(0, b.num_rows, 2048)):
             keys = _table_keys(_matrix(batch["signature"]))
             ids = np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])
             keys, ids, u, v = _tie(keys.ravel(), ids)
