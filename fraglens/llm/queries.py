@@ -10,6 +10,8 @@ from fraglens.llm.exact_duplicates import exact_duplicates
 from fraglens.llm.language import identify_language, train
 from fraglens.llm.near_duplicates import near_duplicates
 from fraglens.llm.packing import pack_sequences
+from fraglens.llm.substrings import remove_substrings
+from fraglens.llm.suffixes import remove_passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +49,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Layout of all documents in training sequences, without two pieces of a source or duplicate cluster in one."""
     return pack_sequences(_table(spark, folder, "documents"))
+
+
+def _kept_digest(found: DataFrame) -> DataFrame:
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words or more from earlier ones."""
+    return _kept_digest(remove_passages(_table(spark, folder, "documents")))
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without runs of 13 words or more from earlier ones."""
+    return _kept_digest(remove_substrings(_table(spark, folder, "documents")))
