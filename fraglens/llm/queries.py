@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens.llm.decontamination import benchmark_report
 from fraglens.llm.exact_duplicates import exact_duplicates
 from fraglens.llm.language import identify_language, train
+from fraglens.llm.language_model import score_texts
+from fraglens.llm.licenses import find_licenses, known_licenses
 from fraglens.llm.near_duplicates import near_duplicates
 from fraglens.llm.packing import pack_sequences
 from fraglens.llm.substrings import remove_substrings
 from fraglens.llm.suffixes import remove_passages
+from fraglens.llm.token_files import tokenize_corpus
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +68,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without runs of 13 words or more from earlier ones."""
     return _kept_digest(remove_substrings(_table(spark, folder, "documents")))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document carries as a line, or is as a whole."""
+    return find_licenses(_table(spark, folder, "documents"), known_licenses(spark))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the corpus's token files, read back from them.
+
+    The vocabulary is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    return tokenize_corpus(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a model learnt from four fifths of them."""
+    held_out = _fold(5) == 1
+    scored = score_texts(_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training")))
+    columns = "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    return scored.select("doc_id", held_out.alias("held_out"), *columns)
