@@ -2,8 +2,8 @@
 
 The index is cut into shards by digest. A shard keeps a cuckoo filter (four 16-bit
 fingerprints a bucket) and the 64-bit keys it holds. A text that misses the filter is
-certainly new and is inserted. A text that hits it is only a candidate: candidates are
-verified against the full SHA-256 digests stored beside the filters. When a filter
+certainly new and is inserted. A hit is looked up in the stored keys; texts found there
+are candidates, verified against the full SHA-256 digests stored beside the filters. When a filter
 overflows, it is rebuilt at twice the size from the stored keys. Texts can be taken out
 again, after which they count as new.
 """
@@ -81,13 +81,13 @@ class Shard:
 
     def __init__(self, slots: bytes | None = None, keys: bytes = b"") -> None:
         self.filter = CuckooFilter(slots=slots)
-        self.keys = array("Q", keys)
+        self.keys = set(array("Q", keys))
 
     def insert(self, key: int) -> bool:
-        """True if ``key`` is certainly new, False if it may be present already. New keys are added."""
-        if key in self.filter:
+        """True if ``key`` was new and has been added; hits of the filter are looked up in the stored keys."""
+        if key in self.filter and key in self.keys:
             return False
-        self.keys.append(key)
+        self.keys.add(key)
         if not self.filter.add(key):
             self._rebuild(2)
         return True
@@ -102,9 +102,12 @@ class Shard:
 
     def remove(self, keys: set[int]) -> None:
         """Delete those of ``keys`` that the shard holds."""
-        for key in keys.intersection(self.keys):
+        for key in keys & self.keys:
             self.filter.discard(key)
-        self.keys = array("Q", (k for k in self.keys if k not in keys))
+        self.keys -= keys
+
+    def stored_keys(self) -> bytes:
+        return array("Q", self.keys).tobytes()
 
 
 _INDEX = "shard int, slots binary, keys binary"
@@ -140,7 +143,7 @@ def _probe(old: pa.Table, new: pa.Table) -> pa.Table:
     hits = [not shard.insert(key) for key in _keys(new["digest"])]
     number = new["shard"][0].as_py() if new.num_rows else state["shard"]
     rows = new.select(["digest", "last_id", "copies"]).append_column("candidate", pa.array(hits, pa.bool_()))
-    index = {"shard": [number], "slots": [shard.filter.slots.tobytes()], "keys": [shard.keys.tobytes()]}
+    index = {"shard": [number], "slots": [shard.filter.slots.tobytes()], "keys": [shard.stored_keys()]}
     return pa.concat_tables([rows.cast(pa.schema(list(_ROWS)[:4])), pa.table(index, pa.schema(list(_ROWS)[4:]))], promote_options="default")
 
 
@@ -150,7 +153,7 @@ def _forget(old: pa.Table, gone: pa.Table) -> pa.Table:
     state = old.to_pylist()[0]
     shard = Shard(state["slots"], state["keys"])
     shard.remove(set(_keys(gone["digest"])))
-    return pa.table({"shard": old["shard"], "slots": [shard.filter.slots.tobytes()], "keys": [shard.keys.tobytes()]})
+    return pa.table({"shard": old["shard"], "slots": [shard.filter.slots.tobytes()], "keys": [shard.stored_keys()]})
 
 
 class DigestIndex:
