@@ -45,7 +45,10 @@ def risk_score_calibration(features: DataFrame, verdicts: DataFrame, band: float
         .agg(F.max("risk_score").alias("max_risk"))
     )
     joined = peak.join(decided, "player_id", "inner").select(
-        (F.floor(F.col("max_risk") / F.lit(band)) * F.lit(band)).cast("double").alias("bucket"),
+        # NaN and infinite risks are bands of their own.
+        F.when(F.abs("max_risk") < F.lit(float("inf")), (F.floor(F.col("max_risk") / F.lit(band)) * F.lit(band)).cast("double"))
+        .otherwise(F.col("max_risk"))
+        .alias("bucket"),
         (F.col("verdict") == "banned").alias("is_banned"),
     )
     return joined.groupBy("bucket").agg(
@@ -127,12 +130,11 @@ def kmeans_fixed_point(
     cols: list[str],
     k: int,
     seed: int = 7,
-    max_refinements: int = 100,
 ) -> ClusterResult:
     """k-means run to a fixed point: every centre is the mean of its members and every row's centre is nearest.
 
     Spark ML's k-means|| gives the start; Lloyd steps then continue until no
-    assignment changes.  Each step is one distributed aggregation returning k
+    assignment changes, or until centres repeat, which rounding alone can cause.  Each step is one distributed aggregation returning k
     centres; an emptied cluster is reseeded at the row farthest from its centre.
     """
     # Every Lloyd step rescans the rows; keep them cached (recomputed from source if an executor is lost).
@@ -142,7 +144,7 @@ def kmeans_fixed_point(
     # (or reaches) the exact fixed point with as few extra passes as possible.
     model = KMeans(k=k, seed=seed, featuresCol="_features", maxIter=200, tol=0.0).fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    iterations = 0
+    iterations, seen = 0, set()
     while True:
         iterations += 1
         assigned = df.select("*", _nearest(cols, centres).alias("_c"))
@@ -166,8 +168,11 @@ def kmeans_fixed_point(
                 new[i] = [float(row[c]) for c in cols]
         changed = assigned.where(F.col("_c") != _nearest(cols, new)).limit(1).count()
         centres = new
-        if (changed == 0 and not missing) or iterations >= max_refinements:
+        state = tuple(map(tuple, centres))
+        if (changed == 0 and not missing) or state in seen:
             break
+        seen.add(state)
+    df.unpersist()
     final = df.select("*", _nearest(cols, centres).alias("cluster"))
     return ClusterResult(final, centres, iterations)
 
@@ -179,8 +184,10 @@ def behaviour_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> DataFr
     for c in cols:
         usable = usable.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
     usable = usable.select("feature_date", "player_id", *cols)
-    if usable.limit(k).count() < k:
-        # Fewer rows than clusters: no fixed point with k non-empty clusters exists.
+    points = usable.select(*cols).distinct().limit(k).count()
+    if 0 < points < k:
+        raise ValueError(f"{k} clusters need at least {k} distinct player-days; there are {points}")
+    if not points:
         return usable.select(
             "feature_date", "player_id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")
         ).limit(0)

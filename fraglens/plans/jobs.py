@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fraglens import schemas
 from fraglens.functions.time import resolve_day, run_timestamp, utc_date
-from fraglens.operators import quality
+from fraglens.operators import quality, trends
 from fraglens.operators.detection import anomaly_rows
 from fraglens.operators.features import FEATURE_KEY, daily_features, latest_version
 from fraglens.sources import messages as M
@@ -180,11 +180,10 @@ def features_drift(
                    F.col("total_anomalies").alias("new_anomalies"), F.col("risk_score").alias("new_risk"),
                    F.lit(True).alias("_in_new"))
     both = o.join(n, FEATURE_KEY, "full_outer")
-    risk_equal = (
-        (F.col("stored_risk").isNull() & F.col("new_risk").isNull())
-        | (F.col("stored_risk") == F.col("new_risk"))
-        | (F.abs(F.col("stored_risk") - F.col("new_risk"))
-           <= F.lit(rel_tol) * F.greatest(F.abs(F.col("stored_risk")), F.abs(F.col("new_risk"))))
+    # NaN and infinite risks equal only themselves; NaN compares as larger than any number.
+    largest = F.greatest(F.abs(F.col("stored_risk")), F.abs(F.col("new_risk")))
+    risk_equal = F.col("stored_risk").eqNullSafe(F.col("new_risk")) | (
+        (largest < F.lit(float("inf"))) & (F.abs(F.col("stored_risk") - F.col("new_risk")) <= F.lit(rel_tol) * largest)
     )
     differs = (
         ~F.col("stored_events").eqNullSafe(F.col("new_events"))
@@ -209,7 +208,7 @@ def ingest_batch(
     messages: DataFrame,
     layout: Layout,
     now: dt.datetime | None = None,
-    share_parse: bool = True,
+    share_parse: bool = False,
 ) -> DataFrame:
     """Bounded backfill of landed messages into the raw table, replacing only the days written.
 
@@ -217,9 +216,8 @@ def ingest_batch(
     the quarantine folder with their reason.  With ``share_parse`` the decoded
     records are persisted (memory, then executor disk) so both outputs share one
     parse; a lost executor's share is recomputed from the source, identical
-    because the receive stamp is one literal per run.  For a backfill larger
-    than the cluster's memory and disk, pass ``share_parse=False`` to parse
-    twice instead.  Returns the written rows.
+    because the receive stamp is one literal per run.  That suits topics that fit
+    the cluster's memory and disk; by default they are parsed twice.  Returns the written rows.
     """
     decoded = M.decode_messages(M.drop_relanded(messages))
     if share_parse:
@@ -238,9 +236,19 @@ def ingest_batch(
 
 
 def detect_batch(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFrame:
-    """Flag raw rows and replace the anomaly table's days they cover; returns the written rows."""
+    """Flag raw rows and replace the anomaly table's days they cover; returns the table's rows.
+
+    Days of ``raw`` on which nothing is flagged any more are emptied.
+    """
     flagged = anomaly_rows(raw)
     replace_days(flagged, layout, ANOMALY_EVENTS)
+    stale = set(partition_values(raw, "event_date")) - set(partition_values(flagged, "event_date"))
+    stale &= set(partition_values(read_table(spark, layout, ANOMALY_EVENTS), "event_date"))
+    if stale and layout.format == "iceberg":
+        days = ", ".join(f"DATE '{d}'" for d in sorted(stale - {None}))
+        spark.sql(f"DELETE FROM {layout.table_name(ANOMALY_EVENTS)} WHERE event_date IN ({days})")
+    elif stale:
+        empty_partitions(spark, layout.path(ANOMALY_EVENTS), schemas.ANOMALY_EVENTS_SCHEMA, "event_date", stale)
     return read_table(spark, layout, ANOMALY_EVENTS)
 
 
@@ -265,6 +273,19 @@ def rebuild_deduplicated_raw(spark: SparkSession, raw: DataFrame, path: str, in_
     return read_parquet_folder(spark, path, schemas.RAW_EVENTS_SCHEMA)
 
 
+def merge_tier_history(spark: SparkSession, observations: DataFrame, path: str) -> DataFrame:
+    """Merge newer tier observations into the history table at ``path``; returns the table.
+
+    The merged rows are written to the shared checkpoint folder first, so the table is
+    never overwritten while it is being read.
+    """
+    ensure_checkpoint_dir(spark)
+    history = read_parquet_folder(spark, path, trends.HISTORY_SCHEMA)
+    merged = trends.merge_tier_history(history, observations).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
+    return read_parquet_folder(spark, path, trends.HISTORY_SCHEMA)
+
+
 def rebuild_deduplicated_anomalies(spark: SparkSession, anomalies: DataFrame, path: str) -> DataFrame:
     """Rewrite the anomaly table partitions without replayed rows; returns rows with their copy counts."""
     counted = quality.dedup_anomaly_events(anomalies)

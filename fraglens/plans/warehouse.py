@@ -138,13 +138,15 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 
 
 def player_profile_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the stored features' risk tiers into a tier-history table; returns the history."""
+    """Merge the stored features' risk tiers into a tier-history table, older half of the days first."""
     path = new_run_dir(spark, "tier-history")
-    history = read_parquet_folder(spark, path, trends.HISTORY_SCHEMA)
     observations = trends.tier_observations(latest_version(S.player_features(spark, root), FEATURE_KEY))
-    merged = trends.merge_tier_history(history, observations)
-    merged.write.mode("overwrite").parquet(path)
-    return read_parquet_folder(spark, path, trends.HISTORY_SCHEMA)
+    first, last = observations.agg(F.min("feature_date"), F.max("feature_date")).first()
+    if first is not None:
+        middle = F.lit(first + (last - first) / 2)
+        jobs.merge_tier_history(spark, observations.where(F.col("feature_date") <= middle), path)
+        observations = observations.where(F.col("feature_date") > middle)
+    return jobs.merge_tier_history(spark, observations, path)
 
 
 def behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:

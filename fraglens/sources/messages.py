@@ -25,12 +25,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraglens import schemas
 from fraglens.functions.time import iso_utc_text, parse_event_time, run_timestamp, utc_date
 
 MESSAGE_KEYS = ["topic", "topic_partition", "msg_offset"]
 
+_ENVELOPE = T.StructType(
+    [
+        T.StructField("p", T.ArrayType(T.StructType([f for f in schemas.EVENT_JSON_SCHEMA if f.name != schemas.CORRUPT_COLUMN]))),
+        T.StructField(schemas.CORRUPT_COLUMN, T.StringType()),
+    ]
+)
+
 REASON_MALFORMED = "malformed_json"
 REASON_MISSING = "missing_field"
 REASON_BAD_TIME = "bad_event_time"
@@ -101,17 +109,12 @@ def landed_file_source(path: str) -> TopicSource:
     return TopicSource("files", path)
 
 
-def drop_relanded(messages: DataFrame, replay_window: str | None = "1 hour") -> DataFrame:
+def drop_relanded(messages: DataFrame) -> DataFrame:
     """Count each record once when the landing wrote it twice (same topic, partition, offset).
 
-    Batch input is de-duplicated exactly.  A stream keeps the keys it has seen for
-    ``replay_window`` of broker time (``msg_time``), so its state stays bounded;
-    copies of one record share their broker time.
+    Exact in batch and in streams, whatever order the records land in: a stream keeps the
+    keys of all records it has seen in its state store.
     """
-    if messages.isStreaming:
-        if replay_window is None:
-            return messages.dropDuplicates(MESSAGE_KEYS)
-        return messages.withWatermark("msg_time", replay_window).dropDuplicatesWithinWatermark(MESSAGE_KEYS)
     return messages.dropDuplicates(MESSAGE_KEYS)
 
 
@@ -130,19 +133,22 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``reject_reason`` (NULL for a valid record).  One ``from_json`` per record.
     """
     text = F.col("msg_value").cast("string")
+    # Parsed as the only element of an array: text after the object, a second object or
+    # an array at the root would otherwise pass unnoticed.
     parsed = F.from_json(
-        text,
-        schemas.EVENT_JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN},
+        F.concat(F.lit('{"p":['), text, F.lit("]}")),
+        _ENVELOPE,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "allowSingleQuotes": "false"},
     )
-    with_payload = messages.select("*", text.alias("raw_text"), parsed.alias("payload"))
+    enveloped = messages.select("*", text.alias("raw_text"), parsed.alias("_envelope"))
+    one = F.col(f"_envelope.{schemas.CORRUPT_COLUMN}").isNull() & (F.size("_envelope.p") == 1)
+    with_payload = enveloped.select("*", F.when(one, F.col("_envelope.p")[0]).alias("payload")).drop("_envelope")
     parsed_time = parse_event_time(F.col("payload.event_time"))
     malformed = (
         F.col("msg_value").isNull()
         | ~F.is_valid_utf8(F.col("raw_text"))
         | (F.trim(F.col("raw_text")) == F.lit(""))
         | F.col("payload").isNull()
-        | F.col(f"payload.{schemas.CORRUPT_COLUMN}").isNotNull()
     )
     reason = (
         F.when(malformed, F.lit(REASON_MALFORMED))
@@ -185,13 +191,13 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
     )
 
 
-def ingest_events(messages: DataFrame, now: dt.datetime | None = None, replay_window: str | None = "1 hour") -> DataFrame:
+def ingest_events(messages: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Landed messages to raw-table rows, each record once; late and repeated events kept."""
     received = run_timestamp(now) if (now is not None or not messages.isStreaming) else None
-    return parsed_events(decode_messages(drop_relanded(messages, replay_window)), received)
+    return parsed_events(decode_messages(drop_relanded(messages)), received)
 
 
-def rejected_messages(messages: DataFrame, replay_window: str | None = "1 hour") -> DataFrame:
+def rejected_messages(messages: DataFrame) -> DataFrame:
     """Landed messages that cannot become raw events, each once, with a reason.
 
     In batch the records are decoded first and only the rejected ones (a small
@@ -199,7 +205,7 @@ def rejected_messages(messages: DataFrame, replay_window: str | None = "1 hour")
     record are identical, so they are rejected alike.
     """
     if messages.isStreaming:
-        return rejected_records(decode_messages(drop_relanded(messages, replay_window)))
+        return rejected_records(decode_messages(drop_relanded(messages)))
     return rejected_records(decode_messages(messages)).dropDuplicates(MESSAGE_KEYS)
 
 

@@ -11,6 +11,7 @@ Modes: ``trigger`` (default every 10 seconds) runs continuously;
 
 from __future__ import annotations
 
+import time
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ from fraglens.sources.tables import ANOMALY_EVENTS, RAW_EVENTS, TABLES, Layout,
 
 DEFAULT_TRIGGER = "10 seconds"
 DEFAULT_LATENESS = "5 minutes"
+#: How often a continuous ingest looks whether one of its streams has ended.
+POLL_SECONDS = 0.5
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,6 @@ class StreamSettings:
     trigger: str = DEFAULT_TRIGGER
     available_now: bool = False
     lateness: str = DEFAULT_LATENESS
-    replay_window: str | None = "1 hour"
     register_tables: bool = False
     database_prefix: str = ""
     state_partitions: int | None = None
@@ -97,26 +99,13 @@ def decoded_stream(spark: SparkSession, source: M.TopicSource, settings: StreamS
     """The topic as a stream of decoded records, each landed record once."""
     messages = M.read_messages(spark, source, streaming=True)
     if source.kind == "files":
-        messages = M.drop_relanded(messages, settings.replay_window)
+        messages = M.drop_relanded(messages)
     return M.decode_messages(messages)
 
 
-def _dedups_with_watermark(source: M.TopicSource, settings: StreamSettings) -> bool:
-    return source.kind == "files" and settings.replay_window is not None
-
-
 def event_stream(spark: SparkSession, source: M.TopicSource, settings: StreamSettings) -> DataFrame:
-    """Valid records as raw-table rows, stamped with the micro-batch time.
-
-    A stream has one watermark.  From Kafka it is the event-time lateness
-    declaration.  A replay of landed files already bounds its re-landing
-    de-duplication by broker time, and that watermark serves the stream; since
-    no event-time state follows, late events are kept either way.
-    """
-    events = M.parsed_events(decoded_stream(spark, source, settings), F.current_timestamp())
-    if _dedups_with_watermark(source, settings):
-        return events
-    return with_lateness(events, settings.lateness)
+    """Valid records as raw-table rows, stamped with the micro-batch time; late events are kept."""
+    return with_lateness(M.parsed_events(decoded_stream(spark, source, settings), F.current_timestamp()), settings.lateness)
 
 
 def _append_days(
@@ -201,12 +190,15 @@ def await_ingest(queries: list[StreamingQuery], replay: bool) -> None:
     if not queries:
         return
     if not replay:
-        queries[0].sparkSession.streams.awaitAnyTermination()
+        # Only this job's streams count: others of the session may have ended long ago.
+        while all(q.isActive for q in queries):
+            time.sleep(POLL_SECONDS)
         for q in queries:
             if q.isActive:
                 q.stop()
-    for q in queries:
-        q.awaitTermination()
+    if replay:
+        for q in queries:
+            q.awaitTermination()
     for q in queries:
         err = q.exception()
         if err is not None:

@@ -304,30 +304,6 @@ def start_daily_features(
 # ------------------------------------------------------------ de-duplication
 
 
-def _start_bounded_dedup(
-    spark: SparkSession, source: M.TopicSource, root: str, settings: StreamSettings, retention: str
-) -> StreamingQuery:
-    """Append each event's first processed copy, remembering event ids for ``retention`` of broker time."""
-    messages = M.read_messages(spark, source, streaming=True).withWatermark("msg_time", retention)
-    if source.kind == "files":
-        # The same broker-time watermark also bounds the re-landing check.
-        messages = messages.dropDuplicatesWithinWatermark(M.MESSAGE_KEYS)
-    decoded = M.decode_messages(messages).where(F.col("reject_reason").isNull())
-    rows = decoded.select(
-        F.col("payload.event_id").alias("event_id"), F.col("parsed_time").alias("event_time"),
-        F.col("payload.player_id").alias("player_id"), F.col("payload.session_id").alias("session_id"),
-        utc_date("parsed_time").alias("event_date"), "topic_partition", "msg_offset", "msg_time",
-    )
-    kept = rows.dropDuplicatesWithinWatermark(["event_id"])
-    writer = (
-        kept.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{root}/deduplicated_events_appended")
-        .option("checkpointLocation", f"{root}/_checkpoints/dedup_events_appended")
-        .partitionBy("event_date")
-    )
-    return start_writer(writer, spark, settings)
-
-
 DEDUP_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
@@ -347,23 +323,14 @@ def start_dedup_events(
     source: M.TopicSource,
     root: str,
     settings: StreamSettings,
-    retention: str | None = None,
 ) -> StreamingQuery:
     """Ingest while dropping repeated sends of an event, keeping the earliest arrival.
 
-    By default the earliest arrival is the minimum of (broker time, partition,
+    The earliest arrival is the minimum of (broker time, partition,
     offset), an order-independent choice, so the kept record does not depend on
     how records fall into micro-batches, and nothing is dropped for being late;
     the state holds one row per event id ever seen.
-
-    With ``retention`` (for example ``"1 day"``) the state is bounded instead:
-    ``dropDuplicatesWithinWatermark`` on broker time forgets an event id once
-    the broker clock has moved ``retention`` past it, and the first copy
-    processed is appended to the table.  A copy sent later than that counts
-    again, and within one micro-batch the kept copy is not necessarily the earliest.
     """
-    if retention is not None:
-        return _start_bounded_dedup(spark, source, root, settings, retention)
     decoded = decoded_stream(spark, source, settings).where(F.col("reject_reason").isNull())
     arrivals = decoded.select(
         F.col("payload.event_id").alias("event_id"),

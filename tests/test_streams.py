@@ -19,7 +19,7 @@ from fraglens.plans import source as S
 from fraglens.plans import streams
 from fraglens.sources import messages as M
 from fraglens.sources.messages import TopicSource
-from fraglens.sources.tables import Layout
+from fraglens.sources.tables import RAW_EVENTS, Layout
 from fraglens.streaming import ingest
 
 NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
@@ -199,12 +199,28 @@ def test_streams_equal_batch_on_odd_tables(spark, odd):
     assert_same_rows(features.collect(), expected.collect())
 
 
-def test_bounded_dedup_keeps_one_row_per_event(spark, sf001, scratch):
-    from fraglens.streaming import live
-
-    run = os.path.join(scratch, f"dedup-{uuid.uuid4().hex[:8]}")
-    settings = ingest.StreamSettings(available_now=True)
-    ingest.await_ingest([live.start_dedup_events(spark, S.topic_source(sf001), run, settings, retention="1 hour")], replay=True)
-    kept = spark.read.parquet(f"{run}/deduplicated_events_appended")
-    exact = streams.stream_dedup_events(spark, sf001)
-    assert kept.count() == kept.select("event_id").distinct().count() == exact.count()
+def test_deliveries_in_any_broker_order_lose_nothing(spark, odd, scratch):
+    """Three deliveries, the newest broker times first and one record landed twice."""
+    topic = S.telemetry_messages(spark, odd).where("msg_time is not null").dropDuplicates(M.MESSAGE_KEYS)
+    folder = os.path.join(scratch, f"topic-{uuid.uuid4().hex[:8]}")
+    day = F.dayofmonth("msg_time")
+    for part in (topic.where(day >= 5), topic.where(day < 3), topic.where((day >= 3) & (day < 5)).unionByName(topic.limit(1))):
+        part.coalesce(1).write.mode("append").parquet(folder)
+    run = Layout(os.path.join(scratch, f"run-{uuid.uuid4().hex[:8]}"))
+    source = M.TopicSource("files", folder, max_files_per_trigger=1)
+    settings = ingest.StreamSettings(available_now=True, register_tables=False)
+    ingest.await_ingest(ingest.start_ingest(spark, source, run, settings), replay=True)
+    written = spark.read.parquet(run.path(RAW_EVENTS))
+    assert_same_rows(written.select(*NO_RECEIVED).collect(), M.ingest_events(topic, NOW).select(*NO_RECEIVED).collect())
+
+
+def test_continuous_streams_end_together(spark, odd, scratch):
+    run = Layout(os.path.join(scratch, f"run-{uuid.uuid4().hex[:8]}"))
+    settings = ingest.StreamSettings(trigger="1 second", register_tables=False)
+    queries = ingest.start_ingest(spark, S.topic_source(odd), run, settings)
+    queries[0].processAllAvailable()
+    assert all(q.isActive for q in queries)
+    queries[1].stop()
+    ingest.await_ingest(queries, replay=False)
+    assert not any(q.isActive for q in queries)
+    assert spark.read.parquet(run.path(RAW_EVENTS)).count() > 0
