@@ -29,15 +29,15 @@ KNOWN = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """The form in which equal licences have equal characters."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©)[^\n]*$", " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(F.regexp_replace(plain, r"\blicenc(e[ds]?|ing)\b", "licens$1"), r"\b(version |v)(?=\d)", "")
+def canonical_lines(text: Column) -> Column:
+    """The lines of a text in the form in which equal licences have equal characters."""
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    plain = F.replace(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(" version "), F.lit(" "))
+    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: (line != "") & ~line.rlike(r"^(copyright\b|c \d)"))
 
 
 def _digest(text: Column) -> Column:
-    return F.sha2(canonical(text).cast("binary"), 256)
+    return F.sha2(text.cast("binary"), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -54,10 +54,13 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     # Known texts that differ only in form are one; equal forms under several names keep the first.
-    digests = known.where(canonical(F.col("text")) != "").groupBy(_digest(F.col("text")).alias("digest")).agg(F.min("license").alias("license"))
-    whole = F.struct(F.lit(True).alias("whole"), F.col("text").alias("part"))
-    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))
-    parts = docs.select("doc_id", F.inline(F.concat(F.array(whole), lines)))
+    form = F.array_join(canonical_lines(F.col("text")), " ")
+    digests = known.where(form != "").groupBy(_digest(form).alias("digest")).agg(F.min("license").alias("license"))
+    # Exploding a single array keeps Spark from normalising once for the lines and again for the whole.
+    lined = docs.select("doc_id", F.explode(F.array(canonical_lines(F.col("text")))).alias("lines"))
+    whole = F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("part"))
+    lines = F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))
+    parts = lined.select("doc_id", F.inline(F.concat(F.array(whole), lines)))
     found = (
         parts.select("doc_id", "whole", _digest(F.col("part")).alias("digest"))
         .join(digests, "digest")
