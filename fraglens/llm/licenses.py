@@ -33,7 +33,7 @@ def canonical_lines(text: Column) -> Column:
     """The lines of a text in the form in which equal licences have equal characters."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     plain = F.replace(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(" version "), F.lit(" "))
-    return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: (line != "") & ~line.rlike(r"^(copyright\b|c \d)"))
+    return F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: (line != "") & ~line.rlike(r"^(copyright\b|c \d)"))
 
 
 def _digest(text: Column) -> Column:
