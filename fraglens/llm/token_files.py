@@ -105,7 +105,11 @@ def decode(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 # White space as byte-level tokenizers see it; they never join a word to what follows it.
 _BLANK = r"\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(f" ?[^{_BLANK}]+|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]")
+# A comma or full stop after a letter or digit of ASCII starts a piece of its own.
+_PIECES = re.compile(
+    rf" ?(?:[^{_BLANK}.,]++(?:(?<=[A-Za-z0-9])(?=[.,])|[^{_BLANK}]*+)|[.,][^{_BLANK}]*+)"
+    rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]"
+)
 
 
 class _Encoder:
@@ -117,27 +121,45 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Byte-level tokens are spelled with one character a byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def _forget(self) -> None:
         self.codes: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces; those that start with a space never merge with their neighbours and go as one text."""
+        spaced = [piece for piece in new if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1]
+        others = list(new.difference(spaced))
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in found], np.int64)
+        if spaced:
+            joined = self._whole("".join(spaced))
+            ends = np.cumsum([len(piece.encode()) for piece in spaced])
+            reached = np.cumsum(self.bytes[joined])
+            cuts = np.searchsorted(reached, ends)
+            if cuts[-1] >= len(reached) or (reached[cuts] != ends).any():
+                raise ValueError("the tokenizer does not work on bytes, or merges words across spaces")
+            found.append(joined)
+            sizes = np.concatenate((sizes, np.diff(cuts + 1, prepend=0)))
+        self.codes.update(zip(others + spaced, range(len(self.codes), len(self.codes) + len(new))))
+        self.starts = np.concatenate((self.starts, np.cumsum(sizes) + self.starts[-1]))
+        self.ids = np.concatenate((self.ids, *found))
+
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def texts(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.codes) > self.CACHED:
-            self.codes, self.starts, self.ids = {}, np.zeros(1, np.int64), np.zeros(0, np.uint32)
+            self._forget()
         plain = [None if any(s in t for s in self.special) else _PIECES.findall(t) for t in texts]
-        codes, new = self.codes, []
-        for pieces in plain:
-            for piece in set(pieces or ()):
-                if piece not in codes:
-                    codes[piece] = len(codes)
-                    new.append(piece)
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            ends = np.cumsum([len(x) for x in found]) + self.starts[-1]
-            self.starts = np.concatenate((self.starts, ends))
-            self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.uint32)))
+        codes = self.codes
+        if new := set().union(*filter(None, plain)).difference(codes):
+            self._learn(new)
         out = []
         for text, pieces in zip(texts, plain):
             if pieces is None:
