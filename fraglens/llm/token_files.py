@@ -45,11 +45,13 @@ def _pack_block(ids: np.ndarray) -> np.ndarray:
     padded = np.concatenate((ids, np.zeros(60, np.uint64)))
     bits = np.minimum(np.frexp(padded.astype(np.float64))[1], 60).astype(np.uint8)
     choice = np.full(n, len(COUNTS) - 1, np.uint8)
-    widest, selectors = bits[:n].copy(), dict(zip(COUNTS.tolist(), range(len(COUNTS))))
-    for count in range(2, 61):
-        np.maximum(widest, bits[count - 1 : count - 1 + n], out=widest)
-        if count in selectors:
-            choice[widest <= WIDTHS[selectors[count]]] = selectors[count]
+    # The widest id of the next ``count`` ids, from those of the next smaller count.
+    widest, reach = bits, 1
+    for selector in range(len(COUNTS) - 2, -1, -1):
+        more = int(COUNTS[selector]) - reach
+        widest = np.maximum(widest[:-more], widest[more:])
+        choice[widest[:n] <= WIDTHS[selector]] = selector
+        reach += more
     step, starts, at = COUNTS[choice].tolist(), [], 0
     while at < n:
         starts.append(at)
