@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraglens.operators import detection, quality, reports, sessions, trends
+from fraglens.operators import detection, quality, reports, reviews, sessions, trends
 from fraglens.operators.features import FEATURE_KEY, latest_version
 from fraglens.plans import source as S
 from fraglens.sources import messages as M
@@ -237,3 +237,26 @@ def player_risk_trend(spark: SparkSession, root: str) -> DataFrame:
 def risk_rank_daily(spark: SparkSession, root: str) -> DataFrame:
     """The ten riskiest players of each day."""
     return trends.risk_rank_daily(_collapsed_features(spark, root))
+
+
+# ---------------------------------------------------------------- reviews
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per review case, the player's newest daily features as known at the review."""
+    return reviews.point_in_time_features(S.review_verdicts(spark, root), S.player_features(spark, root))
+
+
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Players with flags no review has seen yet, riskiest first."""
+    return reviews.review_queue(S.anomaly_events(spark, root), S.player_features(spark, root), S.review_verdicts(spark, root))
+
+
+def rule_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Flags, precision and recall of the five rules at five thresholds each."""
+    return reviews.rule_threshold_sweep(S.raw_events(spark, root), S.review_verdicts(spark, root))
+
+
+def account_link_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of accounts that share sessions, devices, or matches played from one network."""
+    return reviews.account_link_clusters(S.client_logins(spark, root), S.raw_events(spark, root), S.review_verdicts(spark, root))

@@ -2,7 +2,8 @@
 
 Plans take a folder ``root`` holding one ``<table>.parquet`` (a file or a
 folder of files) per table: ``telemetry_messages``, ``raw_events``,
-``anomaly_events``, ``player_features_daily`` and ``review_verdicts``.
+``anomaly_events``, ``player_features_daily``, ``review_verdicts`` and
+``client_logins``.
 """
 
 from __future__ import annotations
@@ -44,3 +45,7 @@ def telemetry_messages(spark: SparkSession, root: str) -> DataFrame:
 def topic_source(root: str) -> TopicSource:
     """The landed topic under ``root`` as a stream source."""
     return landed_file_source(table_path(root, "telemetry_messages"))
+
+
+def client_logins(spark: SparkSession, root: str) -> DataFrame:
+    return source_table(spark, root, "client_logins")

@@ -58,6 +58,9 @@ CASES = {
     "features_with_anomalies": (stages.features_with_anomalies, "player_day_aggregates_with_anomalies", False),
     "session_rule_rates": (reports.session_rule_rates, "session_rule_rates", False),
     "feature_freshness": (reports.feature_freshness, "feature_freshness", False),
+    "point_in_time_features": (reports.point_in_time_features, "features_known_at_review", False),
+    "review_queue": (reports.review_queue, "open_flags_by_risk", False),
+    "rule_threshold_sweep": (reports.rule_threshold_sweep, "thresholds_by_verdict", False),
     "verdict_lead_time": (warehouse.verdict_lead_time, "verdict_lead_time", False),
 }
 
