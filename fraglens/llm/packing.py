@@ -76,14 +76,14 @@ def _pack(capacity: int):
 
 def _measure(batches):
     for batch in portions(batches):
-        words = split_words(batch["text"], VERBATIM)
+        sizes = np.diff(split_words(batch["text"], VERBATIM).bounds)
         values, bounds = shingle_sets(split_words(batch["text"], FOLDED), 5)
         (full,) = np.nonzero(np.diff(bounds))
         clusters = np.zeros(batch.num_rows, np.int64)
         if len(full):
             clusters[full] = np.add.reduceat(values, bounds[full]).view(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["source"], pa.array(np.diff(words.bounds)), pa.array(clusters)], ["doc_id", "source", "words", "cluster"]
+            [batch["doc_id"], batch["source"], pa.array(sizes), pa.array(clusters)], ["doc_id", "source", "words", "cluster"]
         )
 
 

@@ -115,10 +115,10 @@ def slices(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few MB of ``column``, which bounds the arrays built from each."""
+    """The same rows in batches of about 2 MB of ``column``, which bounds the arrays built from each."""
     for batch in batches:
         if batch.num_rows:
-            for lo, hi in slices(utf8(batch[column])[1], 4 * _SLICE_BYTES):
+            for lo, hi in slices(utf8(batch[column])[1], 2 * _SLICE_BYTES):
                 yield batch.slice(lo, hi - lo)
 
 
