@@ -204,6 +204,20 @@ def test_token_files_round_trip(docs, texts):
     assert sorted(tuple(r) for r in tokenize_corpus(docs, path).collect()) == want
 
 
+def test_token_ids_equal_the_tokenizer_on_any_punctuation_and_blanks(spark):
+    """Random strings, made up for the test, of characters at which tokenizers split words."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, pick = Tokenizer.from_file(path), random.Random(5)
+    parts = [*" \t\n\r.,'\"a1éZ-_;²\u0301\xa0\u3000漢\x1c\x85", "'s", " '", ", ", ". ", "<|endoftext|>", "\U0001f600"]
+    rows = [(d, "".join(pick.choices(parts, k=pick.randrange(30)))) for d in range(3000)]
+    got = {r["doc_id"]: r["ids_crc32"] for r in tokenize_corpus(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()}
+    for d, text in rows:
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert got[d] == zlib.crc32(ids.tobytes()), repr(text)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = language.train(none.selectExpr("*", "source as lang"))
