@@ -1,20 +1,21 @@
-"""Katz backoff language model that spells its tokens.
-
-A text is its words and an end token. The model gives the probability of that token
-sequence as the product over its bytes (each word followed by a blank), so unseen words
-need no special case. The n-grams are runs of up to six bytes, held exactly in one
-integer. Counts are discounted by Good-Turing estimates, and backoff weights hand the
-mass that is freed to the shorter context, normalised over all next bytes.
-
-Counts are gathered from every training text, summed by hash range, and stored as a
-partitioned table. The table that scores texts holds ``MODEL_GRAMS`` n-grams at most; if
-there are more, those seen least often are left to the backoff. Word counts, which the
-plain unigram score needs, are never held in one place: texts ask the hash ranges.
+"""Katz backoff language model over words.
+
+A text is its words and an end token, and each token is predicted from the one before
+it. Pairs seen in training keep their Good-Turing discounted share of what follows their
+first word; what the discounts free goes to all other words in proportion to their
+unigram probability, so the probabilities after any word sum to one. The unigrams add half
+a count to every word and to one unseen word.
+
+Counts live in a table partitioned by hash range, never in one place and none left out.
+Documents are dealt into chunks of a few MB. A chunk asks the ranges for the counts of its
+distinct words and pairs, each once however often it occurs, then scores its texts. Only
+texts that the model did not learn from can hold unseen pairs; for these, the ranges add up
+what the seen pairs of a word leave over and return its backoff weight.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,198 +24,195 @@ from pyspark.sql import functions as F
 
 from fraglens.llm.repeats import CHUNK_BYTES, TASK_WORDS, ranges
 from fraglens.llm.tables import stored
-from fraglens.llm.words import FOLDED, Words, mix, portions, split_words
+from fraglens.llm.words import FOLDED, mix, split_words
 
-ORDER = 6
-MODEL_GRAMS = 4_000_000
 #: Good-Turing estimates replace counts up to this one.
 DISCOUNTED = 5
 
-_END = 0x0A
-_CUTS = [1, 2, 3, 5, 8, 16, 64, 256, 1024, 1 << 14, 1 << 18, 1 << 24]
-
-
-def _spelled(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the spelled token sequences, and each text's bounds."""
-    sizes = words.last - words.first + 1
-    # Byte offsets of words in the output: one end byte stands after every text.
-    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    start = np.cumsum(sizes) - sizes + text
-    total = int(sizes.sum()) + len(words.bounds) - 1
-    out = np.full(total, 0x20, np.uint64)
-    ends = np.concatenate(([0], np.cumsum(sizes)))[words.bounds[1:]] + np.arange(len(words.bounds) - 1)
-    out[ends] = _END
-    lengths = sizes - 1
-    inner = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    data = words.data[np.repeat(words.first, lengths) + inner]
-    out[np.repeat(start, lengths) + inner] = np.where((data >= 65) & (data <= 90), data + 32, data)
-    bounds = np.concatenate(([0], ends + 1))
-    grams = out.copy()
-    place = np.arange(total) - np.repeat(bounds[:-1], np.diff(bounds))
-    for back in range(1, ORDER):
-        earlier = np.concatenate((np.full(back, _END, np.uint64), out))[:total]
-        grams |= np.where(place >= back, earlier, np.uint64(_END)) << np.uint64(8 * back)
-    return grams, bounds
-
-
-def _count(bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            keys, counts = np.unique(_spelled(split_words(batch["text"], FOLDED))[0], return_counts=True)
-            order = np.argsort(mix(keys))
-            keys, counts = keys[order], counts[order]
-            parts = ranges(mix(keys), bits)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _, _ in parts], pa.int64()), pa.array([keys[lo:hi].tobytes() for _, lo, hi in parts]), pa.array([counts[lo:hi].tobytes() for _, lo, hi in parts])],
-                ["bucket", "keys", "counts"],
-            )
+#: The end token; it also stands before every text.
+_END = np.uint64(0x0A)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_WORDS, _PAIRS = 0, 1
 
-    return run
-
-
-def _total(keys: list[bytes], counts: list[bytes], kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-    sums = np.zeros(len(found), np.int64)
-    np.add.at(sums, place, np.frombuffer(b"".join(counts), kind).astype(np.int64))
-    return found, sums, place
+_ASKED = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("totals", pa.list_(pa.int64()))])
+_ASKED_SQL = "bucket long, chunk long, keys binary, counts binary, totals array<long>"
+_SCORED = pa.schema(
+    [("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("share", pa.binary()), ("shorter", pa.binary())]
+    + [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+)
+_SCORED_SQL = "chunk long, bucket long, keys binary, share binary, shorter binary, doc_id long, n_tokens long, n_known long, base_score double, score double"
+_WEIGHTS = pa.schema([("chunk", pa.int64()), ("keys", pa.binary()), ("weights", pa.binary())])
 
 
-def _sum_counts(table: pa.Table) -> pa.Table:
-    keys, sums, _ = _total(table["keys"].to_pylist(), table["counts"].to_pylist(), np.int64)
-    return pa.table({"bucket": [table["bucket"][0].as_py()], "keys": [keys.tobytes()], "counts": [sums.tobytes()], "left": [[int((sums >= c).sum()) for c in _CUTS]]})
+def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all tokens, of each with the one before it, and the texts' bounds."""
+    words = split_words(table["text"], FOLDED)
+    text = np.repeat(np.arange(table.num_rows), np.diff(words.bounds))
+    tokens = np.full(len(text) + table.num_rows, _END)
+    tokens[np.arange(len(text)) + text] = words.hashes
+    before = np.concatenate(([_END], tokens[:-1]))
+    return tokens, mix(before * _ODD + tokens), words.bounds + np.arange(table.num_rows + 1)
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Share of each count up to ``DISCOUNTED`` that seen n-grams keep."""
-    seen = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3).astype(float)
-    keep = np.ones(DISCOUNTED + 1)
-    common = (DISCOUNTED + 1) * seen[DISCOUNTED + 1] / max(seen[1], 1)
-    for r in range(1, DISCOUNTED + 1):
-        share = ((r + 1) * seen[r + 1] / (r * seen[r]) - common) / (1 - common) if seen[r] and common < 1 else 0
-        keep[r] = share if 0 < share < 1 else 1 - 0.5 / r
-    return keep
+def _short(keys: np.ndarray) -> bytes:
+    """The lower six bytes of each key, which tell the keys of one hash range apart."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
 
 
-class Katz:
-    """Probabilities of seen n-grams and backoff weights of seen contexts, by order."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        last = np.bincount((keys & np.uint64(255)).astype(int), counts, 256)
-        self.first = np.log10((last + 0.5) / (last.sum() + 128))
-        self.orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for order in range(2, ORDER + 1):
-            grams, place = np.unique(keys & np.uint64((1 << 8 * order) - 1), return_inverse=True)
-            total = np.bincount(place, counts).astype(np.int64)
-            contexts, owner = np.unique(grams >> np.uint64(8), return_inverse=True)
-            kept = total * np.append(_discounts(total), 1.0)[np.minimum(total, DISCOUNTED + 1)]
-            # Half a count of every context is always left to unseen continuations.
-            share = kept / (np.bincount(owner, total) + 0.5)[owner]
-            shorter = 10.0 ** self.score(grams & np.uint64((1 << 8 * (order - 1)) - 1))
-            weight = (1 - np.bincount(owner, share)) / np.maximum(1 - np.bincount(owner, shorter), 1e-12)
-            self.orders.append((grams, np.log10(share), contexts, np.log10(weight)))
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each n-gram's last byte after the others, longest context first."""
-        return self._back_off(grams, len(self.orders))
-
-    def _back_off(self, grams: np.ndarray, level: int) -> np.ndarray:
-        if not level:
-            return self.first[(grams & np.uint64(255)).astype(np.int64)]
-        keys, shares, contexts, weights = self.orders[level - 1]
-        own = grams & np.uint64((1 << 8 * (level + 1)) - 1)
-        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-        out = shares[at]
-        (unseen,) = np.nonzero(keys[at] != own)
-        if len(unseen):
-            context = own[unseen] >> np.uint64(8)
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            out[unseen] = np.where(contexts[at] == context, weights[at], 0.0) + self._back_off(own[unseen], level - 1)
-        return out
-
-
-def train(texts: DataFrame) -> Katz:
-    """Count all n-grams of ``texts`` (``text``) and build the model."""
-    counted = texts.select("text").mapInArrow(_count(6), "bucket long, keys binary, counts binary")
-    table = stored(counted.groupBy("bucket").applyInArrow(_sum_counts, "bucket long, keys binary, counts binary, left array<long>"), "ngram-counts")
-    left = table.agg(*(F.sum(F.col("left")[k]) for k in range(len(_CUTS)))).first()
-    cut = next((c for c, n in zip(_CUTS, left) if (n or 0) <= MODEL_GRAMS), _CUTS[-1])
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for row in table.select("keys", "counts").toLocalIterator():
-        sums = np.frombuffer(row["counts"], np.int64)
-        keys.append(np.frombuffer(row["keys"], np.uint64)[sums >= cut])
-        counts.append(sums[sums >= cut])
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    return Katz(keys, counts) if len(keys) else Katz(np.array([_END], np.uint64), np.array([1]))
-
-
-_ASKED = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("tokens", pa.int64()), ("distinct", pa.int64())])
-_MAIL = "bucket long, chunk long, keys binary, counts binary, tokens long, distinct long"
+def _joined(parts: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), kind)
 
 
 def _ask(bits: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        words = split_words(table["text"], FOLDED)
-        learnt = np.repeat(table["training"].to_numpy().astype(bool), np.diff(words.bounds))
-        keys, place = np.unique(words.hashes, return_inverse=True)
-        counts = np.bincount(place[learnt], minlength=len(keys)).astype(np.uint32)
-        parts = ranges(keys, bits)
-        none = [None] * len(parts)
-        chunk = table["chunk"][0].as_py()
-        return pa.table([[b for b, _, _ in parts], [chunk] * len(parts), [keys[lo:hi].tobytes() for _, lo, hi in parts], [counts[lo:hi].tobytes() for _, lo, hi in parts], none, none], schema=_ASKED)
+        tokens, pairs, bounds = _tokens(table)
+        learnt = np.repeat(table["training"].to_numpy().astype(bool), np.diff(bounds))
+        rows = []
+        for kind, grams in ((_WORDS, tokens), (_PAIRS, pairs)):
+            keys, place = np.unique(grams, return_inverse=True)
+            counts = 2 * np.bincount(place[learnt], minlength=len(keys))
+            if kind == _WORDS:
+                # The lowest bit tells that a text outside the training set holds the word.
+                counts += np.bincount(place[~learnt], minlength=len(keys)) > 0
+            counts = counts.astype(np.uint32)
+            rows += [(2 * b + kind, _short(keys[lo:hi]), counts[lo:hi].tobytes()) for b, lo, hi in ranges(keys, bits)]
+        buckets, keys, counts = zip(*rows)
+        return pa.table([buckets, [table["chunk"][0].as_py()] * len(rows), keys, counts, [None] * len(rows)], schema=_ASKED)
 
     return run
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Corpus-wide count of every word asked for; the first row also has the range's totals."""
+    """Corpus-wide count of everything asked of one range; the first row also has the range's totals.
+
+    The lowest bit of a word's answer tells whether its backoff weight is needed. Of a
+    pair's answers one has the bit: that chunk adds the pair to the weight of its first word.
+    """
     asked = table["keys"].to_pylist()
-    _, sums, place = _total(asked, table["counts"].to_pylist(), np.uint32)
-    replies = np.split(sums[place], np.cumsum([len(k) // 8 for k in asked])[:-1])
-    rest = [None] * (len(asked) - 1)
-    return pa.table([table["bucket"], table["chunk"], pa.nulls(len(asked), pa.binary()), [r.tobytes() for r in replies], [int(sums.sum()), *rest], [int((sums > 0).sum()), *rest]], schema=_ASKED)
+    whole = np.zeros((sum(map(len, asked)) // 6, 8), np.uint8)
+    whole[:, :6] = _joined(asked, np.uint8).reshape(-1, 6)
+    _, first, place = np.unique(whole.view(np.uint64)[:, 0], return_index=True, return_inverse=True)
+    sent = _joined(table["counts"].to_pylist(), np.uint32)
+    counts = np.bincount(place, sent >> 1).astype(np.int64)
+    if table["bucket"][0].as_py() % 2 == _PAIRS:
+        mark = np.arange(len(place)) == first[place]
+    else:
+        mark = (np.bincount(place, sent & 1) > 0)[place]
+    replies = np.split(2 * counts[place] + mark, np.cumsum([len(k) // 6 for k in asked])[:-1])
+    often = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1]
+    totals = [int(counts.sum()), int((counts > 0).sum()), *often.tolist()]
+    return pa.table([table["bucket"], table["chunk"], pa.nulls(len(asked), pa.binary()), [r.tobytes() for r in replies], [totals, *[None] * (len(asked) - 1)]], schema=_ASKED)
+
+
+def discounts(often: list[int]) -> np.ndarray:
+    """Share that pairs seen 0, 1, 2, ... times keep, given how many were seen 1, 2, ... times.
+
+    Where the estimate is not between 0 and 1, half a count is taken off.
+    """
+    seen = [0, *often]
+    keep = np.ones(DISCOUNTED + 2)
+    common = (DISCOUNTED + 1) * seen[DISCOUNTED + 1] / max(seen[1], 1)
+    for r in range(1, DISCOUNTED + 1):
+        share = ((r + 1) * seen[r + 1] / (r * seen[r]) - common) / (1 - common) if seen[r] and common != 1 else 0
+        keep[r] = share if 0 < share < 1 else 1 - 0.5 / r
+    return keep
 
 
-_SCORED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())])
+def _score(bits: int, unit: float, keep: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores of a chunk's texts without backoff weights, and letters to the ranges of these.
 
+    A text's ``keys`` are the words whose weights its score still lacks.
+    """
 
-def _score(model: object, bits: int, end_count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _SCORED.empty_table()
-        words = split_words(table["text"], FOLDED)
-        keys, place = np.unique(words.hashes, return_inverse=True)
-        found = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist()))
-        counts = np.concatenate([np.frombuffer(found[b], np.int64) for b, _, _ in ranges(keys, bits)] or [np.zeros(0, np.int64)])[place]
-        grams, bounds = _spelled(words)
-        sums = lambda values, cuts: np.diff(np.concatenate(([0], np.cumsum(values)))[cuts])
-        scores = np.zeros(len(grams))
-        for at in range(0, len(grams), 1 << 20):
-            distinct, place = np.unique(grams[at : at + (1 << 20)], return_inverse=True)
-            scores[at : at + len(place)] = model.value.score(distinct)[place]
-        known = sums(counts > 0, words.bounds) + (end_count > 0)
-        logs = sums(np.log10(counts + 0.5), words.bounds) + np.log10(end_count + 0.5)
-        return pa.table([table["doc_id"], np.diff(words.bounds) + 1, known, logs, np.add.reduceat(scores, bounds[:-1])], schema=_SCORED)
+        replies = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist()))
+        counted = lambda kind, keys: _joined([replies[2 * b + kind] for b, _, _ in ranges(keys, bits)], np.int64)
+        tokens, pairs, bounds = _tokens(table)
+        words, word = np.unique(tokens, return_inverse=True)
+        pairs, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
+        count, needed = np.divmod(counted(_WORDS, words), 2)
+        together, adds = np.divmod(counted(_PAIRS, pairs), 2)
+        before = np.concatenate(([np.searchsorted(words, _END)], word[:-1]))
+        left, right = before[first], word[first]
+
+        single = (count + 0.5) / unit
+        # Half a count of every word is always left to unseen successors.
+        share = together * keep[np.minimum(together, DISCOUNTED + 1)] / (count[left] + 0.5)
+        unseen = together == 0
+        logs = np.log10(np.where(unseen, single[right], share))
+        lacks = unseen & (count[left] > 0)
+
+        sums = lambda values: np.add.reduceat(values, bounds[:-1])
+        lacking = lacks[pair]
+        wanted = words[before[lacking]]
+        cuts = np.concatenate(([0], np.cumsum(lacking)))[bounds]
+        chunk, none = table["chunk"][0].as_py(), [None] * table.num_rows
+        texts = [[chunk] * table.num_rows, none, [wanted[lo:hi].tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])], none, none]
+        texts += [table["doc_id"], np.diff(bounds), sums((count > 0)[word].astype(np.int64)), sums(np.log10(single)[word]), sums(logs[pair])]
+
+        given = (adds > 0) & ~unseen & (needed[left] > 0)
+        owner = np.unique(left[given])
+        kept = np.bincount(left[given], share[given], len(words))[owner]
+        shorter = np.bincount(left[given], single[right[given]], len(words))[owner]
+        letters = [(b, words[owner[lo:hi]].tobytes(), kept[lo:hi].tobytes(), shorter[lo:hi].tobytes()) for b, lo, hi in ranges(words[owner], bits)]
+        asked = words[np.unique(left[lacks])]
+        letters += [(b, asked[lo:hi].tobytes(), None, None) for b, lo, hi in ranges(asked, bits)] if len(asked) else []
+        found = pa.table(texts, schema=_SCORED)
+        if not letters:
+            return found
+        none = [None] * len(letters)
+        return pa.concat_tables([found, pa.table([[chunk] * len(letters), *zip(*letters), *[none] * 5], schema=_SCORED)])
 
     return run
 
 
+def _weigh(table: pa.Table) -> pa.Table:
+    """Log10 backoff weights of the words asked for, from what all chunks know of their successors."""
+    asks = table.filter(pa.compute.is_null(table["share"]))
+    if not asks.num_rows:
+        return _WEIGHTS.empty_table()
+    given = table.filter(pa.compute.is_valid(table["share"]))
+    keys, place = np.unique(_joined(given["keys"].to_pylist(), np.uint64), return_inverse=True)
+    left = 1 - np.bincount(place, _joined(given["share"].to_pylist(), np.float64))
+    shorter = 1 - np.bincount(place, _joined(given["shorter"].to_pylist(), np.float64))
+    weights = np.log10(left / np.maximum(shorter, 1e-15))
+    return pa.table([asks["chunk"], asks["keys"], [weights[np.searchsorted(keys, np.frombuffer(k, np.uint64))].tobytes() for k in asks["keys"].to_pylist()]], schema=_WEIGHTS)
+
+
+def _finish(texts: pa.Table, weights: pa.Table) -> pa.Table:
+    """Add the backoff weights that the scores of a chunk's texts lack."""
+    keys, values = _joined(weights["keys"].to_pylist(), np.uint64), _joined(weights["weights"].to_pylist(), np.float64)
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    more = [values[np.searchsorted(keys, np.frombuffer(k, np.uint64))].sum() if k else 0.0 for k in texts["keys"].to_pylist()]
+    score = pa.compute.add(texts["score"], pa.array(more, pa.float64()))
+    return texts.select(["doc_id", "n_tokens", "n_known", "base_score"]).append_column("score", score)
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id``, ``text``, ``training``).
 
     Learns from the rows where ``training`` is true. Tokens are runs of non-blank
     characters, A-Z in lower case, and an end token; null and empty texts have only that.
-    Returns ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, ``base_score``
-    (unigrams with half a count added, one more for unseen tokens) and ``score`` (Katz).
+    Returns one row per row: ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
+    ``base_score`` (unigrams alone) and ``score`` (Katz). Without training texts both are 0.
     """
     docs = docs.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.where("training")))
-    size, ends = docs.agg(F.sum(F.octet_length("text")), F.count_if("training")).first()
-    bits = max(1, int(np.ceil(np.log2(max(1, (size or 0) / 6 / TASK_WORDS)))))
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-(size or 0) // CHUNK_BYTES))))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(1, int(np.ceil(np.log2(max(1, size / 6 / TASK_WORDS)))))
+    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-size // CHUNK_BYTES))))
     dealt = docs.withColumn("chunk", chunk).groupBy("chunk")
-    answers = stored(dealt.applyInArrow(_ask(bits), _MAIL).groupBy("bucket").applyInArrow(_answer, _MAIL), "word-counts")
-    tokens, distinct = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("distinct")).first())
-    tokens, distinct = tokens + ends, distinct + (ends > 0)
-    scored = dealt.cogroup(answers.groupBy("chunk")).applyInArrow(_score(model, bits, ends), "doc_id long, n_tokens long, n_known long, logs double, score double")
-    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(tokens + 0.5 * (distinct + 1)))
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+    counts = stored(dealt.applyInArrow(_ask(bits), _ASKED_SQL).groupBy("bucket").applyInArrow(_answer, _ASKED_SQL), "ngram-counts")
+    sums = [F.sum(F.col("totals")[k]) for k in range(DISCOUNTED + 3)]
+    totals = {kind: found for kind, *found in counts.groupBy(F.col("bucket") % 2).agg(*sums).collect()}
+    tokens, distinct = totals.get(_WORDS, (0, 0))[:2]
+    keep = discounts(totals.get(_PAIRS, [0] * (DISCOUNTED + 3))[2:])
+    answers = counts.select("bucket", "chunk", "counts").groupBy("chunk")
+    scored = stored(dealt.cogroup(answers).applyInArrow(_score(bits, tokens + 0.5 * (distinct + 1), keep), _SCORED_SQL), "text-scores")
+    letters = scored.where("bucket is not null").select("bucket", "chunk", "keys", "share", "shorter")
+    weights = letters.groupBy("bucket").applyInArrow(_weigh, "chunk long, keys binary, weights binary")
+    texts = scored.where("bucket is null").drop("bucket", "share", "shorter")
+    found = texts.groupBy("chunk").cogroup(weights.groupBy("chunk")).applyInArrow(_finish, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return found.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

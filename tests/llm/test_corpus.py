@@ -168,20 +168,44 @@ def test_texts_without_letters_have_no_language(docs):
     assert [got[1000 + k] for k in (0, 1, 2, 5)] == ["und"] * 4 and got[1003] != "und"
 
 
-def test_katz_model_is_normalised_and_counts_tokens(docs, texts):
-    grams, _ = language_model._spelled(language_model.split_words(pa.array([t for _, t, _ in texts[:50]]), language_model.FOLDED))
-    model = language_model.Katz(*np.unique(grams, return_counts=True))
-    for context in (0x0A0A0A0A0A, int(grams[700]) >> 8 & 0xFFFFFFFFFF, 0x7A7A7A7A7A):
-        after = np.uint64(context << 8) | np.arange(256, dtype=np.uint64)
-        assert abs((10 ** model.score(after)).sum() - 1) < 1e-9
-    rows = {r["doc_id"]: r for r in language_model.score_texts(docs.selectExpr("*", "doc_id % 2 = 0 as training")).collect()}
+def test_scores_equal_a_katz_model_built_from_dictionaries(docs, texts):
+    rows = language_model.score_texts(docs.selectExpr("*", "doc_id % 2 = 0 as training")).collect()
     tokens = {d: [*split((t or "").translate(LOWER)), "\n"] for d, t, _ in texts}
-    counts = Counter(w for d, ws in tokens.items() if d % 2 == 0 for w in ws)
-    total = sum(counts.values()) + 0.5 * (len(counts) + 1)
-    for d, own in tokens.items():
-        base = sum(np.log10((counts[w] + 0.5) / total) for w in own)
-        assert (rows[d]["n_tokens"], rows[d]["n_known"], rows[d]["train_tokens"]) == (len(own), sum(counts[w] > 0 for w in own), sum(counts.values()))
-        assert rows[d]["base_score"] == pytest.approx(base) and rows[d]["score"] < 0
+    learnt = [ws for d, ws in tokens.items() if d % 2 == 0]
+    words = Counter(w for ws in learnt for w in ws)
+    pairs = Counter(p for ws in learnt for p in zip(["\n", *ws], ws))
+    total = sum(words.values()) + 0.5 * (len(words) + 1)
+    often = Counter(pairs.values())
+    keep = language_model.discounts([often[r] for r in range(1, language_model.DISCOUNTED + 2)])
+    single = lambda w: (words[w] + 0.5) / total
+    after = defaultdict(dict)
+    for (v, w), n in pairs.items():
+        after[v][w] = n * (keep[n] if n <= language_model.DISCOUNTED else 1) / (words[v] + 0.5)
+    weight = {v: (1 - sum(own.values())) / (1 - sum(map(single, own))) for v, own in after.items()}
+    probability = lambda v, w: after[v][w] if w in after.get(v, ()) else weight.get(v, 1) * single(w)
+    for v in ["\n", *list(after)[:20], "never seen"]:
+        assert sum(probability(v, w) for w in [*words, "never seen"]) == pytest.approx(1)
+    assert len(rows) == len(tokens)
+    for r in rows:
+        own = tokens[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(words[w] > 0 for w in own), sum(words.values()))
+        assert r["base_score"] == pytest.approx(sum(np.log10(single(w)) for w in own))
+        assert r["score"] == pytest.approx(sum(np.log10(probability(v, w)) for v, w in zip(["\n", *own], own)))
+
+
+def test_scores_of_rows_that_repeat_and_without_training_texts(spark):
+    rows = [(1, "a b a", True), (1, "a b a", True), (2, None, False), (3, "", None), (4, "b a c", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    got = language_model.score_texts(docs).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in got] == [(1, 4, 4, 8), (1, 4, 4, 8), (2, 1, 1, 8), (3, 1, 1, 8), (4, 4, 3, 8)]
+    assert got[0]["score"] == got[1]["score"] > got[0]["base_score"]
+    assert {(r["base_score"], r["score"]) for r in language_model.score_texts(docs.where("doc_id > 1")).collect()} == {(0.0, 0.0)}
+    assert language_model.score_texts(docs.limit(0)).count() == 0
+
+
+def test_model_predicts_held_out_documents_better_than_unigrams(spark, sf001):
+    held = queries.document_scores(spark, sf001).where("held_out").selectExpr("sum(score) / sum(n_tokens) as katz", "sum(base_score) / sum(n_tokens) as unigrams").first()
+    assert held["katz"] > held["unigrams"] + 0.3
 
 
 def test_licenses_match_in_any_spelling(spark):
