@@ -17,6 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +81,14 @@ def _unpack_block(words: np.ndarray, n: int) -> np.ndarray:
 
 def encode(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """One file's bytes for documents with ``sizes`` ids each, joined in ``ids``."""
-    ids = ids.astype(np.uint64)
-    (escaped,) = np.nonzero(ids >> np.uint64(60))
-    values = ids[escaped]
-    ids[escaped] = 0
-    blocks = [_pack_block(ids[at : at + BLOCK]) for at in range(0, len(ids), BLOCK)]
+    (escaped,) = np.nonzero(ids.astype(np.uint64, copy=False) >> np.uint64(60)) if ids.itemsize == 8 else ([],)
+    values = ids[escaped] if len(escaped) else []
+    blocks = []
+    for at in range(0, len(ids), BLOCK):
+        block = ids[at : at + BLOCK].astype(np.uint64)
+        if len(escaped):
+            block[block >> np.uint64(60) > 0] = 0
+        blocks.append(_pack_block(block))
     before = np.cumsum([0, *map(len, blocks)])
     counts = [len(doc_ids), len(ids), len(blocks), before[-1], len(escaped)]
     arrays = [np.array(counts), doc_ids, sizes, before[:-1], *blocks, escaped, values]
@@ -99,8 +103,10 @@ def decode(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     docs, n, blocks, words, escapes = body[:5].tolist()
     doc_ids, sizes, before, packed, places, values = np.split(body[5:], np.cumsum([docs, docs, blocks, words, escapes]))
     ends = [*before[1:].tolist(), words]
-    parts = [_unpack_block(packed[int(lo) : hi], min(BLOCK, n - k * BLOCK)) for k, (lo, hi) in enumerate(zip(before, ends))]
-    ids = np.concatenate([*parts, np.zeros(0, np.uint64)])
+    ids = np.zeros(n, np.uint64)
+    for k, (lo, hi) in enumerate(zip(before, ends)):
+        own = ids[k * BLOCK : (k + 1) * BLOCK]
+        own[:] = _unpack_block(packed[int(lo) : hi], len(own))
     ids[places.astype(np.int64)] = values
     return doc_ids.astype(np.int64), sizes.astype(np.int64), ids
 
@@ -114,6 +120,14 @@ _PIECES = re.compile(
 )
 
 
+class _Codes(dict):
+    """Numbers pieces of text in the order of their first use."""
+
+    def __missing__(self, piece: str) -> int:
+        code = self[piece] = len(self)
+        return code
+
+
 class _Encoder:
     """Ids of texts; each distinct word is encoded once while it stays in the cache."""
 
@@ -130,13 +144,16 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.codes = _Codes()
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self) -> None:
         """Encode new pieces; those that start with a space never merge with their neighbours and go as one text."""
-        spaced = [piece for piece in new if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1]
-        others = list(new.difference(spaced))
+        new = list(islice(self.codes, len(self.sizes), None))
+        if not new:
+            return
+        joins = np.array([piece[0] == " " and len(piece) > 1 and not piece[1].isspace() for piece in new])
+        spaced, others = list(compress(new, joins)), list(compress(new, ~joins))
         found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], np.int64)
         if spaced:
@@ -148,9 +165,12 @@ class _Encoder:
                 raise ValueError("the tokenizer does not work on bytes, or merges words across spaces")
             found.append(joined)
             sizes = np.concatenate((sizes, np.diff(cuts + 1, prepend=0)))
-        self.codes.update(zip(others + spaced, range(len(self.codes), len(self.codes) + len(new))))
-        self.starts = np.concatenate((self.starts, np.cumsum(sizes) + self.starts[-1]))
+        # Others were encoded first; back to the order of the codes.
+        order = np.argsort(np.argsort(joins, kind="stable"))
+        starts = np.cumsum(sizes) - sizes + len(self.ids)
         self.ids = np.concatenate((self.ids, *found))
+        self.starts = np.concatenate((self.starts, starts[order]))
+        self.sizes = np.concatenate((self.sizes, sizes[order]))
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -158,17 +178,17 @@ class _Encoder:
     def texts(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.codes) > self.CACHED:
             self._forget()
-        plain = [None if any(s in t for s in self.special) else _PIECES.findall(t) for t in texts]
-        codes = self.codes
-        if new := set().union(*filter(None, plain)).difference(codes):
-            self._learn(new)
+        code, coded = self.codes.__getitem__, []
+        for text in texts:
+            pieces = None if any(s in text for s in self.special) else _PIECES.findall(text)
+            coded.append(None if pieces is None else np.fromiter(map(code, pieces), np.int64, len(pieces)))
+        self._learn()
         out = []
-        for text, pieces in zip(texts, plain):
-            if pieces is None:
+        for text, own in zip(texts, coded):
+            if own is None:
                 out.append(self._whole(text))
                 continue
-            own = np.fromiter(map(codes.__getitem__, pieces), np.int64, len(pieces))
-            sizes = self.starts[own + 1] - self.starts[own]
+            sizes = self.sizes[own]
             shift = np.repeat(self.starts[own] - (np.cumsum(sizes) - sizes), sizes)
             out.append(self.ids[np.arange(len(shift)) + shift])
         return out
@@ -214,14 +234,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Workers that wrote files before still hold the words they learnt.
+    _ENCODERS.clear()
     for batch in batches:
         for file, start in zip(batch["file"].to_pylist(), batch["start"].to_pylist()):
             store, path = fs.FileSystem.from_uri(file)
             with store.open_input_stream(path) as data:
                 doc_ids, sizes, ids = decode(data.read())
             cuts = np.cumsum(sizes)
-            raw = memoryview(ids.astype("<u4").tobytes())
-            sums = [zlib.crc32(raw[4 * (end - n) : 4 * end]) for n, end in zip(sizes.tolist(), cuts.tolist())]
+            ids = ids.astype("<u4")
+            sums = [zlib.crc32(ids[end - n : end]) for n, end in zip(sizes.tolist(), cuts.tolist())]
             yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "start": start + cuts - sizes, "n_tokens": sizes, "ids_crc32": pa.array(sums, pa.int64())})
 
 
