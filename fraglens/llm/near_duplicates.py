@@ -9,10 +9,11 @@ similarity of 0.75 or more; a group is a set of texts connected by links.
    same width would compute 576. A pair at the threshold shares a key with
    probability 0.9999.
 2. Texts with equal shingle sets form a class first, and only its smallest id goes on.
-3. Texts that share a key are tied to the key's smallest id, first within a batch and
-   then over all batches, so a key held by most rows costs one row a batch. Ties whose
-   signatures are far apart are cut. What stays connected is a neighbourhood, which
-   contains all links of its texts.
+3. Texts that share a key are tied to the key's smallest id, its hub. Ties whose
+   signatures are far apart are cut, as many texts may share a key only through a common
+   passage. Where a hub loses a tie, all its texts are searched for similar signatures
+   among themselves. What stays connected is a neighbourhood, which so contains every
+   pair that shares a key and has similar signatures.
 4. Links are decided on full shingle sets inside each neighbourhood, searching breadth
    first through the texts not reached yet. Large neighbourhoods are cut into blocks,
    and every pair of blocks is searched by a task of its own.
@@ -89,68 +90,101 @@ def _table_keys(signatures: np.ndarray) -> np.ndarray:
     return mix(sub[:, :SUBKEYS, None] + mix(sub[:, None, SUBKEYS:])).reshape(len(signatures), -1)
 
 
-def _tie(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest id, and the ties of other ids to it."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    hub = ids[new][np.cumsum(new) - 1]
-    other = ids != hub
-    ties = np.unique(np.stack((ids[other], hub[other]), 1), axis=0)
-    return keys[new], ids[new], ties[:, 0], ties[:, 1]
+def _packed_keys(buckets: int):
+    """Table keys of each batch with the ids that hold them, sorted and packed by key range."""
 
-
-def _local_ties(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary()), ("u", pa.int64()), ("v", pa.int64())])
         for batch in (b.slice(at, 2048) for b in batches for at in range(0, b.num_rows, 2048)):
             keys = _table_keys(_matrix(batch["signature"]))
             ids = np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])
-            keys, ids, u, v = _tie(keys.ravel(), ids)
+            keys = keys.ravel()
+            order = np.argsort(keys)
+            keys, ids = keys[order], ids[order]
             cuts = np.searchsorted(keys, (np.arange(1, buckets, dtype=np.float64) * (2.0**64 / buckets)).astype(np.uint64))
             cuts = [0, *cuts.tolist(), len(keys)]
             rows = [(b, keys[lo:hi].tobytes(), ids[lo:hi].tobytes()) for b, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])) if hi > lo]
-            packed = pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows)), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64())], schema.names)
-            yield packed.cast(schema)
-            if len(u):
-                empty = pa.nulls(len(u), pa.int32()), pa.nulls(len(u), pa.binary()), pa.nulls(len(u), pa.binary())
-                yield pa.RecordBatch.from_arrays([*empty, pa.array(u), pa.array(v)], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "keys", "ids"])
 
     return run
 
 
-def _global_ties(table: pa.Table) -> pa.Table:
+def _ties(table: pa.Table) -> pa.Table:
+    """Every id that is not the smallest of a key it holds, tied to that one."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     ids = np.frombuffer(b"".join(table["ids"].to_pylist()), np.int64)
-    _, _, u, v = _tie(keys, ids)
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    hub = ids[new][np.cumsum(new) - 1]
+    other = ids != hub
+    u, v = np.unique(np.stack((ids[other], hub[other]), 1), axis=0).T
     return pa.table({"u": u, "v": v})
 
 
-def _near_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             agree = (_matrix(batch["a"]) == _matrix(batch["b"])).mean(1)
-            yield batch.select(["u", "v"]).filter(pa.array(agree >= NEIGHBOUR))
+            yield pa.RecordBatch.from_arrays([batch["u"], batch["v"], pa.array(agree >= NEIGHBOUR)], ["u", "v", "near"])
+
+
+def group_signatures(signatures: np.ndarray) -> np.ndarray:
+    """For each signature the number of the first one it is connected to by similar signatures."""
+    n = len(signatures)
+    group = np.arange(n)
+    left, rest = np.arange(n), np.ascontiguousarray(signatures.T)
+    while len(left) > 1:
+        root = int(left[0])
+        queue, left, rest = [root], left[1:], rest[:, 1:]
+        while queue and len(left):
+            near = np.count_nonzero(rest == signatures[queue.pop()][:, None], axis=0) >= NEIGHBOUR * _HASHES
+            if near.any():
+                found = left[near]
+                group[found] = root
+                queue.extend(found.tolist())
+                left, rest = left[~near], rest[:, ~near]
+    return group
+
+
+def _tie_similar(table: pa.Table) -> pa.Table:
+    ids = table["doc_id"].to_numpy()
+    where = table["component"].to_numpy()
+    order = np.lexsort((ids, where))
+    ids, where, signatures = ids[order], where[order], _matrix(table["signature"])[order]
+    edges = np.flatnonzero(np.concatenate(([True], where[1:] != where[:-1], [True])))
+    roots = ids.copy()
+    for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        if hi - lo > 1:
+            roots[lo:hi] = ids[lo + group_signatures(signatures[lo:hi])]
+    tied = roots != ids
+    return pa.table({"u": ids[tied], "v": roots[tied]})
 
 
 def neighbourhoods(sketched: DataFrame) -> DataFrame:
     """Texts that share table keys and similar signatures, with ``component``, their neighbourhood."""
     rows = sketched.count()
     buckets = max(1, -(-rows * SUBKEYS**2 // TASK_KEYS))
-    local = stored(sketched.select("doc_id", "signature").mapInArrow(_local_ties(buckets), "bucket int, keys binary, ids binary, u long, v long"), "table-keys")
-    ties = local.where("u is not null").select("u", "v").unionByName(
-        local.where("bucket is not null").select("bucket", "keys", "ids").groupBy("bucket").applyInArrow(_global_ties, "u long, v long")
-    )
     side = sketched.select("doc_id", "signature")
-    near = (
-        ties.distinct()
-        .join(side.toDF("u", "a"), "u")
+    packed = side.mapInArrow(_packed_keys(buckets), "bucket int, keys binary, ids binary")
+    ties = packed.groupBy("bucket").applyInArrow(_ties, "u long, v long").distinct()
+    compared = stored(
+        ties.join(side.toDF("u", "a"), "u")
         .join(side.toDF("v", "b"), "v")
         .select("u", "v", "a", "b")
-        .mapInArrow(_near_ties, "u long, v long")
+        .mapInArrow(_compare_ties, "u long, v long, near boolean"),
+        "ties",
     )
-    return connected_components(near)
+    # A hub that is far from one of several texts does not tell which of them are similar.
+    mixed = compared.groupBy("v").agg(F.count("*").alias("n"), F.every("near").alias("all_near")).where("n > 1 and not all_near")
+    members = compared.join(mixed.select("v"), "v").select(F.col("u").alias("doc_id"), F.col("v").alias("component"), F.lit(_HASHES).alias("n_shingles"))
+    similar = (
+        _search_units(stored(members, "mixed-hubs"))
+        .join(side, "doc_id")
+        .groupBy("unit", "i", "j")
+        .applyInArrow(_tie_similar, "u long, v long")
+    )
+    return connected_components(compared.where("near").select("u", "v").unionByName(similar))
 
 
 def link_sets(values: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -205,7 +239,10 @@ def _link_texts(table: pa.Table) -> pa.Table:
 
 
 def _search_units(members: DataFrame) -> DataFrame:
-    """Give each text the tasks that search it: (unit, i, j), with small neighbourhoods sharing a unit."""
+    """Give each text the tasks that search it: (unit, i, j), with small components sharing a unit.
+
+    ``n_shingles`` is the number of values by which a text is compared.
+    """
     sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     total = sizes.agg(F.sum("weight")).first()[0] or 0
     units = max(1, -(-2 * total // TASK_SHINGLES))

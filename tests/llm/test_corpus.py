@@ -16,7 +16,7 @@ import pytest
 from fraglens.llm import decontamination, language, language_model, queries, repeats
 from fraglens.llm.exact_duplicates import CuckooFilter, DigestIndex, Shard, digests, exact_duplicates
 from fraglens.llm.licenses import find_licenses, known_licenses
-from fraglens.llm.near_duplicates import near_duplicates
+from fraglens.llm.near_duplicates import SUBKEYS, near_duplicates, neighbourhoods
 from fraglens.llm.packing import pack_sequences
 from fraglens.llm.substrings import remove_substrings
 from fraglens.llm.suffixes import remove_passages
@@ -71,6 +71,18 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert got == {d: (len(s), group[d], group[d] == d) for d, s in sets.items()}
 
 
+def test_similar_texts_stay_together_when_far_from_the_first_text_of_every_key(spark):
+    """Signatures made up for the test: each key of the last two texts also belongs to an earlier, dissimilar one."""
+    values = np.random.default_rng(3).integers(0, 1 << 32, (83, 2 * SUBKEYS, 2), dtype=np.uint32)
+    alike = [*range(9), *range(SUBKEYS, SUBKEYS + 9)]
+    values[82, alike] = values[81, alike]
+    for n in range(81):
+        own = [n // 9, SUBKEYS + n % 9]
+        values[n, own] = values[81, own]
+    sketched = spark.createDataFrame([(n, bytearray(v.tobytes())) for n, v in enumerate(values)], "doc_id long, signature binary").coalesce(1)
+    assert {tuple(r) for r in neighbourhoods(sketched).collect()} == {(81, 81), (82, 81)}
+
+
 def test_exact_duplicates_keep_the_last_copy(docs, texts):
     copies = defaultdict(list)
     for d, t, _ in texts:
