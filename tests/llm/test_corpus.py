@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha256
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +228,24 @@ def test_licenses_match_in_any_spelling(spark):
     assert got == {1: (None, ["MIT"]), 2: ("MIT", ["MIT"]), 3: (None, []), 4: (None, []), 5: (None, [])}
 
 
+def test_full_license_texts_match_in_any_layout(spark):
+    """Holders are made up for the test."""
+    folder = files("fraglens.llm").joinpath("license_texts")
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    holders = ["Copyright (c) 2021 Ann Body", "© Ann Body", "(c) Ann Body", "Copyright Ann Body. All rights reserved."]
+    rows, want = [], {}
+    for name in names:
+        text = folder.joinpath(f"{name}.txt").read_text("utf-8").split("END OF TERMS AND CONDITIONS")[0]
+        own = re.sub(r"(?im)^(copyright \(c\) (<year>|the regents)|<copyright notice>|all rights reserved).*$", "", text)
+        for holder in holders if name in names[:4] else [None]:
+            layout = "\n\n".join(textwrap.fill(part, 61, break_long_words=False) for part in re.split(r"\n\s*\n", own if holder else text))
+            changed = f"{holder}\n\n{layout.upper()}" if holder else layout
+            want[len(rows)] = name
+            rows.append((len(rows), changed.replace("THE UNIVERSITY", "ANN BODY").replace("THE REGENTS", "ANN BODY")))
+    got = {r["doc_id"]: r["license"] for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).collect()}
+    assert got == want
+
+
 def test_token_files_round_trip(docs, texts):
     ids = np.array([0, 1, 2**59, 2**60, 2**64 - 1, 7] * 30_000, np.uint64)
     assert all((a == b).all() for a, b in zip(decode(encode(np.array([3]), np.array([len(ids)]), ids)), ([3], [len(ids)], ids)))
