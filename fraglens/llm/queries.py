@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from fraglens.llm.decontamination import benchmark_report
 from fraglens.llm.exact_duplicates import exact_duplicates
+from fraglens.llm.fill_in_middle import arranged, restored
 from fraglens.llm.language import identify_language, train
 from fraglens.llm.language_model import score_texts
 from fraglens.llm.licenses import find_licenses, known_licenses
 from fraglens.llm.near_duplicates import near_duplicates
 from fraglens.llm.packing import pack_sequences
+from fraglens.llm.simhash import similar_fingerprints
+from fraglens.llm.source_divergence import source_divergence
 from fraglens.llm.substrings import remove_substrings
 from fraglens.llm.suffixes import remove_passages
 from fraglens.llm.token_files import tokenize_corpus
@@ -89,3 +92,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(_table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("training")))
     columns = "n_tokens", "n_known", "train_tokens", "base_score", "score"
     return scored.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the terms that set each one apart."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and rebuilt from that, as digests."""
+    return restored(arranged(_table(spark, folder, "documents")))
+
+
+def similar_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of those at most three bits apart."""
+    return similar_fingerprints(_table(spark, folder, "documents"))
