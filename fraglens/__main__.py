@@ -20,6 +20,9 @@ import sys
 from fraglens.session import build_session
 
 
+LIVE_VIEWS = ["daily_features", "dedup_events", "player_alerts", "session_totals", "window_counts"]
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="fraglens", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
@@ -45,9 +48,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--format", choices=["parquet", "iceberg"], default="parquet")
         command.add_argument("--catalog", default="spark_catalog", help="Iceberg catalog name")
         command.add_argument("--catalog-uri", help="Iceberg REST catalog URI")
+        command.add_argument(
+            "--object-store", action="append", default=[], metavar="KEY=VALUE",
+            help="setting of the tables' object store, such as endpoint=http://store:9000; repeatable",
+        )
 
     live = sub.add_parser("live", help="keep a live view current from the topic")
-    live.add_argument("view", choices=sorted(LIVE_VIEWS))
+    live.add_argument("view", choices=LIVE_VIEWS)
     live.add_argument("--warehouse", required=True)
     live_src = live.add_mutually_exclusive_group(required=True)
     live_src.add_argument("--kafka", help="bootstrap servers")
@@ -55,10 +62,10 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--topic", default="game.telemetry.v2")
     live.add_argument("--trigger", default="10 seconds")
     live.add_argument("--replay", action="store_true")
-    live.add_argument("--state-partitions", type=int)
+    live.add_argument("--shuffle-partitions", type=int)
 
-    compact = sub.add_parser("compact", help="rewrite a live view's changelog to one row per key")
-    compact.add_argument("view", choices=sorted(LIVE_VIEWS))
+    compact = sub.add_parser("compact", help="combine the stored rows of a stopped live view")
+    compact.add_argument("view", choices=LIVE_VIEWS)
     compact.add_argument("--warehouse", required=True)
 
     report = sub.add_parser("report", help="run a named report over a folder of exported tables")
@@ -72,37 +79,20 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-# Live view -> (start function, changelog folder, schema attribute, key columns, partition column).
-LIVE_VIEWS = {
-    "window_counts": ("start_windowed_anomaly_counts", "window_counts", "WINDOW_COUNTS_SCHEMA",
-                      ["window_day", "window_start", "anomaly_type"], "window_day"),
-    "player_alerts": ("start_player_alerts", "player_alerts", "PLAYER_ALERTS_SCHEMA",
-                      ["window_day", "player_id", "window_start"], "window_day"),
-    "session_totals": ("start_session_totals", "session_totals", "SESSION_TOTALS_SCHEMA",
-                       ["key_bucket", "player_id", "session_id"], "key_bucket"),
-    "daily_features": ("start_daily_features", "player_features_daily", None,
-                       ["feature_date", "player_id"], "feature_date"),
-    "dedup_events": ("start_dedup_events", "deduplicated_events", "DEDUP_SCHEMA", ["event_date", "event_id"], "event_date"),
-}
-
-
 def _live(spark, args) -> int:
-    from fraglens import schemas
     from fraglens.sources.messages import TopicSource, landed_file_source
     from fraglens.streaming import ingest, live
 
-    start_name, folder, schema_name, keys, partition_col = LIVE_VIEWS[args.view]
+    view = live.VIEWS[args.view]
     root = f"{args.warehouse.rstrip('/')}/live/{args.view}"
     if args.command == "compact":
-        schema = getattr(live, schema_name) if schema_name else schemas.PLAYER_FEATURES_SCHEMA
-        live.compact_changelog(spark, f"{root}/{folder}", schema, keys, partition_col)
+        live.compact_view(spark, root, view)
         return 0
     source = TopicSource("kafka", args.kafka, topic=args.topic) if args.kafka else landed_file_source(args.landed)
     settings = ingest.StreamSettings(
-        trigger=args.trigger, available_now=args.replay, state_partitions=args.state_partitions
+        trigger=args.trigger, available_now=args.replay, shuffle_partitions=args.shuffle_partitions
     )
-    query = getattr(live, start_name)(spark, source, root, settings)
-    ingest.await_ingest([query], replay=args.replay)
+    ingest.await_ingest([live.start_view(spark, source, root, settings, view)], replay=args.replay)
     return 0
 
 
@@ -119,7 +109,8 @@ def _report(name: str):
 def _layout(args):
     from fraglens.sources.tables import Layout
 
-    return Layout(args.warehouse, format=args.format, catalog=args.catalog, catalog_uri=args.catalog_uri)
+    store = dict(setting.split("=", 1) for setting in args.object_store)
+    return Layout(args.warehouse, format=args.format, catalog=args.catalog, catalog_uri=args.catalog_uri, object_store=store)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -150,7 +141,8 @@ def main(argv: list[str] | None = None) -> int:
             written = jobs.run_daily(spark, raw, anomalies, layout, args.day, raw_partitioned=True)
             print(f"rows written: {written}")
         else:
-            jobs.backfill_features(raw, anomalies, layout).orderBy("feature_date").show(1000)
+            for day in jobs.backfill_features(raw, anomalies, layout).orderBy("feature_date").toLocalIterator():
+                print(day["feature_date"], day["rows_written"])
         return 0
     if args.command == "explain":
         from fraglens.plans import reports

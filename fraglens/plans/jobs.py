@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fraglens import schemas
-from fraglens.functions.time import resolve_day, run_timestamp, utc_date
+from fraglens.functions.time import resolve_day, utc_date
 from fraglens.operators import quality, trends
 from fraglens.operators.detection import anomaly_rows
 from fraglens.operators.features import FEATURE_KEY, daily_features, latest_version
@@ -203,36 +203,19 @@ def features_drift(
 # ------------------------------------------------------------- ingest
 
 
-def ingest_batch(
-    spark: SparkSession,
-    messages: DataFrame,
-    layout: Layout,
-    now: dt.datetime | None = None,
-    share_parse: bool = False,
-) -> DataFrame:
+def ingest_batch(spark: SparkSession, messages: DataFrame, layout: Layout, now: dt.datetime | None = None) -> DataFrame:
     """Bounded backfill of landed messages into the raw table, replacing only the days written.
 
     Valid records go to the raw table (each landed record once), invalid ones to
-    the quarantine folder with their reason.  With ``share_parse`` the decoded
-    records are persisted (memory, then executor disk) so both outputs share one
-    parse; a lost executor's share is recomputed from the source, identical
-    because the receive stamp is one literal per run.  That suits topics that fit
-    the cluster's memory and disk; by default they are parsed twice.  Returns the written rows.
+    the quarantine folder with their reason.  Returns the written rows.
     """
-    decoded = M.decode_messages(M.drop_relanded(messages))
-    if share_parse:
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events = M.parsed_events(decoded, run_timestamp(_now(now)))
-        rejected = M.rejected_records(decoded)
-        replace_days(events, layout, RAW_EVENTS)
-        overwrite_partitions(rejected.withColumn("reject_date", utc_date("msg_time")), layout.quarantine_path(), "reject_date")
-        # The written days are a short calendar list; they select the partitions to return.
-        written_days = [r[0] for r in events.select("event_date").distinct().collect()]
-    finally:
-        if share_parse:
-            decoded.unpersist()
-    return read_table(spark, layout, RAW_EVENTS).where(F.col("event_date").isin(written_days))
+    rejected = M.rejected_messages(messages)
+    overwrite_partitions(rejected.withColumn("reject_date", utc_date("msg_time")), layout.quarantine_path(), "reject_date")
+    events = M.ingest_events(messages, _now(now))
+    # The write itself reports its days, a short calendar list; they select the partitions to return.
+    written = Observation()
+    replace_days(events.observe(written, F.collect_set("event_date").alias("days")), layout, RAW_EVENTS)
+    return read_table(spark, layout, RAW_EVENTS).where(F.col("event_date").isin(written.get["days"]))
 
 
 def detect_batch(spark: SparkSession, raw: DataFrame, layout: Layout) -> DataFrame:

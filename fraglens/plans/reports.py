@@ -166,7 +166,7 @@ def stale_feature_days(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_daily_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined topic records per day and reason."""
-    return quality.quarantine_daily_reasons(M.rejected_messages(S.telemetry_messages(spark, root)))
+    return quality.quarantine_daily_reasons(M.rejected_messages(S.topic_records(spark, root)))
 
 
 def feature_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +186,7 @@ def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def key_payload_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Valid records whose key is missing or names another player."""
-    return M.key_payload_mismatch(S.telemetry_messages(spark, root))
+    return M.key_payload_mismatch(S.topic_records(spark, root))
 
 
 # ---------------------------------------------------------------- sessions

@@ -42,6 +42,22 @@ def telemetry_messages(spark: SparkSession, root: str) -> DataFrame:
     return source_table(spark, root, "telemetry_messages")
 
 
+def tasks_to_parse(messages: DataFrame) -> int | None:
+    """How many tasks should parse a topic that lands in fewer file splits than the cluster has cores.
+
+    None for a topic with enough splits, which is parsed where it is read.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return cores if messages.rdd.getNumPartitions() < cores else None
+
+
+def topic_records(spark: SparkSession, root: str) -> DataFrame:
+    """The landed topic for jobs that parse all of it, dealt over all cores if it has few files."""
+    messages = telemetry_messages(spark, root)
+    tasks = tasks_to_parse(messages)
+    return messages.repartition(tasks) if tasks else messages
+
+
 def topic_source(root: str) -> TopicSource:
     """The landed topic under ``root`` as a stream source."""
     return landed_file_source(table_path(root, "telemetry_messages"))

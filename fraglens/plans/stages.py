@@ -23,7 +23,7 @@ from fraglens.sources.workspace import new_run_dir
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
     """The landed topic parsed into raw-table rows (valid records, each once), without writing."""
-    return M.ingest_events(S.telemetry_messages(spark, root))
+    return M.ingest_events(S.topic_records(spark, root))
 
 
 def message_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraglens import schemas
 from fraglens.plans import source as S
 from fraglens.sources.tables import Layout, read_parquet_folder
 from fraglens.sources.workspace import new_run_dir
@@ -21,16 +20,17 @@ from fraglens.streaming import ingest, live
 REPLAY = ingest.StreamSettings(available_now=True)
 
 
-def _replay(spark: SparkSession) -> ingest.StreamSettings:
-    """Replay settings with one state partition per core of the cluster."""
-    return replace(REPLAY, state_partitions=spark.sparkContext.defaultParallelism)
+def _replay(spark: SparkSession, root: str) -> ingest.StreamSettings:
+    """Replay settings that use all cores of the cluster, however few files the topic has."""
+    tasks = S.tasks_to_parse(S.telemetry_messages(spark, root))
+    return replace(REPLAY, shuffle_partitions=spark.sparkContext.defaultParallelism, parse_tasks=tasks)
 
 
 def _ingest(spark: SparkSession, root: str, purpose: str) -> Layout:
     layout = Layout(new_run_dir(spark, purpose))
     # Register this run's tables under its own database names, so runs never collide.
     prefix = "run_" + layout.root.rsplit("-", 1)[-1] + "_"
-    settings = replace(_replay(spark), register_tables=True, database_prefix=prefix)
+    settings = replace(_replay(spark, root), register_tables=True, database_prefix=prefix)
     queries = ingest.start_ingest(spark, S.topic_source(root), layout, settings)
     ingest.await_ingest(queries, replay=True)
     return layout
@@ -49,47 +49,37 @@ def stream_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def alert_messages(spark: SparkSession, root: str) -> DataFrame:
     """Stream an alert message for every critical anomaly; returns the alert folder."""
     run = new_run_dir(spark, "alerts")
-    q = ingest.start_alerts(spark, S.topic_source(root), f"{run}/alerts", f"{run}/_checkpoints/alerts", _replay(spark))
+    q = ingest.start_alerts(spark, S.topic_source(root), f"{run}/alerts", f"{run}/_checkpoints/alerts", _replay(spark, root))
     ingest.await_ingest([q], replay=True)
     return read_parquet_folder(spark, f"{run}/alerts", ingest.ALERT_SCHEMA)
 
 
-def _run_live(spark: SparkSession, root: str, purpose: str, start) -> str:
-    run = new_run_dir(spark, purpose)
-    q = start(spark, S.topic_source(root), run, _replay(spark))
-    ingest.await_ingest([q], replay=True)
-    return run
+def _live_view(spark: SparkSession, root: str, view: live.View) -> DataFrame:
+    run = new_run_dir(spark, view.name.replace("_", "-"))
+    ingest.await_ingest([live.start_view(spark, S.topic_source(root), run, _replay(spark, root), view)], replay=True)
+    return live.read_view(spark, run, view)
 
 
 def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic keeping each event's first arrival; returns the de-duplicated table."""
-    run = _run_live(spark, root, "stream-dedup", live.start_dedup_events)
-    return live.current_view(spark, f"{run}/deduplicated_events", live.DEDUP_SCHEMA, ["event_id"])
+    return _live_view(spark, root, live.DEDUPLICATED_EVENTS)
 
 
 def stream_windowed_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live anomaly counts per minute and type; returns the final window counts."""
-    run = _run_live(spark, root, "stream-window-counts", live.start_windowed_anomaly_counts)
-    view = live.current_view(spark, f"{run}/window_counts", live.WINDOW_COUNTS_SCHEMA, live.WINDOW_COUNTS_KEY)
-    return view.select("window_start", "window_end", "anomaly_type", "anomalies", "players")
+    return _live_view(spark, root, live.WINDOW_COUNTS)
 
 
 def stream_player_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts for players with three flagged events in a ten-minute window; returns the alert table."""
-    run = _run_live(spark, root, "stream-player-alerts", live.start_player_alerts)
-    view = live.current_view(spark, f"{run}/player_alerts", live.PLAYER_ALERTS_SCHEMA, live.PLAYER_ALERTS_KEY)
-    return view.select("player_id", "window_start", "window_end", "anomalies", "worst_severity")
+    return _live_view(spark, root, live.PLAYER_ALERTS)
 
 
 def stream_session_totals(spark: SparkSession, root: str) -> DataFrame:
     """Live per-session totals; returns the final totals table."""
-    run = _run_live(spark, root, "stream-session-totals", live.start_session_totals)
-    view = live.current_view(spark, f"{run}/session_totals", live.SESSION_TOTALS_SCHEMA, ["player_id", "session_id"])
-    return view.drop("key_bucket")
+    return _live_view(spark, root, live.SESSION_TOTALS)
 
 
 def stream_daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Daily features kept current from the stream; returns the final feature table."""
-    run = _run_live(spark, root, "stream-daily-features", live.start_daily_features)
-    return live.current_view(spark, f"{run}/player_features_daily", schemas.PLAYER_FEATURES_SCHEMA,
-                             ["feature_date", "player_id"])
+    return _live_view(spark, root, live.DAILY_FEATURES)

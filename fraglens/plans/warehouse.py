@@ -74,13 +74,13 @@ def features_drift(spark: SparkSession, root: str) -> DataFrame:
 def batch_raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Bounded backfill of the landed topic into a raw table; returns the written rows."""
     layout = Layout(new_run_dir(spark, "batch-ingest"))
-    return jobs.ingest_batch(spark, S.telemetry_messages(spark, root), layout)
+    return jobs.ingest_batch(spark, S.topic_records(spark, root), layout)
 
 
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the landed records that cannot become raw events; returns the quarantine."""
     layout = Layout(new_run_dir(spark, "quarantine"))
-    rejected = M.rejected_messages(S.telemetry_messages(spark, root))
+    rejected = M.rejected_messages(S.topic_records(spark, root))
     rejected.write.mode("overwrite").parquet(layout.quarantine_path())
     return spark.read.parquet(layout.quarantine_path())
 
@@ -109,7 +109,7 @@ def dedup_anomaly_events(spark: SparkSession, root: str) -> DataFrame:
 def messages_to_top_risk(spark: SparkSession, root: str) -> DataFrame:
     """Landed topic to the ten riskiest player-days: ingest, flag, build features, rank."""
     layout = Layout(new_run_dir(spark, "end-to-end"))
-    raw = jobs.ingest_batch(spark, S.telemetry_messages(spark, root), layout)
+    raw = jobs.ingest_batch(spark, S.topic_records(spark, root), layout)
     anomalies = jobs.detect_batch(spark, raw, layout)
     path = layout.path(PLAYER_FEATURES)
     jobs.backfill_features(raw, anomalies, path)

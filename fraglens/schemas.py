@@ -148,6 +148,20 @@ REVIEW_VERDICTS_SCHEMA = T.StructType(
 )
 
 
+#: Topic records that cannot become raw events, partitioned by the UTC day of their broker time.
+REJECTED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_time", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("raw_value", T.StringType()),
+        T.StructField("reject_date", T.DateType()),
+    ]
+)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, in its order, cast to its types.
 

@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 
 from fraglens import schemas
 from fraglens.functions.time import iso_utc_text, parse_event_time, run_timestamp, utc_date
-
-MESSAGE_KEYS = ["topic", "topic_partition", "msg_offset"]
+from fraglens.sources.landings import MESSAGE_KEYS, first_landings, relanded
+from fraglens.sources.workspace import stored
 
 _ENVELOPE = T.StructType(
     [
@@ -39,6 +39,13 @@ _ENVELOPE = T.StructType(
     ]
 )
 
+_INNER = T.StructType(
+    [
+        T.StructField("p", T.StructType([T.StructField("q", T.StructType([T.StructField("event_id", T.StringType())]))])),
+        T.StructField(schemas.CORRUPT_COLUMN, T.StringType()),
+    ]
+)
+
 REASON_MALFORMED = "malformed_json"
 REASON_MISSING = "missing_field"
 REASON_BAD_TIME = "bad_event_time"
@@ -110,12 +117,12 @@ def landed_file_source(path: str) -> TopicSource:
 
 
 def drop_relanded(messages: DataFrame) -> DataFrame:
-    """Count each record once when the landing wrote it twice (same topic, partition, offset).
+    """Count each record of a bounded topic once when the landing wrote it twice.
 
-    Exact in batch and in streams, whatever order the records land in: a stream keeps the
-    keys of all records it has seen in its state store.
+    The repeated keys are found first and stored; only records that have copies are
+    shuffled with their payload.
     """
-    return messages.dropDuplicates(MESSAGE_KEYS)
+    return first_landings(messages, stored(relanded(messages), "relanded"))
 
 
 def _required_missing() -> Column:
@@ -133,16 +140,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``reject_reason`` (NULL for a valid record).  One ``from_json`` per record.
     """
     text = F.col("msg_value").cast("string")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "allowSingleQuotes": "false"}
     # Parsed as the only element of an array: text after the object, a second object or
     # an array at the root would otherwise pass unnoticed.
-    parsed = F.from_json(
-        F.concat(F.lit('{"p":['), text, F.lit("]}")),
-        _ENVELOPE,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_COLUMN, "allowSingleQuotes": "false"},
-    )
+    parsed = F.from_json(F.concat(F.lit('{"p":['), text, F.lit("]}")), _ENVELOPE, options)
+    # Text with a closing bracket can end that array and go on, but then it does not fit between these braces.
+    nested = F.from_json(F.concat(F.lit('{"p":{"q":'), text, F.lit("}}")), _INNER, options)
     enveloped = messages.select("*", text.alias("raw_text"), parsed.alias("_envelope"))
     one = F.col(f"_envelope.{schemas.CORRUPT_COLUMN}").isNull() & (F.size("_envelope.p") == 1)
-    with_payload = enveloped.select("*", F.when(one, F.col("_envelope.p")[0]).alias("payload")).drop("_envelope")
+    whole = one & (~F.contains(text, F.lit("]")) | nested[schemas.CORRUPT_COLUMN].isNull())
+    with_payload = enveloped.select("*", F.when(whole, F.col("_envelope.p")[0]).alias("payload")).drop("_envelope")
     parsed_time = parse_event_time(F.col("payload.event_time"))
     malformed = (
         F.col("msg_value").isNull()
@@ -192,20 +199,17 @@ def rejected_records(decoded: DataFrame) -> DataFrame:
 
 
 def ingest_events(messages: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Landed messages to raw-table rows, each record once; late and repeated events kept."""
-    received = run_timestamp(now) if (now is not None or not messages.isStreaming) else None
-    return parsed_events(decode_messages(drop_relanded(messages)), received)
+    """Bounded landed messages to raw-table rows, each record once; late and repeated events kept."""
+    return parsed_events(decode_messages(drop_relanded(messages)), run_timestamp(now))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Landed messages that cannot become raw events, each once, with a reason.
+    """Bounded landed messages that cannot become raw events, each once, with a reason.
 
-    In batch the records are decoded first and only the rejected ones (a small
-    share) are de-duplicated, so the shuffle carries them alone; copies of a
-    record are identical, so they are rejected alike.
+    The records are decoded first and only the rejected ones (a small share) are
+    de-duplicated, so the shuffle carries them alone; copies of a record are
+    identical, so they are rejected alike.
     """
-    if messages.isStreaming:
-        return rejected_records(decode_messages(drop_relanded(messages)))
     return rejected_records(decode_messages(messages)).dropDuplicates(MESSAGE_KEYS)
 
 

@@ -225,16 +225,14 @@ def ensure_tables(spark: SparkSession, layout: Layout, database_prefix: str = ""
     return names
 
 
-def list_tables(spark: SparkSession, database_prefix: str = "") -> DataFrame:
-    """Schemas and tables of both layers, as ``namespace, tableName`` rows."""
-    frames = []
-    for layer in ("bronze", "silver"):
-        ns = f"{database_prefix}{layer}"
-        if spark.catalog.databaseExists(ns):
-            frames.append(spark.sql(f"SHOW TABLES IN {ns}").select("namespace", "tableName"))
-    if not frames:
-        return spark.createDataFrame([], "namespace string, tableName string")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def list_tables(spark: SparkSession, database_prefix: str = "", layout: Layout | None = None) -> DataFrame:
+    """Schemas and tables of both layers, as ``namespace, tableName`` rows.
+
+    With ``layout`` its catalog is listed, otherwise the session's current one.
+    """
+    catalog = f"{layout.catalog}." if layout else ""
+    found = spark.createDataFrame([], "namespace string, tableName string")
+    for schema in (f"{catalog}{database_prefix}bronze", f"{catalog}{database_prefix}silver"):
+        if spark.catalog.databaseExists(schema):
+            found = found.unionByName(spark.sql(f"SHOW TABLES IN {schema}").select("namespace", "tableName"))
+    return found

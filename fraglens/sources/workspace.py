@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.fraglens.workspace"
 
@@ -62,3 +62,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name for one run of ``purpose``; nothing is created until written."""
     return f"{shared_root(spark)}/fraglens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet in the session's shared folder and read back.
+
+    Later steps neither compute it again nor depend on the executors that did, and Spark
+    knows its size when it plans them.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,9 +1,10 @@
 """Continuous ingest of the event topic into the raw, anomaly and quarantine tables.
 
-One parsed stream feeds independent sinks, each with its own checkpoint, so
-each table is exactly-once on its own and a restart resumes every sink where it
-stopped.  Parsing and detection are stateless (no shuffle); the only state is
-the bounded de-duplication of records the landing wrote twice.
+One stream reads, parses and de-duplicates the topic, and each micro-batch fills all
+tables (:func:`follow_topic`). Every table keeps its own record of the batches it holds, so
+a batch that is repeated after a failure goes on where it stopped and writes nothing
+twice. Records may land in any order and any number of times: the offsets seen are
+remembered as ranges (:mod:`fraglens.sources.landings`), and there is no other state.
 
 Modes: ``trigger`` (default every 10 seconds) runs continuously;
 ``available_now=True`` replays everything available and stops when caught up.
@@ -12,9 +13,11 @@ Modes: ``trigger`` (default every 10 seconds) runs continuously;
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraglens import schemas
 from fraglens.functions import rules as R
-from fraglens.functions.time import iso_utc_text
+from fraglens.functions.time import iso_utc_text, utc_date
 from fraglens.operators.detection import anomaly_rows
 from fraglens.sources import messages as M
-from fraglens.sources.tables import ANOMALY_EVENTS, RAW_EVENTS, TABLES, Layout, ensure_tables
+from fraglens.sources.append import append_batch, append_once, forget
+from fraglens.sources.landings import RANGES_SCHEMA, first_landings, relanded, seen_ranges
+from fraglens.sources.tables import ANOMALY_EVENTS, RAW_EVENTS, Layout, ensure_tables, read_parquet_folder, read_table
 
 DEFAULT_TRIGGER = "10 seconds"
 DEFAULT_LATENESS = "5 minutes"
@@ -35,18 +40,21 @@ POLL_SECONDS = 0.5
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How the ingest streams run."""
+    """How the ingest streams run.
+
+    ``parse_tasks`` deals each micro-batch over so many tasks before it is parsed, for
+    topics that land in few large files; by default records are parsed where they are read.
+    """
 
     trigger: str = DEFAULT_TRIGGER
     available_now: bool = False
     lateness: str = DEFAULT_LATENESS
     register_tables: bool = False
     database_prefix: str = ""
-    state_partitions: int | None = None
+    shuffle_partitions: int | None = None
+    parse_tasks: int | None = None
 
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 @contextmanager
 def _session_values(spark: SparkSession, values: dict[str, str]):
@@ -63,106 +71,90 @@ def _session_values(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def start_settings(settings: StreamSettings) -> dict[str, str]:
-    """Settings a query takes over from the session when it first starts.
-
-    ``state_partitions`` fixes the number of state-store partitions of a new
-    checkpoint (later restarts keep what the checkpoint recorded).  A replay
-    skips the trailing no-data micro-batch: it stops once caught up, so a batch
-    that would only evict state it is about to drop is not needed.
-    """
-    values = {}
-    if settings.state_partitions:
-        values["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-    if settings.available_now:
-        values[NO_DATA_BATCHES] = "false"
-    return values
-
-
-def start_writer(writer, spark: SparkSession, settings: StreamSettings, table: str | None = None) -> StreamingQuery:
-    """Apply the trigger of ``settings`` and start the query (into catalog ``table`` when given)."""
+def start_writer(writer, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
+    """Apply the trigger of ``settings`` and start the query."""
     writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(processingTime=settings.trigger)
     # A query copies the session's settings when it starts, so they are set around start() only.
-    with _session_values(spark, start_settings(settings)):
-        return writer.toTable(table) if table else writer.start()
+    values = {"spark.sql.shuffle.partitions": str(settings.shuffle_partitions)} if settings.shuffle_partitions else {}
+    with _session_values(spark, values):
+        return writer.start()
 
 
-def with_lateness(events: DataFrame, delay: str = DEFAULT_LATENESS) -> DataFrame:
+def with_lateness(decoded: DataFrame, delay: str = DEFAULT_LATENESS) -> DataFrame:
     """Declare how late events may arrive.
 
     No stateful operator follows, so late events are kept and land in their own day.
     """
-    return events.withWatermark("event_time", delay)
+    return decoded.withWatermark("parsed_time", delay)
 
 
-def decoded_stream(spark: SparkSession, source: M.TopicSource, settings: StreamSettings) -> DataFrame:
-    """The topic as a stream of decoded records, each landed record once."""
-    messages = M.read_messages(spark, source, streaming=True)
-    if source.kind == "files":
-        messages = M.drop_relanded(messages)
-    return M.decode_messages(messages)
+#: Names the folder in which a table records that it holds the current batch.
+Commit = Callable[[str], str]
 
 
-def event_stream(spark: SparkSession, source: M.TopicSource, settings: StreamSettings) -> DataFrame:
-    """Valid records as raw-table rows, stamped with the micro-batch time; late events are kept."""
-    return with_lateness(M.parsed_events(decoded_stream(spark, source, settings), F.current_timestamp()), settings.lateness)
-
-
-def _append_days(
-    df: DataFrame, layout: Layout, table: tuple[str, str], sink: str, settings: StreamSettings, name: str
+def follow_topic(
+    spark: SparkSession,
+    source: M.TopicSource,
+    folder: str,
+    settings: StreamSettings,
+    write: Callable[[DataFrame, Commit], None],
+    name: str,
 ) -> StreamingQuery:
-    """Append a stream to a day-partitioned table of ``layout`` with its own checkpoint.
+    """Hand every micro-batch of the topic to ``write``: decoded, each record once over all deliveries.
 
-    Parquet: a file sink partitioned by the day (its commit log makes each file
-    visible exactly once).  Iceberg: the catalog table, with fan-out writers so a
-    micro-batch spanning many days needs no sort.
+    ``write`` gets the records and a function that gives each table's commit folder for
+    this batch (see :func:`fraglens.sources.append.append_once`). The batch is parsed once
+    and held in memory, or on the executors' disks, while it is written. ``folder`` keeps
+    the checkpoint, the offsets seen and the commits.
     """
-    checkpoint = layout.checkpoint_path(sink)
-    if layout.format == "iceberg":
-        writer = (
-            df.writeStream.format("iceberg").outputMode("append")
-            .option("fanout-enabled", "true")
-            .option("checkpointLocation", checkpoint)
-            .queryName(name)
-        )
-        return start_writer(writer, df.sparkSession, settings, layout.table_name(table))
-    _, partition_col = TABLES[table]
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", layout.path(table))
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(partition_col)
-        .queryName(name)
+    messages = M.read_messages(spark, source, streaming=True)
+    if settings.parse_tasks:
+        messages = messages.repartition(settings.parse_tasks)
+    decoded = with_lateness(M.decode_messages(messages), settings.lateness)
+    text = F.when(F.col("reject_reason").isNotNull(), F.col("raw_text")).alias("raw_text")
+    arriving = decoded.select(
+        *M.MESSAGE_KEYS, "msg_time", "payload", "parsed_time", "reject_reason", text, F.current_timestamp().alias("received")
     )
-    return start_writer(writer, df.sparkSession, settings)
-
-
-def start_raw_ingest(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
-    """Append valid events to the raw table, partitioned by event_date."""
-    events = event_stream(spark, source, settings)
-    return _append_days(events, layout, RAW_EVENTS, "raw_events", settings, f"raw_ingest_{abs(hash(layout.root)) % 10**8}")
-
+    committed: list[str] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # Streams switch adaptive execution off; these are ordinary batch queries.
+        session.conf.set("spark.sql.adaptive.enabled", "true")
+        done = committed.copy()
+
+        def commit(table: str) -> str:
+            committed.append(f"{folder}/{table}/{batch_id}")
+            return committed[-1]
+
+        held = [batch.persist(StorageLevel.MEMORY_AND_DISK)]
+        try:
+            if source.kind == "files":
+                # Two versions take turns, so a repeated batch finds what was known before it.
+                ranges = [f"{folder}/offsets/{(batch_id - back) % 2}" for back in (0, 1)]
+                seen = session.read.schema(RANGES_SCHEMA).parquet(ranges[1]) if batch_id else None
+                marked = relanded(batch, seen).persist()
+                marked.count()
+                held.append(marked)
+                write(first_landings(batch, marked), commit)
+                seen_ranges(batch, seen).write.mode("overwrite").parquet(ranges[0])
+            else:
+                write(batch, commit)
+        finally:
+            for df in held:
+                df.unpersist()
+        # The stream has moved on from earlier batches, so they are never repeated.
+        for path in done:
+            forget(session, path)
+            committed.remove(path)
 
-def start_anomaly_ingest(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
-    """Append flagged events to the anomaly table, partitioned by event_date."""
-    flagged = anomaly_rows(event_stream(spark, source, settings))
-    return _append_days(
-        flagged, layout, ANOMALY_EVENTS, "anomaly_events", settings, f"anomaly_ingest_{abs(hash(layout.root)) % 10**8}"
-    )
+    writer = arriving.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/stream")
+    return start_writer(writer.queryName(f"{name}_{abs(hash(folder)) % 10**8}"), spark, settings)
 
 
-def start_quarantine(spark: SparkSession, source: M.TopicSource, layout: Layout, settings: StreamSettings) -> StreamingQuery:
-    """Append invalid records with their reason to the quarantine beside the raw table."""
-    rejected = M.rejected_records(decoded_stream(spark, source, settings))
-    writer = (
-        rejected.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", layout.quarantine_path())
-        .option("checkpointLocation", layout.checkpoint_path("rejected_messages"))
-        .queryName(f"quarantine_{abs(hash(layout.root)) % 10**8}")
-    )
-    return start_writer(writer, spark, settings)
+def valid_events(records: DataFrame) -> DataFrame:
+    """Valid records of a micro-batch as raw-table rows, stamped with the batch's time."""
+    return M.parsed_events(records, F.col("received"))
 
 
 def start_ingest(
@@ -171,14 +163,18 @@ def start_ingest(
     layout: Layout,
     settings: StreamSettings = StreamSettings(),
 ) -> list[StreamingQuery]:
-    """Start the raw, anomaly and quarantine streams; returns the running queries."""
+    """Start the stream that fills the raw, anomaly and quarantine tables; returns the running queries."""
     if settings.register_tables:
         ensure_tables(spark, layout, settings.database_prefix)
-    return [
-        start_raw_ingest(spark, source, layout, settings),
-        start_anomaly_ingest(spark, source, layout, settings),
-        start_quarantine(spark, source, layout, settings),
-    ]
+
+    def write(records: DataFrame, commit: Commit) -> None:
+        events = valid_events(records)
+        append_batch(schemas.conform(events, schemas.RAW_EVENTS_SCHEMA), layout, RAW_EVENTS, commit("raw_events"), "event_date")
+        append_batch(anomaly_rows(events), layout, ANOMALY_EVENTS, commit("anomaly_events"), "event_date")
+        rejected = M.rejected_records(records).withColumn("reject_date", utc_date("msg_time"))
+        append_once(rejected, layout.quarantine_path(), commit("rejected_messages"), "reject_date")
+
+    return [follow_topic(spark, source, layout.checkpoint_path("ingest"), settings, write, "ingest")]
 
 
 def await_ingest(queries: list[StreamingQuery], replay: bool) -> None:
@@ -254,32 +250,36 @@ def start_alerts(
     """Publish critical anomalies as they stream in.
 
     With ``kafka_servers`` the alerts go to ``alert_topic`` on those brokers
-    (key = player id, value = JSON); otherwise they are appended to the folder
-    ``path`` with their columns, the topic's landed form.
+    (key = player id, value = JSON), at least once; otherwise they are appended to the
+    folder ``path`` with their columns, exactly once.
     """
-    alerts = alert_rows(event_stream(spark, source, settings))
-    if kafka_servers:
-        writer = (
-            M.to_kafka_columns(alerts).writeStream.format("kafka")
-            .options(**M.kafka_sink_options(kafka_servers, alert_topic))
-            .option("checkpointLocation", checkpoint)
-        )
-    else:
-        writer = (
-            alerts.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", path)
-            .option("checkpointLocation", checkpoint)
-            .queryName(f"alerts_{abs(hash(path)) % 10**8}")
-        )
-    return start_writer(writer, spark, settings)
+
+    def write(records: DataFrame, commit: Commit) -> None:
+        alerts = alert_rows(valid_events(records))
+        if kafka_servers:
+            M.to_kafka_columns(alerts).write.format("kafka").options(**M.kafka_sink_options(kafka_servers, alert_topic)).save()
+        else:
+            append_once(alerts, path, commit("alerts"))
+
+    return follow_topic(spark, source, checkpoint, settings, write, "alerts")
 
 
 def raw_table(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The raw table a stream wrote (read through the sink's commit log)."""
-    return spark.read.schema(schemas.RAW_EVENTS_SCHEMA).parquet(layout.path(RAW_EVENTS))
+    """The raw table a stream wrote."""
+    return read_table(spark, layout, RAW_EVENTS)
 
 
 def anomaly_table(spark: SparkSession, layout: Layout) -> DataFrame:
     """The anomaly table a stream wrote."""
-    return spark.read.schema(schemas.ANOMALY_EVENTS_SCHEMA).parquet(layout.path(ANOMALY_EVENTS))
+    return read_table(spark, layout, ANOMALY_EVENTS)
+
+
+def ingested_rows(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Rows of the raw, anomaly and quarantine tables per UTC day: ``table_name``, ``day``, ``rows``."""
+    rejected = read_parquet_folder(spark, layout.quarantine_path(), schemas.REJECTED_SCHEMA)
+    days = [
+        raw_table(spark, layout).select(F.lit("raw").alias("table_name"), F.col("event_date").alias("day")),
+        anomaly_table(spark, layout).select(F.lit("anomaly"), "event_date"),
+        rejected.select(F.lit("quarantine"), "reject_date"),
+    ]
+    return days[0].union(days[1]).union(days[2]).groupBy("table_name", "day").agg(F.count("*").alias("rows"))

@@ -1,22 +1,18 @@
-"""Stateful live views over the event stream.
-
-Each view is a streaming aggregation in update mode: every micro-batch emits the
-current value of the keys it changed.  ``foreachBatch`` appends those rows, tagged
-with the batch id, to a changelog table; the view is the latest row per key
-(:func:`current_view`).  A micro-batch therefore costs only its own rows, never
-a rewrite of what is stored, and a replayed batch appends the same values again,
-which the latest-row read absorbs, so the view is exactly-once.
-:func:`compact_changelog` rewrites partitions to one row per key when the
-changelog has grown.  Late events update their key whatever their delay (no
-watermark evicts state), which keeps the results equal to the same computation
-over the whole table.  For very large key spaces, run these queries with the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``), which
-keeps state on disk.
+"""Live views of the event stream, kept as tables of partial aggregates.
+
+Each micro-batch is aggregated by the view's key and appended, once, to the view's table;
+reading the view combines the rows of a key (:func:`read_view`). That table is the whole
+state: nothing is kept in memory between batches, a restart goes on from it, late events
+count whatever their delay, and a batch costs only its own rows. Distinct counts stay exact
+without sets, because what is counted belongs to the key: a player's day has a row for each
+session and match, so no row grows with traffic. :func:`compact_view` combines the stored
+rows when many batches have left theirs.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,329 +22,248 @@ from pyspark.sql.streaming import StreamingQuery
 from fraglens import schemas
 from fraglens.functions import rules as R
 from fraglens.functions.time import MICROS_PER_MINUTE, truncate_micros, utc_date
-from fraglens.operators.features import DEFAULT_WEIGHTS, kd_ratio, latest_version, risk_score
+from fraglens.operators.features import kd_ratio, risk_score
 from fraglens.sources import messages as M
-from fraglens.sources.tables import read_parquet_folder
-from fraglens.streaming.ingest import StreamSettings, decoded_stream, event_stream, start_writer
+from fraglens.sources.append import append_once
+from fraglens.sources.tables import overwrite_partitions, read_parquet_folder
+from fraglens.sources.workspace import ensure_checkpoint_dir
+from fraglens.streaming.ingest import Commit, StreamSettings, follow_topic, valid_events
 
 KEY_BUCKETS = 64
+#: Flagged events in one window that raise an alert, and the window's minutes.
+ALERT_EVENTS = 3
+ALERT_MINUTES = 10
 
 
-def _start(
-    df: DataFrame,
-    sink: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    settings: StreamSettings,
-    name: str,
-) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
-    )
-    return start_writer(writer, df.sparkSession, settings)
+@dataclass(frozen=True)
+class View:
+    """A live view: how events become rows, how rows of one key combine, and what a reader sees.
 
+    ``rows`` shapes the records of a batch into single-event rows with the columns of
+    ``key`` and ``values``; ``values`` maps each other column to its type and the SQL
+    aggregate that combines it. The table is partitioned by ``partition``.
+    """
 
-BATCH_COL = "_batch_id"
+    name: str
+    partition: str
+    key: dict[str, str]
+    values: dict[str, tuple[str, str]]
+    rows: Callable[[DataFrame], DataFrame]
+    result: Callable[[DataFrame], DataFrame]
 
+    def schema(self) -> T.StructType:
+        columns = self.key | {name: kind for name, (kind, _) in self.values.items()}
+        return T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
-def changelog_sink(
-    path: str,
-    schema: T.StructType,
-    partition_col: str,
-    shape: Callable[[DataFrame], DataFrame] | None = None,
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch's updated rows to a changelog."""
+    def combine(self, rows: DataFrame, *also: str) -> DataFrame:
+        """One row for each key (and value of ``also``)."""
+        combined = rows.groupBy(*self.key, *also).agg(*(F.expr(how).alias(name) for name, (_, how) in self.values.items() if name not in also))
+        return schemas.conform(combined, self.schema())
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = schemas.conform(shape(batch) if shape is not None else batch, schema)
-        rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
-            partition_col
-        ).parquet(path)
 
-    return write
+def _sums(*names: str, kind: str = "long") -> dict[str, tuple[str, str]]:
+    return {name: (kind, f"sum({name})") for name in names}
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+def flagged_events(records: DataFrame) -> DataFrame:
+    """Valid records of a batch with the detection outcome attached; ``anomaly_type`` is NULL if not flagged."""
+    return valid_events(records).select(
+        "*",
+        R.is_anomalous().alias("flagged"),
+        R.anomaly_type().alias("anomaly_type"),
+        R.severity().alias("severity"),
+    )
 
 
-def current_view(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The latest row of every key in a changelog (rows of the highest batch id)."""
-    log = read_parquet_folder(spark, path, _with_batch(schema))
-    return latest_version(log, keys, BATCH_COL).select(*schema.fieldNames())
+def _window(minutes: int) -> list:
+    start = truncate_micros("event_time", minutes * MICROS_PER_MINUTE)
+    return [start.alias("window_start"), utc_date(start).alias("window_day")]
 
 
-def compact_changelog(
-    spark: SparkSession, path: str, schema: T.StructType, keys: list[str], partition_col: str
-) -> None:
-    """Rewrite a changelog so each key keeps only its latest row."""
-    from fraglens.sources.tables import overwrite_partitions
-    from fraglens.sources.workspace import ensure_checkpoint_dir
+def _window_end(minutes: int):
+    return (F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).alias("window_end")
 
-    ensure_checkpoint_dir(spark)
-    log = read_parquet_folder(spark, path, _with_batch(schema))
-    latest = latest_version(log, keys, BATCH_COL).checkpoint(eager=True)
-    overwrite_partitions(latest, path, partition_col)
 
+WINDOW_COUNTS = View(
+    name="window_counts",
+    partition="window_day",
+    key={"window_day": "date", "window_start": "timestamp", "anomaly_type": "string", "player_id": "string"},
+    values=_sums("anomalies"),
+    rows=lambda records: flagged_events(records).where("flagged").select("anomaly_type", "player_id", F.lit(1).alias("anomalies"), *_window(1)),
+    result=lambda counted: counted.groupBy("window_start", "anomaly_type")
+    .agg(F.sum("anomalies").alias("anomalies"), F.count("*").alias("players"))
+    .select("window_start", _window_end(1), "anomaly_type", "anomalies", "players"),
+)
 
-def flagged_events(events: DataFrame) -> DataFrame:
-    """Stream rows with the detection outcome attached."""
-    return events.select(
-        "*",
-        R.is_anomalous().alias("flagged"),
-        R.anomaly_type().alias("anomaly_type"),
-        R.severity().alias("severity"),
-    )
 
+def _alerts(counted: DataFrame) -> DataFrame:
+    severity = R.severity_label(F.col("worst")).alias("worst_severity")
+    return counted.where(f"anomalies >= {ALERT_EVENTS}").select("player_id", "window_start", _window_end(ALERT_MINUTES), "anomalies", severity)
 
-# ------------------------------------------------------- windowed anomaly counts
 
-WINDOW_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("anomaly_type", T.StringType()),
-        T.StructField("anomalies", T.LongType()),
-        T.StructField("players", T.LongType()),
-        T.StructField("window_day", T.DateType()),
-    ]
+PLAYER_ALERTS = View(
+    name="player_alerts",
+    partition="window_day",
+    key={"window_day": "date", "player_id": "string", "window_start": "timestamp"},
+    values=_sums("anomalies") | {"worst": ("int", "min(worst)")},
+    rows=lambda records: flagged_events(records)
+    .where("flagged")
+    .select("player_id", F.lit(1).alias("anomalies"), R.severity_rank("severity").alias("worst"), *_window(ALERT_MINUTES)),
+    result=_alerts,
 )
-WINDOW_COUNTS_KEY = ["window_day", "window_start", "anomaly_type"]
-
 
-def start_windowed_anomaly_counts(
-    spark: SparkSession,
-    source: M.TopicSource,
-    root: str,
-    settings: StreamSettings,
-    window_minutes: int = 1,
-) -> StreamingQuery:
-    """Anomaly counts per tumbling event-time window and type, updated as late events arrive.
 
-    The state of a window holds its count and the set of its players, so the
-    distinct player count stays exact; the set is bounded by the players flagged
-    within one window, not by the length of the stream.
-    """
-    width = window_minutes * MICROS_PER_MINUTE
-    flagged = flagged_events(event_stream(spark, source, settings)).where(F.col("flagged"))
-    counts = flagged.groupBy(truncate_micros("event_time", width).alias("window_start"), "anomaly_type").agg(
-        F.count(F.lit(1)).alias("anomalies"), F.collect_set("player_id").alias("_players")
+def _session_rows(records: DataFrame) -> DataFrame:
+    return flagged_events(records).select(
+        F.pmod(F.xxhash64("player_id", "session_id"), F.lit(KEY_BUCKETS)).cast("int").alias("key_bucket"),
+        "player_id", "session_id", F.lit(1).alias("events"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("kills", "deaths")),
+        F.col("event_time").alias("first_event_time"), F.col("event_time").alias("last_event_time"),
+        F.col("flagged").cast("long").alias("flagged_events"),
     )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "window_start",
-            (F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")).alias("window_end"),
-            "anomaly_type", "anomalies", F.size("_players").cast("long").alias("players"),
-            utc_date("window_start").alias("window_day"),
-        )
-
-    sink = changelog_sink(f"{root}/window_counts", WINDOW_COUNTS_SCHEMA, "window_day", shape)
-    return _start(counts, sink, f"{root}/_checkpoints/window_counts", settings, "window_counts")
-
-
-# ------------------------------------------------------------- player alerts
-
-PLAYER_ALERTS_SCHEMA = T.StructType(
-    [
-        T.StructField("player_id", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("anomalies", T.LongType()),
-        T.StructField("worst_severity", T.StringType()),
-        T.StructField("window_day", T.DateType()),
-    ]
+
+SESSION_TOTALS = View(
+    name="session_totals",
+    partition="key_bucket",
+    key={"key_bucket": "int", "player_id": "string", "session_id": "string"},
+    values=_sums("events", "kills", "deaths")
+    | {"first_event_time": ("timestamp", "min(first_event_time)"), "last_event_time": ("timestamp", "max(last_event_time)")}
+    | _sums("flagged_events"),
+    rows=_session_rows,
+    result=lambda totals: totals.drop("key_bucket"),
 )
-PLAYER_ALERTS_KEY = ["window_day", "player_id", "window_start"]
-
-
-def start_player_alerts(
-    spark: SparkSession,
-    source: M.TopicSource,
-    root: str,
-    settings: StreamSettings,
-    window_minutes: int = 10,
-    min_anomalies: int = 3,
-) -> StreamingQuery:
-    """Alert once per (player, tumbling window) that collects ``min_anomalies`` flagged events.
-
-    An alert is emitted once, to ``player_alerts_emitted``, when its window first
-    reaches the threshold; ``player_alerts`` keeps each alerted window's current
-    count and worst severity as the window keeps growing.
-    """
-    width = window_minutes * MICROS_PER_MINUTE
-    flagged = flagged_events(event_stream(spark, source, settings)).where(F.col("flagged"))
-    counts = flagged.groupBy("player_id", truncate_micros("event_time", width).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("anomalies"), F.min(R.severity_rank("severity")).alias("_worst")
+
+
+#: Metric -> how many of its values are not NULL, for the means of a player's day.
+_MEANS = {"accuracy": "accuracies", "reaction_time_ms": "reaction_times", "movement_speed": "speeds", "headshot_ratio": "headshot_ratios"}
+
+
+def _feature_rows(records: DataFrame) -> DataFrame:
+    return flagged_events(records).select(
+        utc_date("event_time").alias("feature_date"), "player_id", "session_id", "match_id", "anomaly_type",
+        F.lit(1).alias("events"), "kills", "deaths", "assists",
+        *(F.col(m).cast("double").alias(m) for m in _MEANS),
+        *(F.col(m).isNotNull().cast("long").alias(n) for m, n in _MEANS.items()),
+        F.col("accuracy").alias("max_accuracy"),
+        F.col("reaction_time_ms").alias("min_reaction_time_ms"),
+        F.col("movement_speed").alias("max_movement_speed"),
+        F.col("event_received").alias("last_updated"),
     )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.where(F.col("anomalies") >= min_anomalies).select(
-            "player_id", "window_start",
-            (F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")).alias("window_end"),
-            "anomalies", R.severity_label(F.col("_worst")).alias("worst_severity"),
-            utc_date("window_start").alias("window_day"),
-        )
-
-    windows_sink = changelog_sink(f"{root}/player_alerts", PLAYER_ALERTS_SCHEMA, "window_day")
-    emitted_path = f"{root}/player_alerts_emitted"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        crossing = schemas.conform(shape(batch), PLAYER_ALERTS_SCHEMA).persist()
-        try:
-            windows_sink(crossing, batch_id)
-            # Alerts are rare, so checking the emitted log for the crossing keys stays cheap.
-            emitted = read_parquet_folder(batch.sparkSession, emitted_path, PLAYER_ALERTS_SCHEMA)
-            fresh = crossing.join(emitted.select(*PLAYER_ALERTS_KEY), PLAYER_ALERTS_KEY, "left_anti")
-            fresh.write.mode("append").partitionBy("window_day").parquet(emitted_path)
-        finally:
-            crossing.unpersist()
-
-    return _start(counts, sink, f"{root}/_checkpoints/player_alerts", settings, "player_alerts")
-
-
-# ------------------------------------------------------------ session totals
-
-SESSION_TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("player_id", T.StringType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("kills", T.LongType()),
-        T.StructField("deaths", T.LongType()),
-        T.StructField("first_event_time", T.TimestampType()),
-        T.StructField("last_event_time", T.TimestampType()),
-        T.StructField("flagged_events", T.LongType()),
-        T.StructField("key_bucket", T.IntegerType()),
-    ]
+
+def _player_days(stored: DataFrame) -> DataFrame:
+    days = stored.groupBy("feature_date", "player_id").agg(
+        F.count_distinct("session_id").alias("total_sessions"),
+        F.count_distinct("match_id").alias("total_matches"),
+        F.sum("events").alias("total_events"),
+        *(F.sum(c).alias(f"total_{c}") for c in ("kills", "deaths", "assists")),
+        *(F.try_divide(F.sum(m), F.sum(n)).alias(f"avg_{m}") for m, n in _MEANS.items()),
+        F.max("max_accuracy").alias("max_accuracy"),
+        F.min("min_reaction_time_ms").alias("min_reaction_time_ms"),
+        F.max("max_movement_speed").alias("max_movement_speed"),
+        F.sum(F.when(F.col("anomaly_type").isNotNull(), F.col("events")).otherwise(0)).alias("total_anomalies"),
+        # A handful of types at most.
+        F.sort_array(F.collect_set("anomaly_type")).alias("anomaly_types"),
+        F.max("last_updated").alias("last_updated"),
+    )
+    scored = days.select("*", kd_ratio("total_kills", "total_deaths").alias("kd_ratio"), risk_score().alias("risk_score"))
+    return schemas.conform(scored, schemas.PLAYER_FEATURES_SCHEMA)
+
+
+DAILY_FEATURES = View(
+    name="player_features_daily",
+    partition="feature_date",
+    key={"feature_date": "date", "player_id": "string", "session_id": "string", "match_id": "string", "anomaly_type": "string"},
+    values=_sums("events", "kills", "deaths", "assists")
+    | _sums(*_MEANS, kind="double")
+    | _sums(*_MEANS.values())
+    | {
+        "max_accuracy": ("double", "max(max_accuracy)"),
+        "min_reaction_time_ms": ("int", "min(min_reaction_time_ms)"),
+        "max_movement_speed": ("double", "max(max_movement_speed)"),
+        "last_updated": ("timestamp", "max(last_updated)"),
+    },
+    rows=_feature_rows,
+    result=_player_days,
 )
 
 
-def key_bucket(*cols: str, buckets: int = KEY_BUCKETS):
-    """A stable hash bucket of a key, used to partition tables whose key has no day."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+_ARRIVAL = {
+    "event_date": "date", "event_time": "timestamp", "player_id": "string", "session_id": "string",
+    "topic_partition": "int", "msg_offset": "long", "msg_time": "timestamp",
+}
+
+#: The first arrival of each event by broker time, partition and offset, whatever order records land in.
+DEDUPLICATED_EVENTS = View(
+    name="deduplicated_events",
+    partition="event_date",
+    key={"event_id": "string"},
+    values={name: (kind, f"min_by({name}, struct(msg_time, topic_partition, msg_offset))") for name, kind in _ARRIVAL.items()},
+    rows=lambda records: records.where("reject_reason IS NULL").select(
+        "payload.event_id", utc_date("parsed_time").alias("event_date"), F.col("parsed_time").alias("event_time"),
+        "payload.player_id", "payload.session_id", "topic_partition", "msg_offset", "msg_time",
+    ),
+    result=lambda first: first.select("event_id", "event_time", "player_id", "session_id", "event_date", "topic_partition", "msg_offset", "msg_time"),
+)
 
+#: Views by the name the command line knows them by.
+VIEWS = {
+    "window_counts": WINDOW_COUNTS,
+    "player_alerts": PLAYER_ALERTS,
+    "session_totals": SESSION_TOTALS,
+    "daily_features": DAILY_FEATURES,
+    "dedup_events": DEDUPLICATED_EVENTS,
+}
 
-def start_session_totals(
-    spark: SparkSession, source: M.TopicSource, root: str, settings: StreamSettings
-) -> StreamingQuery:
-    """Live per-session totals: events, kills, deaths, first and last event time, flagged events."""
-    rows = flagged_events(event_stream(spark, source, settings))
-    totals = rows.groupBy("player_id", "session_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.coalesce(F.sum("kills"), F.lit(0)).cast("long").alias("kills"),
-        F.coalesce(F.sum("deaths"), F.lit(0)).cast("long").alias("deaths"),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
-        F.sum(F.col("flagged").cast("long")).alias("flagged_events"),
-    )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("key_bucket", key_bucket("player_id", "session_id"))
+def _stored_rows(spark: SparkSession, root: str, view: View) -> DataFrame:
+    return read_parquet_folder(spark, f"{root}/{view.name}", view.schema())
 
-    sink = changelog_sink(f"{root}/session_totals", SESSION_TOTALS_SCHEMA, "key_bucket", shape)
-    return _start(totals, sink, f"{root}/_checkpoints/session_totals", settings, "session_totals")
 
+def read_view(spark: SparkSession, root: str, view: View) -> DataFrame:
+    """The current content of a view."""
+    return view.result(view.combine(_stored_rows(spark, root, view)))
 
-# ------------------------------------------------------------ daily features
 
+def emitted_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts as they were raised, one for each player and window."""
+    schema = "window_day date, player_id string, window_start timestamp, window_end timestamp, anomalies long, worst_severity string"
+    return read_parquet_folder(spark, f"{root}/player_alerts_emitted", T.StructType.fromDDL(schema))
 
-def start_daily_features(
-    spark: SparkSession, source: M.TopicSource, root: str, settings: StreamSettings
-) -> StreamingQuery:
-    """Keep the daily feature table current from the stream.
 
-    Distinct sessions and matches are kept as sets in the aggregation state (a
-    player-day holds a handful), anomaly counts come from the same records, and
-    each micro-batch appends the changed player-days with a fresh ``last_updated``.
-    """
-    rows = flagged_events(event_stream(spark, source, settings))
-    state = rows.groupBy(utc_date("event_time").alias("feature_date"), "player_id").agg(
-        F.collect_set("session_id").alias("_sessions"),
-        F.collect_set("match_id").alias("_matches"),
-        F.count("event_id").alias("total_events"),
-        F.sum("kills").alias("total_kills"),
-        F.sum("deaths").alias("total_deaths"),
-        F.sum("assists").alias("total_assists"),
-        F.avg("accuracy").alias("avg_accuracy"),
-        F.avg("reaction_time_ms").alias("avg_reaction_time_ms"),
-        F.avg("movement_speed").alias("avg_movement_speed"),
-        F.avg("headshot_ratio").alias("avg_headshot_ratio"),
-        F.max("accuracy").alias("max_accuracy"),
-        F.min("reaction_time_ms").alias("min_reaction_time_ms"),
-        F.max("movement_speed").alias("max_movement_speed"),
-        F.sum(F.col("flagged").cast("long")).alias("total_anomalies"),
-        F.collect_set("anomaly_type").alias("_types"),
-    )
+def _raise_alerts(root: str, counted: DataFrame, commit: Commit) -> None:
+    """Emit an alert for each window of ``counted`` that reaches the threshold with this batch.
 
-    def shape(batch: DataFrame) -> DataFrame:
-        scored = batch.select(
-            "*",
-            F.size("_sessions").alias("total_sessions"),
-            F.size("_matches").alias("total_matches"),
-            F.sort_array("_types").alias("anomaly_types"),
-        ).select(
-            "*",
-            kd_ratio("total_kills", "total_deaths").alias("kd_ratio"),
-            risk_score(DEFAULT_WEIGHTS).alias("risk_score"),
-            F.current_timestamp().alias("last_updated"),
-        )
-        return schemas.conform(scored, schemas.PLAYER_FEATURES_SCHEMA)
-
-    sink = changelog_sink(f"{root}/player_features_daily", schemas.PLAYER_FEATURES_SCHEMA, "feature_date", shape)
-    return _start(state, sink, f"{root}/_checkpoints/daily_features", settings, "daily_features")
-
-
-# ------------------------------------------------------------ de-duplication
-
-
-DEDUP_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("player_id", T.StringType()),
-        T.StructField("session_id", T.StringType()),
-        T.StructField("event_date", T.DateType()),
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("msg_time", T.TimestampType()),
-    ]
-)
+    Called before the batch is appended to the view, so that the view holds what came before.
+    """
+    spark = counted.sparkSession
+    days = [r[0] for r in counted.select("window_day").distinct().collect()]  # bounded by the calendar
+    key = list(PLAYER_ALERTS.key)
+    before = PLAYER_ALERTS.combine(_stored_rows(spark, root, PLAYER_ALERTS).where(F.col("window_day").isin(days)))
+    waiting = counted.join(before.where(f"anomalies >= {ALERT_EVENTS}"), key, "left_anti")
+    now = PLAYER_ALERTS.combine(waiting.unionByName(before.join(waiting, key, "left_semi")))
+    append_once(_alerts(now).withColumn("window_day", utc_date("window_start")), f"{root}/player_alerts_emitted", commit("emitted"), "window_day")
 
 
-def start_dedup_events(
-    spark: SparkSession,
-    source: M.TopicSource,
-    root: str,
-    settings: StreamSettings,
-) -> StreamingQuery:
-    """Ingest while dropping repeated sends of an event, keeping the earliest arrival.
+def start_view(spark: SparkSession, source: M.TopicSource, root: str, settings: StreamSettings, view: View) -> StreamingQuery:
+    """Keep ``view`` current from the topic, in a table below ``root``.
 
-    The earliest arrival is the minimum of (broker time, partition,
-    offset), an order-independent choice, so the kept record does not depend on
-    how records fall into micro-batches, and nothing is dropped for being late;
-    the state holds one row per event id ever seen.
+    Player alerts are also emitted, each once, to a table of their own (:func:`emitted_alerts`).
     """
-    decoded = decoded_stream(spark, source, settings).where(F.col("reject_reason").isNull())
-    arrivals = decoded.select(
-        F.col("payload.event_id").alias("event_id"),
-        F.struct(
-            "msg_time", "topic_partition", "msg_offset",
-            F.col("parsed_time").alias("event_time"),
-            F.col("payload.player_id").alias("player_id"),
-            F.col("payload.session_id").alias("session_id"),
-        ).alias("arrival"),
-    )
-    first = arrivals.groupBy("event_id").agg(F.min("arrival").alias("arrival"))
 
-    def shape(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "event_id", "arrival.event_time", "arrival.player_id", "arrival.session_id",
-            utc_date("arrival.event_time").alias("event_date"),
-            "arrival.topic_partition", "arrival.msg_offset", "arrival.msg_time",
-        )
+    def write(records: DataFrame, commit: Commit) -> None:
+        combined = view.combine(view.rows(records))
+        if view is PLAYER_ALERTS:
+            _raise_alerts(root, combined, commit)
+        append_once(combined, f"{root}/{view.name}", commit("rows"), view.partition)
+
+    return follow_topic(spark, source, f"{root}/_checkpoints/{view.name}", settings, write, view.name)
 
-    sink = changelog_sink(f"{root}/deduplicated_events", DEDUP_SCHEMA, "event_date", shape)
-    return _start(first, sink, f"{root}/_checkpoints/dedup_events", settings, "dedup_events")
+
+def compact_view(spark: SparkSession, root: str, view: View) -> None:
+    """Combine the stored rows of each key; run it while the view's stream is stopped."""
+    ensure_checkpoint_dir(spark)
+    also = [] if view.partition in view.key else [view.partition]
+    combined = view.combine(_stored_rows(spark, root, view), *also).checkpoint(eager=True)
+    overwrite_partitions(combined, f"{root}/{view.name}", view.partition)

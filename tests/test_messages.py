@@ -144,6 +144,8 @@ def test_only_one_json_object_is_an_event(spark):
     """Made-up payloads around one valid event."""
     good = '{"event_id":"e","event_time":"2026-03-01T10:00:00Z","player_id":"p","session_id":"s","match_id":"m","event_type":"kill"}'
     bad = [good + " trailing", good + good, good + "," + good, f"[{good}]", good.replace('"', "'"), "1", "null", good[:-1]]
+    # Text that closes a bracket or brace it did not open, and opens another one for what follows.
+    bad += [good + end for end in ('],"x":[1', '],"p":[' + good, '},"z":{"q":{}', "}", "]}", '},"q":' + good)]
     rows = [("t", 0, n, None, v.encode(), dt.datetime(2026, 3, 1)) for n, v in enumerate([good, *bad])]
     df = spark.createDataFrame(rows, "topic string, topic_partition int, msg_offset long, msg_key binary, msg_value binary, msg_time timestamp")
     reasons = {r["msg_offset"]: r["reject_reason"] for r in M.decode_messages(df).collect()}

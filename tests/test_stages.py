@@ -11,7 +11,8 @@ from fraglens.functions.time import resolve_day, utc_date
 from fraglens.operators.features import FEATURE_KEY
 from fraglens.plans import source as S
 from fraglens.plans import stages
-from fraglens.sources.tables import Layout
+from fraglens.__main__ import _layout, _parser
+from fraglens.sources.tables import Layout, ensure_tables, list_tables
 
 
 def test_message_roundtrip_gives_back_every_event(spark, sf001):
@@ -76,8 +77,8 @@ def test_command_line_arguments_and_report_lookup():
     args = _parser().parse_args(["ingest", "--warehouse", "/w", "--landed", "/t/telemetry_messages.parquet", "--replay"])
     assert (args.command, args.replay, args.landed) == ("ingest", True, "/t/telemetry_messages.parquet")
     assert _parser().parse_args(["daily", "--warehouse", "/w", "--day", "2026-02-14"]).day == "2026-02-14"
-    live = _parser().parse_args(["live", "window_counts", "--warehouse", "/w", "--kafka", "b:9092", "--state-partitions", "64"])
-    assert (live.view, live.state_partitions) == ("window_counts", 64)
+    live = _parser().parse_args(["live", "window_counts", "--warehouse", "/w", "--kafka", "b:9092", "--shuffle-partitions", "64"])
+    assert (live.view, live.shuffle_partitions) == ("window_counts", 64)
     assert _parser().parse_args(["explain", "match_summary", "--root", "/r"]).name == "match_summary"
     assert _report("top_risk") is reports.top_risk
     assert _report("features_backfill") is warehouse.features_backfill
@@ -113,10 +114,25 @@ def test_batch_ingest_rerun_replaces_the_same_rows(spark, scratch, sf001):
     messages = S.telemetry_messages(spark, sf001)
     stamp = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
     first = jobs.ingest_batch(spark, messages, layout, now=stamp).collect()
-    jobs.ingest_batch(spark, messages, layout, now=stamp, share_parse=False)
+    jobs.ingest_batch(spark, messages, layout, now=stamp)
     again = read_table(spark, layout, RAW_EVENTS)
     assert again.count() == len(first)
     assert again.exceptAll(spark.createDataFrame(first, again.schema)).count() == 0
     jobs.ingest_batch(spark, messages, layout)
     later = read_table(spark, layout, RAW_EVENTS).drop("event_received")
     assert later.exceptAll(spark.createDataFrame(first, again.schema).drop("event_received")).count() == 0
+
+
+def test_tables_of_a_layout_are_listed_apart(spark, scratch):
+    for name in ("one_", "two_"):
+        ensure_tables(spark, Layout(f"{scratch}/{name}"), name)
+    listed = list_tables(spark, "one_", Layout(f"{scratch}/one_")).collect()
+    assert {r["namespace"] for r in listed} == {"one_bronze", "one_silver"} and len(listed) == 3
+    assert list_tables(spark, "three_", Layout(f"{scratch}/one_")).count() == 0
+
+
+def test_object_store_settings_come_from_the_command_line():
+    options = ["--format", "iceberg", "--catalog", "lake", "--object-store", "endpoint=http://store:9000", "--object-store", "path-style-access=true"]
+    conf = _layout(_parser().parse_args(["daily", "--warehouse", "s3://lake", *options])).spark_conf()
+    assert conf["spark.sql.catalog.lake.s3.endpoint"] == "http://store:9000"
+    assert conf["spark.sql.catalog.lake.s3.path-style-access"] == "true"

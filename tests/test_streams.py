@@ -8,6 +8,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from support import assert_same_rows
@@ -20,7 +21,7 @@ from fraglens.plans import streams
 from fraglens.sources import messages as M
 from fraglens.sources.messages import TopicSource
 from fraglens.sources.tables import RAW_EVENTS, Layout
-from fraglens.streaming import ingest
+from fraglens.streaming import ingest, live
 
 NOW = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 NO_RECEIVED = [c for c in ingest.schemas.RAW_EVENTS_SCHEMA.fieldNames() if c != "event_received"]
@@ -144,50 +145,40 @@ def test_stream_dedup_keeps_first_arrival(spark, sf001):
 
 
 def test_live_views_across_several_micro_batches(spark, sf001, scratch, batch_raw):
-    from fraglens.streaming import live
-
     run = os.path.join(scratch, f"live-{uuid.uuid4().hex[:8]}")
     landing = f"{run}/landing"
     messages = S.telemetry_messages(spark, sf001)
     cuts = [dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)]
     t = F.col("msg_time")
     c0, c1 = (F.lit(c).cast("timestamp") for c in cuts)
-    parts = [messages.where(t < c0), messages.where((t >= c0) & (t < c1)), messages.where(t >= c1)]
-    settings = ingest.StreamSettings(available_now=True)
-    source = TopicSource("files", landing)
-    starters = {
-        "features": live.start_daily_features,
-        "windows": live.start_windowed_anomaly_counts,
-        "sessions": live.start_session_totals,
-        "alerts": live.start_player_alerts,
-    }
-    for part in parts:
-        part.write.mode("append").parquet(landing)
-        for name, start in starters.items():
-            ingest.await_ingest([start(spark, source, f"{run}/{name}", settings)], replay=True)
-    features = live.current_view(spark, f"{run}/features/player_features_daily", ingest.schemas.PLAYER_FEATURES_SCHEMA,
-                                 ["feature_date", "player_id"])
-    expected = daily_features(batch_raw, anomaly_rows(batch_raw), NOW)
-    assert_same_rows(features.drop("last_updated").collect(), expected.drop("last_updated").collect())
-    windows = live.current_view(spark, f"{run}/windows/window_counts", live.WINDOW_COUNTS_SCHEMA, live.WINDOW_COUNTS_KEY)
+    settings = ingest.StreamSettings(available_now=True, shuffle_partitions=4)
+    views = [live.DAILY_FEATURES, live.WINDOW_COUNTS, live.SESSION_TOTALS, live.PLAYER_ALERTS, live.DEDUPLICATED_EVENTS]
+    # The middle part lands first, and the newest one twice.
+    for part in (messages.where((t >= c0) & (t < c1)), messages.where(t >= c1), messages.where(t < c0), messages.where(t >= c1)):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    source = TopicSource("files", landing, max_files_per_trigger=1)
+    for view in views:
+        ingest.await_ingest([live.start_view(spark, source, run, settings, view)], replay=True)
+    once = {v.name: live.read_view(spark, run, v).drop("last_updated").collect() for v in views}
+    features = daily_features(batch_raw, anomaly_rows(batch_raw), NOW).drop("last_updated")
+    assert_same_rows(once["player_features_daily"], features.collect())
     minute = F.timestamp_micros(F.floor(F.unix_micros("event_time") / 60_000_000).cast("long") * 60_000_000)
-    exp_windows = (
+    windows = (
         _flagged(batch_raw).where("flagged").groupBy(minute.alias("window_start"), "anomaly_type")
         .agg(F.count(F.lit(1)).alias("anomalies"), F.count_distinct("player_id").alias("players"))
     )
-    assert_same_rows(windows.select("window_start", "anomaly_type", "anomalies", "players").collect(), exp_windows.collect())
-    sessions = live.current_view(spark, f"{run}/sessions/session_totals", live.SESSION_TOTALS_SCHEMA,
-                                 ["player_id", "session_id"])
-    assert sessions.count() == batch_raw.select("player_id", "session_id").distinct().count()
-    alerts = live.current_view(spark, f"{run}/alerts/player_alerts", live.PLAYER_ALERTS_SCHEMA, live.PLAYER_ALERTS_KEY)
-    emitted = spark.read.parquet(f"{run}/alerts/player_alerts_emitted")
-    assert emitted.count() == emitted.select("player_id", "window_start").distinct().count() == alerts.count() > 0
-    log_rows = spark.read.parquet(f"{run}/features/player_features_daily").count()
-    keys = features.count()
-    assert log_rows > keys  # later batches appended updates of earlier player-days
-    live.compact_changelog(spark, f"{run}/features/player_features_daily", ingest.schemas.PLAYER_FEATURES_SCHEMA,
-                           ["feature_date", "player_id"], "feature_date")
-    assert spark.read.parquet(f"{run}/features/player_features_daily").count() == keys
+    got = [(r["window_start"], r["anomaly_type"], r["anomalies"], r["players"]) for r in once["window_counts"]]
+    assert_same_rows(got, windows.collect())
+    assert sum(r["events"] for r in once["session_totals"]) == batch_raw.count()
+    assert len(once["deduplicated_events"]) == batch_raw.select("event_id").distinct().count()
+    emitted = live.emitted_alerts(spark, run).select("player_id", "window_start")
+    assert_same_rows(emitted.collect(), [(r["player_id"], r["window_start"]) for r in once["player_alerts"]])
+    assert emitted.count() > 0
+    for view in views:
+        stored = spark.read.parquet(f"{run}/{view.name}").count()
+        live.compact_view(spark, run, view)
+        assert spark.read.parquet(f"{run}/{view.name}").count() <= stored
+        assert_same_rows(live.read_view(spark, run, view).drop("last_updated").collect(), once[view.name])
 
 
 def test_streams_equal_batch_on_odd_tables(spark, odd):
@@ -208,19 +199,42 @@ def test_deliveries_in_any_broker_order_lose_nothing(spark, odd, scratch):
         part.coalesce(1).write.mode("append").parquet(folder)
     run = Layout(os.path.join(scratch, f"run-{uuid.uuid4().hex[:8]}"))
     source = M.TopicSource("files", folder, max_files_per_trigger=1)
-    settings = ingest.StreamSettings(available_now=True, register_tables=False)
+    settings = ingest.StreamSettings(available_now=True)
     ingest.await_ingest(ingest.start_ingest(spark, source, run, settings), replay=True)
-    written = spark.read.parquet(run.path(RAW_EVENTS))
+    written = ingest.raw_table(spark, run)
     assert_same_rows(written.select(*NO_RECEIVED).collect(), M.ingest_events(topic, NOW).select(*NO_RECEIVED).collect())
 
 
-def test_continuous_streams_end_together(spark, odd, scratch):
+def test_failed_batch_goes_on_where_it_stopped(spark, odd, scratch, monkeypatch):
+    """The raw table has its rows, and half of its files moved again, when the anomaly table fails."""
+    run = Layout(os.path.join(scratch, f"run-{uuid.uuid4().hex[:8]}"))
+    settings = ingest.StreamSettings(available_now=True)
+    real = ingest.append_batch
+
+    def fails(rows, layout, table, staging, day):
+        if table != RAW_EVENTS:
+            raise OSError("store is away")
+        real(rows, layout, table, staging, day)
+
+    monkeypatch.setattr(ingest, "append_batch", fails)
+    with pytest.raises(StreamingQueryException, match="store is away"):
+        ingest.await_ingest(ingest.start_ingest(spark, S.topic_source(odd), run, settings), replay=True)
+    written = ingest.raw_table(spark, run).count()
+    assert written > 0 and ingest.anomaly_table(spark, run).count() == 0
+    monkeypatch.setattr(ingest, "append_batch", real)
+    ingest.await_ingest(ingest.start_ingest(spark, S.topic_source(odd), run, settings), replay=True)
+    batch = M.ingest_events(S.telemetry_messages(spark, odd), NOW)
+    assert ingest.raw_table(spark, run).count() == written == batch.count()
+    assert_same_rows(ingest.anomaly_table(spark, run).collect(), anomaly_rows(batch).collect())
+
+
+def test_continuous_ingest_runs_until_stopped(spark, odd, scratch):
     run = Layout(os.path.join(scratch, f"run-{uuid.uuid4().hex[:8]}"))
-    settings = ingest.StreamSettings(trigger="1 second", register_tables=False)
-    queries = ingest.start_ingest(spark, S.topic_source(odd), run, settings)
-    queries[0].processAllAvailable()
-    assert all(q.isActive for q in queries)
-    queries[1].stop()
-    ingest.await_ingest(queries, replay=False)
-    assert not any(q.isActive for q in queries)
-    assert spark.read.parquet(run.path(RAW_EVENTS)).count() > 0
+    (query,) = ingest.start_ingest(spark, S.topic_source(odd), run, ingest.StreamSettings(trigger="1 second"))
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    ingest.await_ingest([query], replay=False)
+    rows = {r["table_name"]: r["rows"] for r in ingest.ingested_rows(spark, run).groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()}
+    topic = S.telemetry_messages(spark, odd).select(*M.MESSAGE_KEYS).distinct().count()
+    assert rows["raw"] + rows["quarantine"] == topic and 0 < rows["anomaly"] < rows["raw"]
