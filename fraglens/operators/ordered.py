@@ -11,13 +11,15 @@ together with one small row per bucket:
 
 The bucket is derived from the ordering time, so the order inside a bucket
 agrees with the order of the whole group.  The per-bucket summary holds one row
-per (group, bucket) and is joined back on the same keys the windows partition
-by; adaptive execution broadcasts it when it turns out small.
+per (group, bucket). It is taken from the sorted rows of the bucket themselves, at
+its first row, so that Spark reads and shuffles the input once for both, and is
+joined back on the keys the windows partition by; adaptive execution broadcasts
+it when it turns out small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fraglens.functions.time import MICROS_PER_SECOND
@@ -39,15 +41,8 @@ def event_order(time_col: str = "event_time") -> list[Column]:
     ]
 
 
-def order_key(time_col: str = "event_time") -> Column:
-    """A struct whose natural ordering equals :func:`event_order` (usable in ``max_by``)."""
-    return F.struct(
-        F.col(time_col), F.col("event_id").isNull(), F.col("event_id"), F.col("event_received"), F.col(TIE_COL)
-    )
-
-
-def with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
-    """Add the time bucket used to split groups, and the input position that breaks ties.
+def with_bucket(df: DataFrame, keys: list[str], time_col: str, bucket_seconds: int) -> DataFrame:
+    """Deal rows out by ``keys`` and time bucket; adds the bucket, and the input position that breaks ties.
 
     Call it on rows straight from the scan: the position is then the order of the
     input files and rows, the same on every recomputation, so rows that tie on
@@ -58,7 +53,16 @@ def with_bucket(df: DataFrame, time_col: str, bucket_seconds: int) -> DataFrame:
         "*",
         F.floor(F.unix_micros(F.col(time_col)) / F.lit(width)).cast("long").alias(BUCKET_COL),
         F.monotonically_increasing_id().alias(TIE_COL),
-    )
+    ).repartition(*keys, BUCKET_COL)
+
+
+def _sorted_bucket(df: DataFrame, part: list[str], order: list[Column]) -> WindowSpec:
+    """The rows of a bucket in order.
+
+    Positions are unique, so the columns after them never decide. They are named because
+    the rows and their summary then need the same columns, which lets both use one shuffle.
+    """
+    return Window.partitionBy(*part).orderBy(*order, *(c for c in df.columns if c not in part))
 
 
 def running_sums(
@@ -72,54 +76,51 @@ def running_sums(
     ``df`` must carry :data:`BUCKET_COL` (see :func:`with_bucket`).  NULL values add 0.
     """
     part = keys + [BUCKET_COL]
-    inner = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = _sorted_bucket(df, part, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     staged = df.select("*", *[F.coalesce(v, F.lit(0)).alias(f"_v_{n}") for n, v in values.items()])
-    local = staged.select("*", *[F.sum(f"_v_{n}").over(inner).alias(f"_in_{n}") for n in values])
-    totals = staged.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in values])
+    local = staged.select(
+        *df.columns,
+        F.count("*").over(inner).alias("_pos"),
+        *[F.sum(f"_v_{n}").over(inner).alias(f"_in_{n}") for n in values],
+        *[F.sum(f"_v_{n}").over(whole).alias(f"_tot_{n}") for n in values],
+    )
     before = Window.partitionBy(*keys).orderBy(BUCKET_COL).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    offsets = local.where("_pos = 1").select(
         *part, *[F.coalesce(F.sum(f"_tot_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in values]
     )
-    joined = local.join(offsets, part, "left")
-    out = joined.select(
+    return local.join(offsets, part, "left").select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_off_{n}") + F.col(f"_in_{n}")).alias(n) for n in values],
     )
-    return out
 
 
 def previous_values(
     df: DataFrame,
     keys: list[str],
     order: list[Column],
-    order_struct: Column,
     values: dict[str, Column],
 ) -> DataFrame:
     """Add, for each row, ``values`` evaluated on the previous row of its group (NULL for the first).
 
     Also adds ``_has_prev`` (false only for the group's first row).  ``df`` must
-    carry :data:`BUCKET_COL`; ``order_struct`` must order like ``order``.
+    carry :data:`BUCKET_COL`.
     """
     part = keys + [BUCKET_COL]
-    inner = Window.partitionBy(*part).orderBy(*order)
-    staged = df.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()])
-    local = staged.select(
-        "*",
+    inner = _sorted_bucket(df, part, order)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    packed = F.struct(*[v.alias(n) for n, v in values.items()])
+    local = df.select("*", packed.alias("_row")).select(
+        *df.columns,
         F.row_number().over(inner).alias("_pos"),
-        *[F.lag(f"_v_{n}").over(inner).alias(f"_lag_{n}") for n in values],
+        F.lag("_row").over(inner).alias("_lag"),
+        F.last("_row").over(whole).alias("_last"),
     )
-    packed = F.struct(*[F.col(f"_v_{n}").alias(n) for n in values])
-    last_rows = staged.groupBy(*part).agg(F.max_by(packed, order_struct).alias("_last"))
     prev_bucket = Window.partitionBy(*keys).orderBy(BUCKET_COL)
-    carried = last_rows.select(*part, F.lag("_last").over(prev_bucket).alias("_carry"))
-    joined = local.join(carried, part, "left")
-    first_in_bucket = F.col("_pos") == 1
-    out = joined.select(
+    carried = local.where("_pos = 1").select(*part, F.lag("_last").over(prev_bucket).alias("_carry"))
+    previous = F.coalesce("_lag", "_carry")
+    return local.join(carried, part, "left").select(
         *[F.col(c) for c in df.columns],
-        (~first_in_bucket | F.col("_carry").isNotNull()).alias("_has_prev"),
-        *[
-            F.when(first_in_bucket, F.col(f"_carry.{n}")).otherwise(F.col(f"_lag_{n}")).alias(n)
-            for n in values
-        ],
+        previous.isNotNull().alias("_has_prev"),
+        *[previous[n].alias(n) for n in values],
     )
-    return out

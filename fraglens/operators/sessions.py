@@ -30,6 +30,7 @@ def session_running_totals(raw: DataFrame, bucket_seconds: int = O.DEFAULT_BUCKE
             "event_id", "event_time", "event_received", "player_id", "session_id",
             "kills", "deaths", "assists", "damage_dealt",
         ),
+        SESSION_KEY,
         "event_time",
         bucket_seconds,
     )
@@ -57,6 +58,7 @@ def session_trajectory(raw: DataFrame, bucket_seconds: int = O.DEFAULT_BUCKET_SE
             "event_id", "event_time", "event_received", "player_id", "session_id",
             "position_x", "position_y", "position_z",
         ),
+        SESSION_KEY,
         "event_time",
         bucket_seconds,
     )
@@ -64,7 +66,6 @@ def session_trajectory(raw: DataFrame, bucket_seconds: int = O.DEFAULT_BUCKET_SE
         rows,
         SESSION_KEY,
         O.event_order(),
-        O.order_key(),
         {
             "_px": F.col("position_x"),
             "_py": F.col("position_y"),
@@ -104,25 +105,23 @@ def kill_streaks(raw: DataFrame, bucket_seconds: int = O.DEFAULT_BUCKET_SECONDS)
             "event_id", "event_time", "event_received", "player_id", "session_id", "kills",
             F.coalesce(F.col("deaths") > 0, F.lit(False)).alias("is_death"),
         ),
+        SESSION_KEY,
         "event_time",
         bucket_seconds,
     )
     numbered = O.running_sums(
         rows, SESSION_KEY, O.event_order(), {"_run": F.col("is_death").cast("long")}
     )
-    runs = (
-        numbered.where(~F.col("is_death"))
-        .groupBy(*SESSION_KEY, "_run")
-        .agg(F.coalesce(F.sum("kills"), F.lit(0)).cast("long").alias("run_kills"))
-        .groupBy(*SESSION_KEY)
-        .agg(F.max("run_kills").alias("best"), F.count(F.lit(1)).alias("streaks"))
+    alive = ~F.col("is_death")
+    runs = numbered.groupBy(*SESSION_KEY, "_run").agg(
+        F.sum(F.when(alive, F.col("kills"))).alias("run_kills"),
+        F.count_if(alive).alias("rows_alive"),
+        F.count_if("is_death").alias("death_rows"),
     )
-    sessions = rows.groupBy(*SESSION_KEY).agg(F.count_if(F.col("is_death")).alias("death_rows"))
-    return sessions.join(runs, SESSION_KEY, "left").select(
-        *SESSION_KEY,
-        F.coalesce(F.col("best"), F.lit(0)).cast("long").alias("best_streak_kills"),
-        F.coalesce(F.col("streaks"), F.lit(0)).cast("long").alias("streaks"),
-        F.col("death_rows").cast("long").alias("death_rows"),
+    return runs.groupBy(*SESSION_KEY).agg(
+        F.coalesce(F.max(F.when(F.col("rows_alive") > 0, F.coalesce("run_kills", F.lit(0)))), F.lit(0)).cast("long").alias("best_streak_kills"),
+        F.count_if(F.col("rows_alive") > 0).alias("streaks"),
+        F.sum("death_rows").alias("death_rows"),
     )
 
 
@@ -140,11 +139,12 @@ def gap_sessions(raw: DataFrame, gap_minutes: int = 30, bucket_seconds: int = 86
         raw.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull()).select(
             "event_id", "event_time", "event_received", "player_id", "session_id"
         ),
+        ["player_id"],
         "event_time",
         bucket_seconds,
     )
     keys = ["player_id"]
-    with_prev = O.previous_values(rows, keys, O.event_order(), O.order_key(), {"_prev_time": F.col("event_time")})
+    with_prev = O.previous_values(rows, keys, O.event_order(), {"_prev_time": F.col("event_time")})
     gap_us = F.unix_micros("event_time") - F.unix_micros("_prev_time")
     starts = with_prev.select(
         *rows.columns,

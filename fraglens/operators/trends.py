@@ -87,6 +87,7 @@ def ewma_detection(
     rows = O.with_bucket(
         raw.where(F.col("player_id").isNotNull() & F.col("event_time").isNotNull() & acc.isNotNull() & ~F.isnan(acc))
         .select("event_id", "event_time", "event_received", "player_id", "accuracy"),
+        ["player_id"],
         "event_time",
         bucket_seconds,
     )

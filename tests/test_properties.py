@@ -184,3 +184,13 @@ def test_hot_paths_run_without_python(spark, sf001):
         plan = getattr(reports, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
             assert marker not in plan, (name, marker)
+
+
+@pytest.mark.parametrize("name", ["session_running_totals", "session_trajectory", "kill_streaks", "gap_sessions"])
+def test_session_queries_read_the_raw_table_once(spark, sf001, name):
+    from fraglens.plans import reports
+
+    found = getattr(reports, name)(spark, sf001)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
