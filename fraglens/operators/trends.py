@@ -245,3 +245,51 @@ def merge_tier_history(history: DataFrame, observations: DataFrame) -> DataFrame
     ).select("player_id", "feature_date", "risk_tier")
     reopened = tier_versions(current.unionByName(newer))
     return closed.select(*HISTORY_COLUMNS).unionByName(reopened.select(*HISTORY_COLUMNS))
+
+
+TIER_KEY = ["player_id", "feature_date"]
+TIER_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("player_id", T.StringType()),
+        T.StructField("feature_date", T.DateType()),
+        T.StructField("last_updated", T.TimestampType()),
+        T.StructField("risk_score", T.DoubleType()),
+    ]
+)
+
+
+def newest_scores(features: DataFrame) -> DataFrame:
+    """The risk score of each player-day as last written; of several written at once the highest counts."""
+    newest = F.max(F.struct("last_updated", "risk_score")).alias("newest")
+    scored = features.where(F.col("player_id").isNotNull()).groupBy(*TIER_KEY).agg(newest)
+    return scored.select(*TIER_KEY, "newest.last_updated", "newest.risk_score")
+
+
+def revised_tier_history(history: DataFrame, scores: DataFrame, changed: DataFrame) -> DataFrame:
+    """``history`` with the players of ``changed`` derived anew from all their ``scores``.
+
+    New days may lie between or replace older ones, which can split and join versions
+    anywhere, so the days themselves are needed and not only the versions made of them.
+    """
+    players = changed.select("player_id").distinct()
+    tiers = scores.join(players, "player_id", "left_semi").select(*TIER_KEY, risk_tier().alias("risk_tier"))
+    return history.join(players, "player_id", "left_anti").select(*HISTORY_COLUMNS).unionByName(tier_versions(tiers))
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every version of either history with ``change``: added, removed, changed or kept."""
+    key = ["player_id", "valid_from"]
+    old, new = (
+        df.select(*key, F.struct("risk_tier", "valid_to", "is_current").alias(name)) for df, name in ((before, "old"), (after, "new"))
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(F.col("old").eqNullSafe(F.col("new")), "kept")
+        .otherwise("changed")
+    )
+    version = F.coalesce("new", "old")
+    return old.join(new, key, "full_outer").select(
+        *key, version["risk_tier"].alias("risk_tier"), version["valid_to"].alias("valid_to"), version["is_current"].alias("is_current"),
+        change.alias("change"),
+    )

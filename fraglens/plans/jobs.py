@@ -32,6 +32,7 @@ from fraglens.sources.tables import (
     replace_days,
     scan_day,
 )
+from fraglens.sources.versions import read_version, write_version
 from fraglens.sources.workspace import ensure_checkpoint_dir
 
 
@@ -269,6 +270,20 @@ def merge_tier_history(spark: SparkSession, observations: DataFrame, path: str)
     return read_parquet_folder(spark, path, trends.HISTORY_SCHEMA)
 
 
+def revise_tier_history(spark: SparkSession, features: DataFrame, path: str) -> DataFrame:
+    """Merge new and rewritten feature rows into the tier history at ``path``; returns what changed.
+
+    Days may come in any order. The history and the scores behind it are written as a new
+    version of the table, so a merge that fails leaves the old one intact, and merging the
+    same rows again changes nothing.
+    """
+    scores = read_version(spark, path, "scores", trends.TIER_ROWS_SCHEMA)
+    history = read_version(spark, path, "history", trends.HISTORY_SCHEMA)
+    merged = trends.newest_scores(scores.unionByName(features.select(*scores.columns)))
+    write_version(spark, path, {"scores": merged, "history": trends.revised_tier_history(history, merged, features)})
+    return trends.version_changes(history, read_version(spark, path, "history", trends.HISTORY_SCHEMA))
+
+
 def rebuild_deduplicated_anomalies(spark: SparkSession, anomalies: DataFrame, path: str) -> DataFrame:
     """Rewrite the anomaly table partitions without replayed rows; returns rows with their copy counts."""
     counted = quality.dedup_anomaly_events(anomalies)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraglens.operators import detection, quality, reports, reviews, sessions, trends
+from fraglens.operators import detection, payloads, quality, reports, reviews, sessions, trends
 from fraglens.operators.features import FEATURE_KEY, latest_version
 from fraglens.plans import source as S
 from fraglens.sources import messages as M
@@ -184,6 +184,11 @@ def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.offset_gaps(S.telemetry_messages(spark, root))
 
 
+def payload_schema_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and value types that producers really send, with first and last use."""
+    return payloads.payload_fields(M.drop_relanded(S.topic_records(spark, root)))
+
+
 def key_payload_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Valid records whose key is missing or names another player."""
     return M.key_payload_mismatch(S.topic_records(spark, root))

@@ -12,7 +12,7 @@ COMPLETE = "_complete"
 BATCH_PROPERTY = "ingest-batch"
 
 
-def _files(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """The Hadoop path of ``path`` and its file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,7 +20,7 @@ def _files(spark: SparkSession, path: str):
 
 def forget(spark: SparkSession, staging: str) -> None:
     """Remove the record of a batch that will never be repeated."""
-    path, files = _files(spark, staging)
+    path, files = file_system(spark, staging)
     files.delete(path, True)
 
 
@@ -33,7 +33,7 @@ def append_once(rows: DataFrame, path: str, staging: str, partition_col: str | N
     the files that are left. A call after a success does nothing.
     """
     spark = rows.sparkSession
-    source, files = _files(spark, staging)
+    source, files = file_system(spark, staging)
     complete = source.suffix(f"/{COMPLETE}")
     if not files.exists(complete):
         if partition_col:
@@ -49,7 +49,7 @@ def append_once(rows: DataFrame, path: str, staging: str, partition_col: str | N
         if not file.getName().startswith(("_", ".")):
             staged.append(file)
     for file in staged:
-        moved, _ = _files(spark, path + file.toUri().getPath()[len(base) :])
+        moved, _ = file_system(spark, path + file.toUri().getPath()[len(base) :])
         files.mkdirs(moved.getParent())
         # In an object store a move can leave both copies behind when it is interrupted.
         if not files.exists(moved) and not files.rename(file, moved):
