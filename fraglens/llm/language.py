@@ -3,8 +3,9 @@
 A text is the mean of the embeddings of its byte n-grams, hashed into a fixed number
 of buckets, followed by a linear softmax. The model is trained in numpy by stochastic
 gradient descent on a bounded sample of labelled texts. A part of the sample is held
-back to calibrate the scores (temperature) and the score below which a prediction is
-rejected.
+back to calibrate the scores (temperature) and the evidence below which a prediction is
+rejected. Evidence is the best language's logit: a softmax always prefers some language,
+but the n-grams of an unknown one say little for any.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from fraglens.llm.words import portions, slices, utf8
 
 #: Labelled texts that a model is trained on at most.
 TRAINING_TEXTS = 4000
-#: Share of correct calibration texts that the rejection score may reject.
+#: Texts are rejected below ``SLACK`` of the evidence that all but a share ``REJECTED`` of right predictions have.
 REJECTED = 0.0005
+SLACK = 0.8
 UNKNOWN = "und"
 
 _BITS = 15
@@ -71,7 +73,7 @@ def fit(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 1
     """Train on labelled texts; every fifth one only calibrates."""
     names = sorted(set(languages))
     if not names:
-        return Model([], np.zeros((1 << _BITS, 0), np.float32), 0.0)
+        return Model([], np.zeros((1 << _BITS, 0), np.float32), -np.inf)
     labels = np.array([names.index(x) for x in languages])
     bags = [_bag(t) for t in texts]
     rng = np.random.default_rng(seed)
@@ -97,12 +99,9 @@ def fit(texts: list[str], languages: list[str], epochs: int = 4, rate: float = 1
     truth = labels[tuning]
     losses = {t: -np.log(_softmax(logits * t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in 2.0 ** np.arange(-4, 7)}
     best = min(losses, key=losses.get)
-    sure = _softmax(logits * best)
-    right = sure.max(1)[sure.argmax(1) == truth]
-    # Halfway between a score that says nothing and the lowest that right predictions get.
-    nothing = 1 / len(names)
-    limit = (nothing + min(0.5, np.quantile(right, REJECTED))) / 2 if len(right) and len(names) > 1 else 0.0
-    return Model(names, (scores * best).astype(np.float32), float(limit))
+    right = logits.max(1)[logits.argmax(1) == truth] * best
+    limit = np.quantile(right, REJECTED) if len(right) and len(names) > 1 else -np.inf
+    return Model(names, (scores * best).astype(np.float32), float(limit * SLACK if limit > 0 else limit))
 
 
 def train(labelled: DataFrame, sample: int = TRAINING_TEXTS) -> Model:
@@ -135,13 +134,13 @@ def _predict(shared: object) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                         sums[lo + full] += np.add.reduceat(values, ends)[::2]
                         counts[lo + full] += np.diff(cuts)[full] - order + 1
             if model.languages:
-                sure = _softmax(sums / np.maximum(counts, 1)[:, None])
-                best, score = sure.argmax(1), sure.max(1)
+                logits = sums / np.maximum(counts, 1)[:, None]
+                best, score, evidence = logits.argmax(1), _softmax(logits).max(1), logits.max(1)
             else:
-                best, score = np.zeros(n, int), np.zeros(n)
+                best, score, evidence = np.zeros(n, int), np.zeros(n), np.zeros(n)
             blank = ~batch["letters"].to_numpy(zero_copy_only=False).astype(bool)
             best[blank], score[blank] = len(model.languages), 0.0
-            rejected = blank | (score < model.reject_below)
+            rejected = blank | (evidence < model.reject_below)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], names.take(pa.array(best)), pa.array(score), pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
 
     return run
@@ -151,7 +150,7 @@ def identify_language(docs: DataFrame, model: Model) -> DataFrame:
     """Per text of ``docs`` (``doc_id``, ``text``): ``lang_pred``, its ``score`` from 0 to 1, and ``rejected``.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected; others are
-    rejected when the score is below the model's calibrated limit. Only the text decides.
+    rejected when the evidence is below the model's calibrated limit. Only the text decides.
     A model without languages predicts ``und`` throughout.
     """
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))

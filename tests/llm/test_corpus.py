@@ -176,6 +176,18 @@ def test_language_is_recognised_on_held_out_documents(spark, sf001):
     assert sum(r["rejected"] for r in held) <= 0.01 * len(held)
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_a_language_left_out_of_training_is_rejected(spark, sf001, unknown):
+    rows = spark.read.parquet(sf001.replace("sf0.01", "sf0.1") + "/documents.parquet").where("text rlike '[a-z]' and lang is not null")
+    training, rest = rows.where("doc_id % 3 > 0"), rows.where("doc_id % 3 = 0")
+    model = language.train(training.where(f"lang != '{unknown}'"))
+    kept = language.drop_unidentified(rest, model).groupBy("lang").count().collect()
+    texts = {r["lang"]: r["count"] for r in rest.groupBy("lang").count().collect()}
+    share = {r["lang"]: r["count"] / texts[r["lang"]] for r in kept}
+    assert share.pop(unknown, 0) < 0.1
+    assert len(share) == 3 and min(share.values()) >= 0.99
+
+
 def test_texts_without_letters_have_no_language(docs):
     model = language.fit(["the cat sat", "le chat est", "the dog ran", "la vie est"] * 5, ["en", "fr", "en", "fr"] * 5)
     got = {r["doc_id"]: r["lang_pred"] for r in language.identify_language(docs, model).collect()}
