@@ -254,14 +254,22 @@ def _cut(text: str, spans: list) -> str:
     return b"".join([*kept, data[at:]]).decode()
 
 
+#: Share of a text's words from which hits of short benchmark items count by themselves.
+SHORT_SHARE = 0.5
+
+
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, coverage: float = 0.1) -> DataFrame:
     """``docs`` without benchmark text, columns unchanged.
 
     Texts with more than the share ``coverage`` of their words hit are dropped; from
-    others the hit spans are cut. With ``coverage=0`` every text that is hit goes.
+    others the hit spans are cut. With ``coverage=0`` every text that is hit goes. Items
+    shorter than ``window`` can be words that any text has: what they hit counts only in
+    texts that hold a longer span too, or consist of such items by ``SHORT_SHARE`` or more.
     """
     hit = F.aggregate("spans", F.lit(0), lambda n, s: n + (s["end"] - s["first"]))
-    found = stored(benchmark_spans(docs, benchmark, window).where(F.size("spans") > 0).select("doc_id", "spans", (hit / F.col("n_words")).alias("share")), "benchmark-text")
+    spans = benchmark_spans(docs, benchmark, window).withColumn("share", F.try_divide(hit, "n_words"))
+    telling = F.exists("spans", lambda s: s["end"] - s["first"] >= window) | (F.col("share") >= SHORT_SHARE)
+    found = stored(spans.where(telling).select("doc_id", "spans", "share"), "benchmark-text")
     clean = docs.join(found, "doc_id", "left_anti").select(*docs.columns)
     if coverage <= 0:
         return clean

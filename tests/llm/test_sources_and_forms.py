@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from fraglens.llm import fill_in_middle, simhash, source_divergence
+from fraglens.llm import decontamination, fill_in_middle, simhash, source_divergence
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 SCHEMA = "doc_id long, text string, lang string, source string, row int, at string, term int, component int"
@@ -159,3 +159,15 @@ def test_wide_cells_give_the_same_links(monkeypatch):
 @pytest.mark.parametrize("run", [source_divergence.source_divergence, simhash.similar_fingerprints, fill_in_middle.fill_in_middle])
 def test_empty_table_gives_empty_table(docs, run):
     assert run(docs.where("doc_id < 0")).count() == 0
+
+
+def test_one_word_items_remove_only_texts_made_of_them(spark):
+    """Benchmark items and documents made up for the test."""
+    passage = "ten words in a row that nobody writes by chance"
+    texts = ["the cat sat on the mat", "The the", f"he said {passage} again", "no such word", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", "the"), ("b", passage)], "item_id string, text string")
+    kept = decontamination.remove_benchmark_text(docs, benchmark, coverage=0)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4]
+    cut = {r["doc_id"]: r["text"] for r in decontamination.remove_benchmark_text(docs, benchmark, coverage=0.9).collect()}
+    assert cut == {0: texts[0], 2: "he said  again", 3: texts[3], 4: None}
