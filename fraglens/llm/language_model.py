@@ -1,21 +1,23 @@
 """Katz backoff language model over words.
 
-A text is its words and an end token, and each token is predicted from the one before
-it. Pairs seen in training keep their Good-Turing discounted share of what follows their
-first word; what the discounts free goes to all other words in proportion to their
-unigram probability, so the probabilities after any word sum to one. The unigrams add half
-a count to every word and to one unseen word.
-
-Counts live in a table partitioned by hash range, never in one place and none left out.
-Documents are dealt into chunks of a few MB. A chunk asks the ranges for the counts of its
-distinct words and pairs, each once however often it occurs, then scores its texts. Only
-texts that the model did not learn from can hold unseen pairs; for these, the ranges add up
-what the seen pairs of a word leave over and return its backoff weight.
+A text is its words and an end token, and each token is predicted from up to ``order`` - 1
+tokens before it, one end token standing before the text. Sequences seen in training keep
+their Good-Turing discounted share of what follows their history; what the discounts free
+goes to all other tokens in proportion to their probability after the history without its
+first token, and so on down to unigrams. The probabilities after any history sum to one.
+The unigrams add half a count to every word and to one unseen word.
+
+Counts live in a table partitioned by length and hash range, never in one place and none
+left out. Documents are dealt into chunks of a few MB. A chunk asks the ranges for the
+counts of its distinct sequences, each once however often it occurs, then scores its texts.
+Only texts that the model did not learn from can hold unseen sequences; for these, the
+ranges add up what the seen successors of a history leave over and return its backoff weight.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,6 @@ DISCOUNTED = 5
 #: The end token; it also stands before every text.
 _END = np.uint64(0x0A)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_WORDS, _PAIRS = 0, 1
 
 _ASKED = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("totals", pa.list_(pa.int64()))])
 _ASKED_SQL = "bucket long, chunk long, keys binary, counts binary, totals array<long>"
@@ -44,14 +45,36 @@ _SCORED_SQL = "chunk long, bucket long, keys binary, share binary, shorter binar
 _WEIGHTS = pa.schema([("chunk", pa.int64()), ("keys", pa.binary()), ("weights", pa.binary())])
 
 
-def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens, of each with the one before it, and the texts' bounds."""
+class Grams(NamedTuple):
+    """The distinct token sequences of one length in a chunk.
+
+    ``at`` gives for every token the place in ``keys`` of the sequence that ends there, and
+    ``whole`` the tokens with enough others before them to end one.
+    """
+
+    keys: np.ndarray
+    at: np.ndarray
+    whole: np.ndarray
+
+
+def _grams(table: pa.Table, order: int) -> tuple[list[Grams], np.ndarray]:
+    """Sequences of 1 to ``order`` tokens, and the bounds of each text's tokens."""
     words = split_words(table["text"], FOLDED)
     text = np.repeat(np.arange(table.num_rows), np.diff(words.bounds))
     tokens = np.full(len(text) + table.num_rows, _END)
     tokens[np.arange(len(text)) + text] = words.hashes
-    before = np.concatenate(([_END], tokens[:-1]))
-    return tokens, mix(before * _ODD + tokens), words.bounds + np.arange(table.num_rows + 1)
+    bounds = words.bounds + np.arange(table.num_rows + 1)
+    inside = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+    found, hashes = [], tokens
+    for length in range(1, order + 1):
+        if length > 1:
+            hashes = mix(np.concatenate(([_END], hashes[:-1])) * _ODD + tokens)
+        whole = np.flatnonzero(inside >= length - 2)
+        keys, place = np.unique(hashes[whole], return_inverse=True)
+        at = np.zeros(len(tokens), np.int64)
+        at[whole] = place
+        found.append(Grams(keys, at, whole))
+    return found, bounds
 
 
 def _short(keys: np.ndarray) -> bytes:
@@ -63,19 +86,19 @@ def _joined(parts: list[bytes], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind)
 
 
-def _ask(bits: int) -> Callable[[pa.Table], pa.Table]:
+def _ask(bits: int, order: int) -> Callable[[pa.Table], pa.Table]:
     def run(table: pa.Table) -> pa.Table:
-        tokens, pairs, bounds = _tokens(table)
+        grams, bounds = _grams(table, order)
         learnt = np.repeat(table["training"].to_numpy().astype(bool), np.diff(bounds))
         rows = []
-        for kind, grams in ((_WORDS, tokens), (_PAIRS, pairs)):
-            keys, place = np.unique(grams, return_inverse=True)
-            counts = 2 * np.bincount(place[learnt], minlength=len(keys))
-            if kind == _WORDS:
-                # The lowest bit tells that a text outside the training set holds the word.
-                counts += np.bincount(place[~learnt], minlength=len(keys)) > 0
+        for level, (keys, at, whole) in enumerate(grams):
+            place, own = at[whole], learnt[whole]
+            counts = 2 * np.bincount(place[own], minlength=len(keys))
+            if level < order - 1:
+                # The lowest bit tells that a text outside the training set holds this history.
+                counts += np.bincount(place[~own], minlength=len(keys)) > 0
             counts = counts.astype(np.uint32)
-            rows += [(2 * b + kind, _short(keys[lo:hi]), counts[lo:hi].tobytes()) for b, lo, hi in ranges(keys, bits)]
+            rows += [(order * b + level, _short(keys[lo:hi]), counts[lo:hi].tobytes()) for b, lo, hi in ranges(keys, bits)]
         buckets, keys, counts = zip(*rows)
         return pa.table([buckets, [table["chunk"][0].as_py()] * len(rows), keys, counts, [None] * len(rows)], schema=_ASKED)
 
@@ -85,8 +108,9 @@ def _ask(bits: int) -> Callable[[pa.Table], pa.Table]:
 def _answer(table: pa.Table) -> pa.Table:
     """Corpus-wide count of everything asked of one range; the first row also has the range's totals.
 
-    The lowest bit of a word's answer tells whether its backoff weight is needed. Of a
-    pair's answers one has the bit: that chunk adds the pair to the weight of its first word.
+    Below the count are two bits. The upper one tells that the sequence's backoff weight is
+    needed. The lower one is set in one answer for each sequence: that chunk adds it to the
+    weight of its history.
     """
     asked = table["keys"].to_pylist()
     whole = np.zeros((sum(map(len, asked)) // 6, 8), np.uint8)
@@ -94,18 +118,17 @@ def _answer(table: pa.Table) -> pa.Table:
     _, first, place = np.unique(whole.view(np.uint64)[:, 0], return_index=True, return_inverse=True)
     sent = _joined(table["counts"].to_pylist(), np.uint32)
     counts = np.bincount(place, sent >> 1).astype(np.int64)
-    if table["bucket"][0].as_py() % 2 == _PAIRS:
-        mark = np.arange(len(place)) == first[place]
-    else:
-        mark = (np.bincount(place, sent & 1) > 0)[place]
-    replies = np.split(2 * counts[place] + mark, np.cumsum([len(k) // 6 for k in asked])[:-1])
+    needed = np.bincount(place, sent & 1) > 0
+    marked = (4 * counts + 2 * needed)[place]
+    marked[first] += 1
+    replies = np.split(marked, np.cumsum([len(k) // 6 for k in asked])[:-1])
     often = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1]
     totals = [int(counts.sum()), int((counts > 0).sum()), *often.tolist()]
     return pa.table([table["bucket"], table["chunk"], pa.nulls(len(asked), pa.binary()), [r.tobytes() for r in replies], [totals, *[None] * (len(asked) - 1)]], schema=_ASKED)
 
 
 def discounts(often: list[int]) -> np.ndarray:
-    """Share that pairs seen 0, 1, 2, ... times keep, given how many were seen 1, 2, ... times.
+    """Share that sequences seen 0, 1, 2, ... times keep, given how many were seen 1, 2, ... times.
 
     Where the estimate is not between 0 and 1, half a count is taken off.
     """
@@ -118,47 +141,57 @@ def discounts(often: list[int]) -> np.ndarray:
     return keep
 
 
-def _score(bits: int, unit: float, keep: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _score(bits: int, unit: float, keeps: list[np.ndarray]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Scores of a chunk's texts without backoff weights, and letters to the ranges of these.
 
-    A text's ``keys`` are the words whose weights its score still lacks.
+    ``keeps`` has the discounts of each length from two on. A text's ``keys`` are the
+    histories whose weights its score still lacks.
     """
+    order = len(keeps) + 1
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not table.num_rows:
             return _SCORED.empty_table()
         replies = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist()))
-        counted = lambda kind, keys: _joined([replies[2 * b + kind] for b, _, _ in ranges(keys, bits)], np.int64)
-        tokens, pairs, bounds = _tokens(table)
-        words, word = np.unique(tokens, return_inverse=True)
-        pairs, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
-        count, needed = np.divmod(counted(_WORDS, words), 2)
-        together, adds = np.divmod(counted(_PAIRS, pairs), 2)
-        before = np.concatenate(([np.searchsorted(words, _END)], word[:-1]))
-        left, right = before[first], word[first]
-
+        grams, bounds = _grams(table, order)
+        marked = [_joined([replies[order * b + level] for b, _, _ in ranges(g.keys, bits)], np.int64) for level, g in enumerate(grams)]
+        words, word, _ = grams[0]
+        count = marked[0] >> 2
         single = (count + 0.5) / unit
-        # Half a count of every word is always left to unseen successors.
-        share = together * keep[np.minimum(together, DISCOUNTED + 1)] / (count[left] + 0.5)
-        unseen = together == 0
-        logs = np.log10(np.where(unseen, single[right], share))
-        lacks = unseen & (count[left] > 0)
-
+        logs, below = np.log10(single)[word], single
+        start = np.searchsorted(words, _END)
+        lacking, given = [], []
+        for history, (keys, at, whole), marks, upper, keep in zip(grams, grams[1:], marked[1:], marked, keeps):
+            first = np.empty(len(keys), np.int64)
+            first[at[whole]] = whole
+            before = np.concatenate(([start], history.at[:-1]))
+            if history is grams[0]:
+                before[bounds[:-1]] = start
+            left, seen, together = before[first], upper >> 2, marks >> 2
+            # Half a count of every history is always left to unseen successors.
+            share = together * keep[np.minimum(together, DISCOUNTED + 1)] / (seen[left] + 0.5)
+            known = together > 0
+            hit = whole[known[at[whole]]]
+            logs[hit] = np.log10(share[at[hit]])
+            lost = whole[~known[at[whole]] & (seen[before[whole]] > 0)]
+            lacking.append((lost, history.keys[before[lost]]))
+            adds = (marks & 1 > 0) & known & (upper[left] & 2 > 0)
+            owner = np.unique(left[adds])
+            # Without its first token, a sequence ends at the same place, one length lower.
+            total = lambda values: np.bincount(left[adds], values, len(history.keys))[owner]
+            given.append((history.keys[owner], total(share[adds]), total(below[history.at[first[adds]]])))
+            below = share
+
+        place, wanted = (np.concatenate(parts) for parts in zip(*lacking))
+        wanted = wanted[np.argsort(place, kind="stable")]
+        cuts = np.searchsorted(np.sort(place), bounds)
         sums = lambda values: np.add.reduceat(values, bounds[:-1])
-        lacking = lacks[pair]
-        wanted = words[before[lacking]]
-        cuts = np.concatenate(([0], np.cumsum(lacking)))[bounds]
         chunk, none = table["chunk"][0].as_py(), [None] * table.num_rows
         texts = [[chunk] * table.num_rows, none, [wanted[lo:hi].tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])], none, none]
-        texts += [table["doc_id"], np.diff(bounds), sums((count > 0)[word].astype(np.int64)), sums(np.log10(single)[word]), sums(logs[pair])]
-
-        given = (adds > 0) & ~unseen & (needed[left] > 0)
-        owner = np.unique(left[given])
-        kept = np.bincount(left[given], share[given], len(words))[owner]
-        shorter = np.bincount(left[given], single[right[given]], len(words))[owner]
-        letters = [(b, words[owner[lo:hi]].tobytes(), kept[lo:hi].tobytes(), shorter[lo:hi].tobytes()) for b, lo, hi in ranges(words[owner], bits)]
-        asked = words[np.unique(left[lacks])]
-        letters += [(b, asked[lo:hi].tobytes(), None, None) for b, lo, hi in ranges(asked, bits)] if len(asked) else []
+        texts += [table["doc_id"], np.diff(bounds), sums((count > 0)[word].astype(np.int64)), sums(np.log10(single)[word]), sums(logs)]
+        letters = [(b, keys[lo:hi].tobytes(), kept[lo:hi].tobytes(), shorter[lo:hi].tobytes()) for keys, kept, shorter in given for b, lo, hi in ranges(keys, bits)]
+        asked = np.unique(wanted)
+        letters += [(b, asked[lo:hi].tobytes(), None, None) for b, lo, hi in ranges(asked, bits)]
         found = pa.table(texts, schema=_SCORED)
         if not letters:
             return found
@@ -169,7 +202,7 @@ def _score(bits: int, unit: float, keep: np.ndarray) -> Callable[[pa.Table, pa.T
 
 
 def _weigh(table: pa.Table) -> pa.Table:
-    """Log10 backoff weights of the words asked for, from what all chunks know of their successors."""
+    """Log10 backoff weights of the histories asked for, from what all chunks know of their successors."""
     asks = table.filter(pa.compute.is_null(table["share"]))
     if not asks.num_rows:
         return _WEIGHTS.empty_table()
@@ -191,10 +224,11 @@ def _finish(texts: pa.Table, weights: pa.Table) -> pa.Table:
     return texts.select(["doc_id", "n_tokens", "n_known", "base_score"]).append_column("score", score)
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id``, ``text``, ``training``).
 
-    Learns from the rows where ``training`` is true. Tokens are runs of non-blank
+    Learns sequences of up to ``order`` tokens (two at least) from the rows where
+    ``training`` is true. Tokens are runs of non-blank
     characters, A-Z in lower case, and an end token; null and empty texts have only that.
     Returns one row per row: ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` (unigrams alone) and ``score`` (Katz). Without training texts both are 0.
@@ -204,13 +238,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     bits = max(1, int(np.ceil(np.log2(max(1, size / 6 / TASK_WORDS)))))
     chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-size // CHUNK_BYTES))))
     dealt = docs.withColumn("chunk", chunk).groupBy("chunk")
-    counts = stored(dealt.applyInArrow(_ask(bits), _ASKED_SQL).groupBy("bucket").applyInArrow(_answer, _ASKED_SQL), "ngram-counts")
+    counts = stored(dealt.applyInArrow(_ask(bits, order), _ASKED_SQL).groupBy("bucket").applyInArrow(_answer, _ASKED_SQL), "ngram-counts")
     sums = [F.sum(F.col("totals")[k]) for k in range(DISCOUNTED + 3)]
-    totals = {kind: found for kind, *found in counts.groupBy(F.col("bucket") % 2).agg(*sums).collect()}
-    tokens, distinct = totals.get(_WORDS, (0, 0))[:2]
-    keep = discounts(totals.get(_PAIRS, [0] * (DISCOUNTED + 3))[2:])
+    totals = {level: found for level, *found in counts.groupBy(F.col("bucket") % order).agg(*sums).collect()}
+    tokens, distinct = totals.get(0, (0, 0))[:2]
+    keeps = [discounts(totals.get(level, [0] * (DISCOUNTED + 3))[2:]) for level in range(1, order)]
     answers = counts.select("bucket", "chunk", "counts").groupBy("chunk")
-    scored = stored(dealt.cogroup(answers).applyInArrow(_score(bits, tokens + 0.5 * (distinct + 1), keep), _SCORED_SQL), "text-scores")
+    scored = stored(dealt.cogroup(answers).applyInArrow(_score(bits, tokens + 0.5 * (distinct + 1), keeps), _SCORED_SQL), "text-scores")
     letters = scored.where("bucket is not null").select("bucket", "chunk", "keys", "share", "shorter")
     weights = letters.groupBy("bucket").applyInArrow(_weigh, "chunk long, keys binary, weights binary")
     texts = scored.where("bucket is null").drop("bucket", "share", "shorter")

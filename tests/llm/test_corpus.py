@@ -8,6 +8,7 @@ import re
 import textwrap
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from hashlib import sha256
 from importlib.resources import files
 
@@ -194,29 +195,47 @@ def test_texts_without_letters_have_no_language(docs):
     assert [got[1000 + k] for k in (0, 1, 2, 5)] == ["und"] * 4 and got[1003] != "und"
 
 
-def test_scores_equal_a_katz_model_built_from_dictionaries(docs, texts):
-    rows = language_model.score_texts(docs.selectExpr("*", "doc_id % 2 = 0 as training")).collect()
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_a_katz_model_built_from_dictionaries(docs, texts, order, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 20_000)
+    rows = language_model.score_texts(docs.selectExpr("*", "doc_id % 2 = 0 as training"), order).collect()
     tokens = {d: [*split((t or "").translate(LOWER)), "\n"] for d, t, _ in texts}
     learnt = [ws for d, ws in tokens.items() if d % 2 == 0]
     words = Counter(w for ws in learnt for w in ws)
-    pairs = Counter(p for ws in learnt for p in zip(["\n", *ws], ws))
     total = sum(words.values()) + 0.5 * (len(words) + 1)
-    often = Counter(pairs.values())
-    keep = language_model.discounts([often[r] for r in range(1, language_model.DISCOUNTED + 2)])
-    single = lambda w: (words[w] + 0.5) / total
-    after = defaultdict(dict)
-    for (v, w), n in pairs.items():
-        after[v][w] = n * (keep[n] if n <= language_model.DISCOUNTED else 1) / (words[v] + 0.5)
-    weight = {v: (1 - sum(own.values())) / (1 - sum(map(single, own))) for v, own in after.items()}
-    probability = lambda v, w: after[v][w] if w in after.get(v, ()) else weight.get(v, 1) * single(w)
-    for v in ["\n", *list(after)[:20], "never seen"]:
-        assert sum(probability(v, w) for w in [*words, "never seen"]) == pytest.approx(1)
+    after = defaultdict(Counter)
+    for ws in learnt:
+        for n in range(2, order + 1):
+            for gram in zip(*(["\n", *ws][k:] for k in range(n))):
+                after[gram[:-1]][gram[-1]] += 1
+    often = [Counter(c for h, own in after.items() if len(h) == n for c in own.values()) for n in range(order)]
+    keep = [language_model.discounts([o[r] for r in range(1, language_model.DISCOUNTED + 2)]) for o in often]
+
+    def share(history, w):
+        n = after[history][w]
+        return n * (keep[len(history)][n] if n <= language_model.DISCOUNTED else 1) / (after[history].total() + 0.5)
+
+    @cache
+    def weight(history):
+        own = after[history]
+        return (1 - sum(share(history, w) for w in own)) / (1 - sum(probability(history[1:], w) for w in own))
+
+    def probability(history, w):
+        if not history:
+            return (words[w] + 0.5) / total
+        if history not in after:
+            return probability(history[1:], w)
+        return share(history, w) if w in after[history] else weight(history) * probability(history[1:], w)
+
+    for history in [("\n",), *list(after)[::97], ("never seen",)]:
+        assert sum(probability(history, w) for w in [*words, "never seen"]) == pytest.approx(1)
     assert len(rows) == len(tokens)
     for r in rows:
         own = tokens[r["doc_id"]]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(words[w] > 0 for w in own), sum(words.values()))
-        assert r["base_score"] == pytest.approx(sum(np.log10(single(w)) for w in own))
-        assert r["score"] == pytest.approx(sum(np.log10(probability(v, w)) for v, w in zip(["\n", *own], own)))
+        assert r["base_score"] == pytest.approx(sum(np.log10(probability((), w)) for w in own))
+        line = ("\n", *own)
+        assert r["score"] == pytest.approx(sum(np.log10(probability(line[max(0, k - order + 1) : k], line[k])) for k in range(1, len(line))))
 
 
 def test_scores_of_rows_that_repeat_and_without_training_texts(spark):
