@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fraglens.llm import decontamination, language, language_model, queries, repeats
-from fraglens.llm.exact_duplicates import CuckooFilter, DigestIndex, Shard, digests, exact_duplicates
+from fraglens.llm import decontamination, exact_duplicates, language, language_model, queries, repeats
+from fraglens.llm.exact_duplicates import CuckooFilter
 from fraglens.llm.licenses import find_licenses, known_licenses
 from fraglens.llm.near_duplicates import SUBKEYS, near_duplicates, neighbourhoods
 from fraglens.llm.packing import pack_sequences
@@ -90,26 +90,60 @@ def test_exact_duplicates_keep_the_last_copy(docs, texts):
     copies = defaultdict(list)
     for d, t, _ in texts:
         copies[t or ""].append(d)
-    got = {tuple(r) for r in exact_duplicates(docs).collect()}
+    got = {tuple(r) for r in exact_duplicates.exact_duplicates(docs).collect()}
     assert got == {(d, max(v), len(v), d == max(v), sha256(t.encode()).hexdigest()) for t, v in copies.items() for d in v}
 
 
-def test_cuckoo_filter_grows_and_forgets():
-    shard, keys = Shard(), [int(x) for x in np.random.default_rng(0).integers(0, 2**63, 20_000)]
-    assert sum(shard.insert(k) for k in keys) == len(set(keys))
-    assert all(k in shard.filter for k in keys)
-    shard.remove(set(keys[:10_000]))
-    assert sum(k in shard.filter for k in keys[:10_000]) < 50 and all(k in shard.filter for k in shard.keys)
-    assert 1 not in CuckooFilter()
-
-
-def test_index_finds_texts_of_earlier_deliveries(spark):
-    batch = lambda *rows: digests(spark.createDataFrame(list(rows), "doc_id long, text string"))
-    index = DigestIndex(2)
-    assert index.insert(batch((1, "a"), (2, "b"))).count() == 0
-    assert [(r["keep_id"], r["group_size"]) for r in index.insert(batch((3, "a"), (4, "c"))).collect()] == [(3, 2)]
-    index.delete(batch((0, "a")))
-    assert index.insert(batch((5, "a"))).count() == 0
+def test_cuckoo_filter_loses_nothing_when_overfull_and_forgets():
+    keys = [int(x) for x in np.random.default_rng(0).integers(0, 2**63, 5_000)]
+    live = CuckooFilter.sized(2_000)
+    for key in keys:
+        live.add(key)
+    assert live.spare and all(key in live for key in keys)
+    for key in keys[:4_000]:
+        live.discard(key)
+    assert all(key in live for key in keys[4_000:]) and sum(key in live for key in keys[:4_000]) < 50
+
+
+def test_index_equals_a_dictionary_over_deliveries_and_deletions(spark, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "SHARD_TEXTS", 60)
+    rng, index, live, plans = random.Random(1), exact_duplicates.DigestIndex(), {}, []
+    batch = lambda rows: exact_duplicates.digests(spark.createDataFrame(rows, "doc_id long, text string"))
+    index.delete(batch([(0, "1")]))
+    for call in range(6):
+        rows = [(1000 * call + k, str(rng.randrange(40 * 3**call))) for k in range(50 * (call + 1))]
+        for d, t in rows:
+            live[t] = (max(d, live[t][0]), live[t][1] + 1) if t in live else (d, 1)
+        found = index.insert(batch(rows))
+        plans.append(len(found._jdf.queryExecution().optimizedPlan().toString().splitlines()))
+        got = {(r["digest"], r["keep_id"], r["group_size"]) for r in found.collect()}
+        assert got == {(sha256(t.encode()).digest(), *live[t]) for t in {t for _, t in rows} if live[t][1] > 1}
+        gone = rng.sample(sorted(live), 10)
+        index.delete(batch([(0, t) for t in [*gone, "never seen"]]))
+        for t in gone:
+            del live[t]
+    assert index.shards > 1 and len(set(plans)) == 1
+    assert index.filters.agg({"held": "sum"}).first()[0] == len(live)
+
+
+def test_texts_that_miss_the_filter_are_not_looked_up(spark, monkeypatch):
+    index = exact_duplicates.DigestIndex()
+    batch = lambda *texts: exact_duplicates.digests(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    index.insert(batch("a", "b"))
+    asked = []
+    live = exact_duplicates.DigestIndex._live
+    monkeypatch.setattr(exact_duplicates.DigestIndex, "_live", lambda self, digests=None: asked.append(digests.count()) or live(self, digests))
+    index.insert(batch("c", "d", "e"))
+    index.insert(batch("a", "f"))
+    assert asked == [0, 1]
+
+
+def test_dropping_copies_keeps_one_of_a_row_that_landed_twice(spark):
+    rows = [(1, "a", 0), (2, "a", 0), (2, "a", 0), (1, "b", 0), (3, None, 0), (None, "", 0), (None, "c", 0), (None, "c", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = exact_duplicates.drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(2, "a", 0), (1, "b", 0), (3, None, 0), (None, "c", 0)]))
 
 
 @pytest.mark.parametrize("block", [1 << 20, 300])
@@ -308,5 +342,5 @@ def test_token_ids_equal_the_tokenizer_on_any_punctuation_and_blanks(spark):
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = language.train(none.selectExpr("*", "source as lang"))
-    for found in (near_duplicates(none), exact_duplicates(none), remove_substrings(none), pack_sequences(none), language.identify_language(none, model)):
+    for found in (near_duplicates(none), exact_duplicates.exact_duplicates(none), remove_substrings(none), pack_sequences(none), language.identify_language(none, model)):
         assert found.count() == 0
