@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def _digest(docs: DataFrame) -> Column:
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the copies within a batch, so that a text held by most rows costs one row a batch."""
     for batch in batches:
-        merged = pa.table(batch).group_by("digest").aggregate([("doc_id", "max"), ("doc_id", "count", pa.compute.CountOptions("all"))])
+        merged = pa.table(batch).group_by("digest").aggregate([("doc_id", "max"), ("doc_id", "count", pc.CountOptions("all"))])
         merged = merged.select(["digest", "doc_id_max", "doc_id_count"]).rename_columns(["digest", "last_id", "copies"])
         yield from merged.combine_chunks().to_batches()
 

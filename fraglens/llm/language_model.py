@@ -8,7 +8,7 @@ first token, and so on down to unigrams. The probabilities after any history sum
 The unigrams add half a count to every word and to one unseen word.
 
 Counts live in a table partitioned by length and hash range, never in one place and none
-left out. Documents are dealt into chunks of a few MB. A chunk asks the ranges for the
+left out. Documents are packed into compressed chunks of a few MB. A chunk asks the ranges for the
 counts of its distinct sequences, each once however often it occurs, then scores its texts.
 Only texts that the model did not learn from can hold unseen sequences; for these, the
 ranges add up what the seen successors of a history leave over and return its backoff weight.
@@ -16,17 +16,18 @@ ranges add up what the seen successors of a history leave over and return its ba
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraglens.llm.repeats import CHUNK_BYTES, TASK_WORDS, ranges
 from fraglens.llm.tables import stored
-from fraglens.llm.words import FOLDED, mix, split_words
+from fraglens.llm.words import FOLDED, mix, portions, split_words
 
 #: Good-Turing estimates replace counts up to this one.
 DISCOUNTED = 5
@@ -77,17 +78,54 @@ def _grams(table: pa.Table, order: int) -> tuple[list[Grams], np.ndarray]:
     return found, bounds
 
 
-def _short(keys: np.ndarray) -> bytes:
-    """The lower six bytes of each key, which tell the keys of one hash range apart."""
-    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+def _pack(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows of about ``size`` bytes of text become one compressed value."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in portions(batches, size=size):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(part)
+            yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["docs"])
+
+    return run
+
+
+def _unpack(docs: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(docs.as_buffer()).read_all()
+
+
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The lower ``width`` bytes of 64-bit values, all first bytes first, which compresses well."""
+    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _values(planes: bytes, width: int) -> np.ndarray:
+    whole = np.zeros((len(planes) // width, 8), np.uint8)
+    whole[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+    return whole.view(np.uint64)[:, 0]
+
+
+def _values_of(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *(_values(part, 8) for part in parts)]).astype(np.int64)
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)), 8)
+
+
+def _short(keys: np.ndarray, bits: int) -> bytes:
+    """Steps between the sorted keys of one hash range, of which the 48 bits after the first ``bits`` are kept."""
+    return _planes(np.diff((keys << np.uint64(bits)) >> np.uint64(16), prepend=np.uint64(0)), 6)
 
 
 def _joined(parts: list[bytes], kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind)
 
 
-def _ask(bits: int, order: int) -> Callable[[pa.Table], pa.Table]:
-    def run(table: pa.Table) -> pa.Table:
+def _ask(bits: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def asked(chunk: int, table: pa.Table) -> pa.RecordBatch:
         grams, bounds = _grams(table, order)
         learnt = np.repeat(table["training"].to_numpy().astype(bool), np.diff(bounds))
         rows = []
@@ -97,10 +135,14 @@ def _ask(bits: int, order: int) -> Callable[[pa.Table], pa.Table]:
             if level < order - 1:
                 # The lowest bit tells that a text outside the training set holds this history.
                 counts += np.bincount(place[~own], minlength=len(keys)) > 0
-            counts = counts.astype(np.uint32)
-            rows += [(order * b + level, _short(keys[lo:hi]), counts[lo:hi].tobytes()) for b, lo, hi in ranges(keys, bits)]
+            rows += [(order * b + level, _short(keys[lo:hi], bits), _planes(counts[lo:hi], 4)) for b, lo, hi in ranges(keys, bits)]
         buckets, keys, counts = zip(*rows)
-        return pa.table([buckets, [table["chunk"][0].as_py()] * len(rows), keys, counts, [None] * len(rows)], schema=_ASKED)
+        return pa.record_batch([buckets, [chunk] * len(rows), keys, counts, [None] * len(rows)], schema=_ASKED)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, docs in zip(batch["chunk"].to_pylist(), batch["docs"]):
+                yield asked(chunk, _unpack(docs))
 
     return run
 
@@ -112,19 +154,17 @@ def _answer(table: pa.Table) -> pa.Table:
     needed. The lower one is set in one answer for each sequence: that chunk adds it to the
     weight of its history.
     """
-    asked = table["keys"].to_pylist()
-    whole = np.zeros((sum(map(len, asked)) // 6, 8), np.uint8)
-    whole[:, :6] = _joined(asked, np.uint8).reshape(-1, 6)
-    _, first, place = np.unique(whole.view(np.uint64)[:, 0], return_index=True, return_inverse=True)
-    sent = _joined(table["counts"].to_pylist(), np.uint32)
+    asked = [np.cumsum(_values(keys, 6)) for keys in table["keys"].to_pylist()]
+    _, first, place = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
+    sent = np.concatenate([_values(counts, 4) for counts in table["counts"].to_pylist()]).astype(np.int64)
     counts = np.bincount(place, sent >> 1).astype(np.int64)
     needed = np.bincount(place, sent & 1) > 0
     marked = (4 * counts + 2 * needed)[place]
     marked[first] += 1
-    replies = np.split(marked, np.cumsum([len(k) // 6 for k in asked])[:-1])
+    replies = np.split(marked, np.cumsum([len(k) for k in asked])[:-1])
     often = np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1]
     totals = [int(counts.sum()), int((counts > 0).sum()), *often.tolist()]
-    return pa.table([table["bucket"], table["chunk"], pa.nulls(len(asked), pa.binary()), [r.tobytes() for r in replies], [totals, *[None] * (len(asked) - 1)]], schema=_ASKED)
+    return pa.table([table["bucket"], table["chunk"], pa.nulls(len(asked), pa.binary()), [_planes(r, 8) for r in replies], [totals, *[None] * (len(asked) - 1)]], schema=_ASKED)
 
 
 def discounts(often: list[int]) -> np.ndarray:
@@ -149,12 +189,11 @@ def _score(bits: int, unit: float, keeps: list[np.ndarray]) -> Callable[[pa.Tabl
     """
     order = len(keeps) + 1
 
-    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return _SCORED.empty_table()
+    def run(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk, table = packed["chunk"][0].as_py(), _unpack(packed["docs"][0])
         replies = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist()))
         grams, bounds = _grams(table, order)
-        marked = [_joined([replies[order * b + level] for b, _, _ in ranges(g.keys, bits)], np.int64) for level, g in enumerate(grams)]
+        marked = [_values_of([replies[order * b + level] for b, _, _ in ranges(g.keys, bits)]) for level, g in enumerate(grams)]
         words, word, _ = grams[0]
         count = marked[0] >> 2
         single = (count + 0.5) / unit
@@ -186,10 +225,10 @@ def _score(bits: int, unit: float, keeps: list[np.ndarray]) -> Callable[[pa.Tabl
         wanted = wanted[np.argsort(place, kind="stable")]
         cuts = np.searchsorted(np.sort(place), bounds)
         sums = lambda values: np.add.reduceat(values, bounds[:-1])
-        chunk, none = table["chunk"][0].as_py(), [None] * table.num_rows
+        none = [None] * table.num_rows
         texts = [[chunk] * table.num_rows, none, [wanted[lo:hi].tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])], none, none]
         texts += [table["doc_id"], np.diff(bounds), sums((count > 0)[word].astype(np.int64)), sums(np.log10(single)[word]), sums(logs)]
-        letters = [(b, keys[lo:hi].tobytes(), kept[lo:hi].tobytes(), shorter[lo:hi].tobytes()) for keys, kept, shorter in given for b, lo, hi in ranges(keys, bits)]
+        letters = [(b, _steps(keys[lo:hi]), kept[lo:hi].tobytes(), shorter[lo:hi].tobytes()) for keys, kept, shorter in given for b, lo, hi in ranges(keys, bits)]
         asked = np.unique(wanted)
         letters += [(b, asked[lo:hi].tobytes(), None, None) for b, lo, hi in ranges(asked, bits)]
         found = pa.table(texts, schema=_SCORED)
@@ -203,11 +242,11 @@ def _score(bits: int, unit: float, keeps: list[np.ndarray]) -> Callable[[pa.Tabl
 
 def _weigh(table: pa.Table) -> pa.Table:
     """Log10 backoff weights of the histories asked for, from what all chunks know of their successors."""
-    asks = table.filter(pa.compute.is_null(table["share"]))
+    asks = table.filter(pc.is_null(table["share"]))
     if not asks.num_rows:
         return _WEIGHTS.empty_table()
-    given = table.filter(pa.compute.is_valid(table["share"]))
-    keys, place = np.unique(_joined(given["keys"].to_pylist(), np.uint64), return_inverse=True)
+    given = table.filter(pc.is_valid(table["share"]))
+    keys, place = np.unique(np.concatenate([np.cumsum(_values(k, 8)) for k in given["keys"].to_pylist()]), return_inverse=True)
     left = 1 - np.bincount(place, _joined(given["share"].to_pylist(), np.float64))
     shorter = 1 - np.bincount(place, _joined(given["shorter"].to_pylist(), np.float64))
     weights = np.log10(left / np.maximum(shorter, 1e-15))
@@ -220,7 +259,7 @@ def _finish(texts: pa.Table, weights: pa.Table) -> pa.Table:
     order = np.argsort(keys)
     keys, values = keys[order], values[order]
     more = [values[np.searchsorted(keys, np.frombuffer(k, np.uint64))].sum() if k else 0.0 for k in texts["keys"].to_pylist()]
-    score = pa.compute.add(texts["score"], pa.array(more, pa.float64()))
+    score = pc.add(texts["score"], pa.array(more, pa.float64()))
     return texts.select(["doc_id", "n_tokens", "n_known", "base_score"]).append_column("score", score)
 
 
@@ -236,15 +275,15 @@ def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(1, int(np.ceil(np.log2(max(1, size / 6 / TASK_WORDS)))))
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, -(-size // CHUNK_BYTES))))
-    dealt = docs.withColumn("chunk", chunk).groupBy("chunk")
-    counts = stored(dealt.applyInArrow(_ask(bits, order), _ASKED_SQL).groupBy("bucket").applyInArrow(_answer, _ASKED_SQL), "ngram-counts")
+    packed = docs.mapInArrow(_pack(CHUNK_BYTES), "docs binary").select(F.monotonically_increasing_id().alias("chunk"), "docs")
+    packed = stored(packed, "packed-texts")
+    counts = stored(packed.mapInArrow(_ask(bits, order), _ASKED_SQL).groupBy("bucket").applyInArrow(_answer, _ASKED_SQL), "ngram-counts")
     sums = [F.sum(F.col("totals")[k]) for k in range(DISCOUNTED + 3)]
     totals = {level: found for level, *found in counts.groupBy(F.col("bucket") % order).agg(*sums).collect()}
     tokens, distinct = totals.get(0, (0, 0))[:2]
     keeps = [discounts(totals.get(level, [0] * (DISCOUNTED + 3))[2:]) for level in range(1, order)]
     answers = counts.select("bucket", "chunk", "counts").groupBy("chunk")
-    scored = stored(dealt.cogroup(answers).applyInArrow(_score(bits, tokens + 0.5 * (distinct + 1), keeps), _SCORED_SQL), "text-scores")
+    scored = stored(packed.groupBy("chunk").cogroup(answers).applyInArrow(_score(bits, tokens + 0.5 * (distinct + 1), keeps), _SCORED_SQL), "text-scores")
     letters = scored.where("bucket is not null").select("bucket", "chunk", "keys", "share", "shorter")
     weights = letters.groupBy("bucket").applyInArrow(_weigh, "chunk long, keys binary, weights binary")
     texts = scored.where("bucket is null").drop("bucket", "share", "shorter")

@@ -114,11 +114,11 @@ def slices(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         lo = hi
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 2 MB of ``column``, which bounds the arrays built from each."""
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2 * _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``column``, which bounds the arrays built from each."""
     for batch in batches:
         if batch.num_rows:
-            for lo, hi in slices(utf8(batch[column])[1], 2 * _SLICE_BYTES):
+            for lo, hi in slices(utf8(batch[column])[1], size):
                 yield batch.slice(lo, hi - lo)
 
 
