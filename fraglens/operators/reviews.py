@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraglens.functions.rules import DEFAULT_RULES, SEVERITY_ORDER, Rule
-from fraglens.functions.time import utc_date
+from fraglens.functions.rules import DEFAULT_RULES, SEVERITY_ORDER, Rule, is_anomalous
+from fraglens.functions.time import MICROS_PER_SECOND, utc_date
 from fraglens.operators.graph import connected_components
 from fraglens.operators.models import latest_verdicts
 from fraglens.sources.workspace import ensure_checkpoint_dir
@@ -170,3 +170,58 @@ def account_link_clusters(logins: DataFrame, events: DataFrame, verdicts: DataFr
         F.count("*").alias("players"), F.count_if(F.col("verdict") == "banned").alias("banned_players")
     )
     return judged.join(clusters, "cluster_id").select("player_id", "cluster_id", "players", "verdict", "banned_players")
+
+
+def flag_precision(anomalies: DataFrame, case_flags: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How often the flags of each rule and severity led to a ban in the cases they were attached to.
+
+    A flag's verdict is that of the newest case linked to its event. Replayed flags and
+    repeated links count once; ``precision`` is NULL where no flag was banned or cleared.
+    """
+    flags = anomalies.where("event_id IS NOT NULL").select(
+        F.substring_index("anomaly_reason", "=", 1).alias("rule"), "severity", "event_id"
+    ).distinct()
+    newest = F.max_by("verdict", F.struct("reviewed_at", "case_id")).alias("verdict")
+    reviewed = case_flags.select("case_id", "event_id").join(verdicts, "case_id").groupBy("event_id").agg(newest)
+    counted = flags.join(reviewed, "event_id", "left").groupBy("rule", "severity").agg(
+        F.count("*").alias("flags"),
+        *[F.count_if(F.col("verdict") == v).alias(v) for v in ("banned", "cleared", "inconclusive")],
+        F.count_if(F.col("verdict").isNull()).alias("unreviewed"),
+    )
+    return counted.withColumn("precision", F.try_divide("banned", F.col("banned") + F.col("cleared")))
+
+
+def evidence_clips(raw: DataFrame, margin_seconds: int = 30) -> DataFrame:
+    """Each player's events from ``margin_seconds`` before to as long after a flagged one, as clips.
+
+    Covers that overlap or touch form one clip. Flagged events are first summed up in spans
+    of twice the margin: those of one span always share a clip, so the ordered step sees one
+    row per player and span however many events a player has.
+    """
+    margin = margin_seconds * MICROS_PER_SECOND
+    at = F.unix_micros("event_time")
+    span = F.floor(at / F.lit(2 * margin)).alias("_span")
+    events = raw.where("player_id IS NOT NULL AND event_time IS NOT NULL").select(
+        "player_id", "event_time", "event_id", "session_id", "match_id", "event_type",
+        F.coalesce(is_anomalous(), F.lit(False)).alias("flagged"),
+        "accuracy", "reaction_time_ms", "movement_speed", "headshot_ratio", "view_angle_change", span,
+    )
+    spans = events.where("flagged").groupBy("player_id", "_span").agg(
+        F.min(at).alias("_first"), F.max(at).alias("_last"), F.count("*").alias("_flags")
+    )
+    by_time = Window.partitionBy("player_id").orderBy("_span")
+    opens = F.coalesce(F.col("_first") - F.lag("_last").over(by_time) > 2 * margin, F.lit(True))
+    numbered = spans.withColumn("_opens", opens.cast("int")).withColumn("_clip", F.sum("_opens").over(by_time))
+    clips = numbered.groupBy("player_id", "_clip").agg(
+        F.timestamp_micros(F.min("_first") - margin).alias("clip_start"),
+        F.timestamp_micros(F.max("_last") + margin).alias("clip_end"),
+        F.sum("_flags").alias("clip_flags"),
+        F.sequence(F.min("_span") - 1, F.max("_span") + 1).alias("_spans"),
+    )
+    # An event in a clip is within the margin of a flagged one, hence in its span or a neighbouring one.
+    reach = clips.select("player_id", "clip_start", "clip_end", "clip_flags", F.explode("_spans").alias("_span"))
+    shown = events.join(reach, ["player_id", "_span"]).where("event_time BETWEEN clip_start AND clip_end")
+    return shown.select(
+        "player_id", "clip_start", "clip_end", "clip_flags", "event_time", "event_id", "session_id", "match_id", "event_type",
+        "flagged", "accuracy", "reaction_time_ms", "movement_speed", "headshot_ratio", "view_angle_change",
+    )

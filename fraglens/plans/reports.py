@@ -265,3 +265,13 @@ def rule_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 def account_link_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of accounts that share sessions, devices, or matches played from one network."""
     return reviews.account_link_clusters(S.client_logins(spark, root), S.raw_events(spark, root), S.review_verdicts(spark, root))
+
+
+def flag_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule and severity, verdicts of the cases that flags were attached to."""
+    return reviews.flag_precision(S.anomaly_events(spark, root), S.case_flags(spark, root), S.review_verdicts(spark, root))
+
+
+def evidence_clips(spark: SparkSession, root: str) -> DataFrame:
+    """Events around flagged moments, cut into clips."""
+    return reviews.evidence_clips(S.raw_events(spark, root))

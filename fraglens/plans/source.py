@@ -65,3 +65,7 @@ def topic_source(root: str) -> TopicSource:
 
 def client_logins(spark: SparkSession, root: str) -> DataFrame:
     return source_table(spark, root, "client_logins")
+
+
+def case_flags(spark: SparkSession, root: str) -> DataFrame:
+    return source_table(spark, root, "case_flags")

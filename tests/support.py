@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("telemetry_messages", "raw_events", "anomaly_events", "player_features_daily", "review_verdicts")
+TABLES = ("telemetry_messages", "raw_events", "anomaly_events", "player_features_daily", "review_verdicts", "case_flags")
 
 
 def data_dir(scale: str) -> str:

@@ -59,6 +59,8 @@ CASES = {
     "session_rule_rates": (reports.session_rule_rates, "session_rule_rates", False),
     "feature_freshness": (reports.feature_freshness, "feature_freshness", False),
     "point_in_time_features": (reports.point_in_time_features, "features_known_at_review", False),
+    "flag_precision": (reports.flag_precision, "flag_verdicts", False),
+    "evidence_clips": (reports.evidence_clips, "flagged_moments", False),
     "review_queue": (reports.review_queue, "open_flags_by_risk", False),
     "rule_threshold_sweep": (reports.rule_threshold_sweep, "thresholds_by_verdict", False),
     "verdict_lead_time": (warehouse.verdict_lead_time, "verdict_lead_time", False),
