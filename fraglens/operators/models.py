@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraglens.sources.workspace import new_run_dir
+
 BEHAVIOUR_COLUMNS = ("avg_accuracy", "avg_reaction_time_ms", "avg_movement_speed", "avg_headshot_ratio")
 CLASSIFIER_FEATURES = (
     "total_events", "total_kills", "total_deaths", "kd_ratio", "avg_accuracy", "avg_reaction_time_ms",
@@ -249,7 +251,11 @@ def train_cheat_classifier(features: DataFrame, verdicts: DataFrame, test_fracti
             counts = [("train_rows", float(train.count())), ("test_rows", float(test.count()))]
             return assembler, None, spark.createDataFrame(counts, "metric string, value double")
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01, standardization=True)
-        model = lr.fit(train)
+        # A fitted model holds its training summary and, through it, the session, which Spark cannot
+        # send to tasks once the session has observed a query; the stored model has neither.
+        path = new_run_dir(spark, "cheat-model")
+        lr.fit(train).save(path)
+        model = LogisticRegressionModel.load(path)
         scored = model.transform(test)
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
         summary = scored.agg(

@@ -9,6 +9,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, duck_for
@@ -182,6 +183,14 @@ def test_classifier_learns_something(spark, sf001):
     assert scored.count() == latest_version(S.player_features(spark, sf001), FEATURE_KEY).count()
 
 
+def test_classifier_works_in_a_session_that_observed_a_query(spark, sf001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scored = warehouse.cheat_model_scoring(spark, sf001)
+    assert scored.where("cheat_probability BETWEEN 0 AND 1").count() == latest_version(S.player_features(spark, sf001), FEATURE_KEY).count()
+
+
 def test_key_payload_mismatch_brute_force(spark, sf001):
     got = {(r["topic_partition"], r["msg_offset"]): r for r in reports.key_payload_mismatch(spark, sf001).collect()}
     decoded = decode_messages(S.telemetry_messages(spark, sf001)).where("reject_reason IS NULL")
