@@ -13,7 +13,6 @@ uint64, and position and value of the escapes uint64; all little-endian.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fraglens.llm.tables import stored
-from fraglens.llm.words import portions
+from fraglens.llm.words import mix, portions, utf8
 from fraglens.sources.workspace import new_run_dir
 
 MAGIC = b"S8BIDS01"
@@ -111,27 +110,63 @@ def decode(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids.astype(np.int64), sizes.astype(np.int64), ids
 
 
-# White space as byte-level tokenizers see it; they never join a word to what follows it.
-_BLANK = r"\t-\r \x85\xa0  -     　"
-# A comma or full stop after a letter or digit of ASCII starts a piece of its own.
-_PIECES = re.compile(
-    rf" ?(?:[^{_BLANK}.,]++(?:(?<=[A-Za-z0-9])(?=[.,])|[^{_BLANK}]*+)|[.,][^{_BLANK}]*+)"
-    rf"|[{_BLANK}]+(?![^{_BLANK}])|[{_BLANK}]"
-)
+# White space as byte-level tokenizers see it; it never joins a word to what follows, but one space starts the next word.
+_BLANKS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+_BLANK = np.array([chr(b) in _BLANKS[:6] for b in range(256)])
+_PLAIN = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+# After a letter or digit of ASCII, these start a piece of their own.
+_MARK = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in "'_" for b in range(256)])
+# Blanks of two and three bytes as little-endian numbers, and the bytes they start with.
+_WIDE = {n: np.array([int.from_bytes(c.encode(), "little") for c in _BLANKS if len(c.encode()) == n], np.uint64) for n in (2, 3)}
+_LEAD = np.isin(np.arange(256), [c.encode()[0] for c in _BLANKS[6:]])
+#: Keeps the first 0 to 8 bytes of a little-endian number.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
+def _piece_starts(data: np.ndarray, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts start that a tokenizer never merges with their neighbours.
+
+    ``numbers`` has the eight bytes from each place on as one number.
+    """
+    blank = _BLANK[data]
+    (lead,) = np.nonzero(_LEAD[data])
+    wide = [(n, lead[np.isin(numbers[lead] & _FIRST[n], known)]) for n, known in _WIDE.items()]
+    for n, own in wide:
+        for k in range(n):
+            blank[own + k] = True
+    filled = bounds[:-1] < bounds[1:]
+    # The last blank before a word stands alone, or is the space that starts the word.
+    starts = blank.copy()
+    starts[:-1] &= ~blank[1:]
+    starts[bounds[1:][filled] - 1] = False
+    for n, own in wide:
+        own = own[starts[own + n - 1]]
+        starts[own + n - 1] = False
+        starts[own] = True
+    starts[1:] |= (blank[1:] != blank[:-1]) & (blank[1:] | (data[:-1] != 0x20))
+    starts[1:] |= _MARK[data[1:]] & _PLAIN[data[:-1]]
+    starts[bounds[:-1][filled]] = True
+    return np.flatnonzero(starts)
 
 
 class _Codes(dict):
     """Numbers pieces of text in the order of their first use."""
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: bytes) -> int:
         code = self[piece] = len(self)
         return code
 
 
 class _Encoder:
-    """Ids of texts; each distinct word is encoded once while it stays in the cache."""
+    """Ids of texts; each distinct piece is encoded once while it stays in the cache.
+
+    Pieces of up to 16 bytes are found by their bytes, read as two numbers, in a table of
+    slots; longer ones, and those whose slot another piece has, in a dictionary.
+    """
 
     CACHED = 600_000
+    CACHED_BYTES = 32 << 20
+    SLOT_BITS = 22
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -144,20 +179,24 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes = _Codes()
-        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        # Code 0 is the empty piece, which no text has: it marks free slots.
+        self.codes, self.held = _Codes({b"": 0}), 0
+        self.slots = np.zeros(1 << self.SLOT_BITS, np.int32)
+        self.first, self.second = np.zeros((2, 1), np.uint64)
+        self.lengths, self.starts, self.sizes = np.zeros((3, 1), np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def _learn(self) -> None:
-        """Encode new pieces; those that start with a space never merge with their neighbours and go as one text."""
-        new = list(islice(self.codes, len(self.sizes), None))
+        """Encode new pieces; words that start with a space never merge with their neighbours and go as one text."""
+        new = [piece.decode() for piece in islice(self.codes, len(self.sizes), None)]
         if not new:
             return
-        joins = np.array([piece[0] == " " and len(piece) > 1 and not piece[1].isspace() for piece in new])
+        joins = np.array([piece[0] == " " and len(piece) > 1 and piece[1] not in _BLANKS and not any(s in piece for s in self.special) for piece in new])
         spaced, others = list(compress(new, joins)), list(compress(new, ~joins))
         found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], np.int64)
         if spaced:
-            joined = self._whole("".join(spaced))
+            joined = np.array(self.tokenizer.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, np.uint32)
             ends = np.cumsum([len(piece.encode()) for piece in spaced])
             reached = np.cumsum(self.bytes[joined])
             cuts = np.searchsorted(reached, ends)
@@ -172,26 +211,54 @@ class _Encoder:
         self.starts = np.concatenate((self.starts, starts[order]))
         self.sizes = np.concatenate((self.sizes, sizes[order]))
 
-    def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def texts(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.codes) > self.CACHED:
+    def _codes_of(self, raw: bytes, numbers: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The code of every piece, new ones learnt."""
+        first = numbers[at] & _FIRST[np.minimum(lengths, 8)]
+        second = numbers[at + 8] & _FIRST[np.clip(lengths - 8, 0, 8)]
+        slot = (mix(first + mix(second)) >> np.uint64(64 - self.SLOT_BITS)).astype(np.int64)
+        codes = self.slots[slot].astype(np.int64)
+        (missed,) = np.nonzero((self.lengths[codes] != lengths) | (self.first[codes] != first) | (self.second[codes] != second))
+        if len(missed):
+            begin, end = at[missed], at[missed] + lengths[missed]
+            pieces = (raw[a:b] for a, b in zip(begin.tolist(), end.tolist()))
+            codes[missed] = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(missed))
+            fresh, place = np.unique(codes[missed], return_index=True)
+            place = missed[place[fresh >= len(self.sizes)]]
+            self.held += int(lengths[place].sum())
+            self.first = np.concatenate((self.first, first[place]))
+            self.second = np.concatenate((self.second, second[place]))
+            # Two numbers do not tell longer pieces apart, so these match no length.
+            self.lengths = np.concatenate((self.lengths, np.where(lengths[place] <= 16, lengths[place], 0)))
+            place = place[(lengths[place] <= 16) & (self.slots[slot[place]] == 0)]
+            self.slots[slot[place]] = codes[place]
+            self._learn()
+        return codes
+
+    def texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with the end id after it, and how many each text has."""
+        if len(self.codes) > self.CACHED or self.held > self.CACHED_BYTES:
             self._forget()
-        code, coded = self.codes.__getitem__, []
-        for text in texts:
-            pieces = None if any(s in text for s in self.special) else _PIECES.findall(text)
-            coded.append(None if pieces is None else np.fromiter(map(code, pieces), np.int64, len(pieces)))
-        self._learn()
-        out = []
-        for text, own in zip(texts, coded):
-            if own is None:
-                out.append(self._whole(text))
-                continue
-            sizes = self.sizes[own]
-            shift = np.repeat(self.starts[own] - (np.cumsum(sizes) - sizes), sizes)
-            out.append(self.ids[np.arange(len(shift)) + shift])
-        return out
+        data, bounds = utf8(column)
+        raw = data.tobytes() + bytes(16)
+        numbers = np.ndarray(len(data) + 9, "<u8", raw, strides=(1,))
+        at = _piece_starts(data, numbers, bounds)
+        whole = np.zeros(len(bounds), bool)
+        for special in self.special:
+            # Texts with special tokens are one piece each.
+            place = raw.find(special.encode())
+            while place >= 0:
+                text = int(np.searchsorted(bounds, place, "right")) - 1
+                whole[text] = True
+                place = raw.find(special.encode(), int(bounds[text + 1]))
+        if whole.any():
+            text = np.searchsorted(bounds, at, "right") - 1
+            at = at[~whole[text] | (at == bounds[text])]
+        codes = self._codes_of(raw, numbers, at, np.diff(at, append=len(data)))
+        sizes = self.sizes[codes]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[codes] - (ends - sizes), sizes)]
+        cuts = np.concatenate(([0], ends))[np.searchsorted(at, bounds)]
+        return np.insert(ids, cuts[1:], END), np.diff(cuts) + 1
 
 
 _ENCODERS: dict[str, _Encoder] = {}
@@ -203,9 +270,9 @@ def _write(folder: str, tokenizer: str) -> Callable[[Iterator[pa.RecordBatch]],
         _ENCODERS[tokenizer] = encoder
         doc_ids, sizes, ids = [], [], []
         for batch in portions(batches):
-            for found in encoder.texts([t or "" for t in batch["text"].to_pylist()]):
-                ids += [found, np.array([END], np.uint32)]
-                sizes.append(len(found) + 1)
+            found, own = encoder.texts(batch["text"])
+            ids.append(found)
+            sizes += own.tolist()
             doc_ids += batch["doc_id"].to_pylist()
         if doc_ids:
             # A repeated attempt writes a file of its own; the table of files names one of them.

@@ -23,7 +23,7 @@ from fraglens.llm.near_duplicates import SUBKEYS, near_duplicates, neighbourhood
 from fraglens.llm.packing import pack_sequences
 from fraglens.llm.substrings import remove_substrings
 from fraglens.llm.suffixes import remove_passages
-from fraglens.llm.token_files import decode, encode, tokenize_corpus
+from fraglens.llm.token_files import _Encoder, decode, encode, tokenize_corpus
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -339,6 +339,21 @@ def test_token_ids_equal_the_tokenizer_on_any_punctuation_and_blanks(spark):
         assert got[d] == zlib.crc32(ids.tobytes()), repr(text)
 
 
+def test_words_are_learnt_once_whatever_marks_follow_and_however_they_are_found(monkeypatch):
+    """Made-up words, short and long ones, with few slots to find them by."""
+    monkeypatch.setattr(_Encoder, "SLOT_BITS", 5)
+    encoder, pick = _Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(8)
+    words = ["ab", "ab\0c", "ab\0\0c", "seventeen" * 2 + "a", "seventeen" * 2 + "b", *(f"w{n}x" for n in range(40))]
+    marks = ["", *(a + b for a in ".,*#$%&;:!" for b in ".,*#$%&;:!")]
+    texts = ["".join(f" {w}{m}" for w, m in zip(pick.choices(words, k=400), pick.choices(marks, k=400))) for _ in range(28)]
+    texts += [" ab ab\0 ab\0\0 ab", ""]
+    for part in (texts[:10], texts[10:]):
+        ids, sizes = encoder.texts(pa.array(part))
+        want = [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in part]
+        assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == want
+    assert len(encoder.codes) < 3 * len(words) + len(marks)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = language.train(none.selectExpr("*", "source as lang"))
