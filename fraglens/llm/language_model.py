@@ -10,13 +10,18 @@ The unigrams add half a count to every word and to one unseen word.
 Counts live in a table partitioned by length and hash range, never in one place and none
 left out. Documents are packed into compressed chunks of a few MB. A chunk asks the ranges for the
 counts of its distinct sequences, each once however often it occurs, then scores its texts.
+Longer sequences are asked for one length after another, so that only those of one length
+are on disk at a time.
 Only texts that the model did not learn from can hold unseen sequences; for these, the
 ranges add up what the seen successors of a history leave over and return its backoff weight.
+What is added up are counts less discounts. They take few different values and compress
+well, which probabilities do not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +44,13 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ASKED = pa.schema([("bucket", pa.int64()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("totals", pa.list_(pa.int64()))])
 _ASKED_SQL = "bucket long, chunk long, keys binary, counts binary, totals array<long>"
 _SCORED = pa.schema(
-    [("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("share", pa.binary()), ("shorter", pa.binary())]
+    [("chunk", pa.int64()), ("bucket", pa.int64()), ("keys", pa.binary()), ("freed", pa.binary()), ("shorter", pa.binary())]
     + [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 )
-_SCORED_SQL = "chunk long, bucket long, keys binary, share binary, shorter binary, doc_id long, n_tokens long, n_known long, base_score double, score double"
-_WEIGHTS = pa.schema([("chunk", pa.int64()), ("keys", pa.binary()), ("weights", pa.binary())])
+_SCORED_SQL = "chunk long, bucket long, keys binary, freed binary, shorter binary, doc_id long, n_tokens long, n_known long, base_score double, score double"
+_WEIGHTS = pa.schema([("chunk", pa.int64()), ("bucket", pa.int64()), ("weights", pa.binary())])
+
+_ZSTD = pa.Codec("zstd")
 
 
 class Grams(NamedTuple):
@@ -58,8 +65,8 @@ class Grams(NamedTuple):
     whole: np.ndarray
 
 
-def _grams(table: pa.Table, order: int) -> tuple[list[Grams], np.ndarray]:
-    """Sequences of 1 to ``order`` tokens, and the bounds of each text's tokens."""
+def _grams(table: pa.Table, order: int, least: int = 1) -> tuple[list[Grams], np.ndarray]:
+    """Sequences of ``least`` to ``order`` tokens, and the bounds of each text's tokens."""
     words = split_words(table["text"], FOLDED)
     text = np.repeat(np.arange(table.num_rows), np.diff(words.bounds))
     tokens = np.full(len(text) + table.num_rows, _END)
@@ -70,6 +77,8 @@ def _grams(table: pa.Table, order: int) -> tuple[list[Grams], np.ndarray]:
     for length in range(1, order + 1):
         if length > 1:
             hashes = mix(np.concatenate(([_END], hashes[:-1])) * _ODD + tokens)
+        if length < least:
+            continue
         whole = np.flatnonzero(inside >= length - 2)
         keys, place = np.unique(hashes[whole], return_inverse=True)
         at = np.zeros(len(tokens), np.int64)
@@ -84,7 +93,7 @@ def _pack(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches, size=size):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as out:
                 out.write_batch(part)
             yield pa.record_batch([pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["docs"])
 
@@ -96,23 +105,27 @@ def _unpack(docs: pa.Scalar) -> pa.Table:
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
-    """The lower ``width`` bytes of 64-bit values, all first bytes first, which compresses well."""
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The lower ``width`` bytes of 64-bit values, all first bytes first, compressed after their size."""
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(planes).to_bytes(8, "little") + _ZSTD.compress(planes, asbytes=True)
 
 
-def _values(planes: bytes, width: int) -> np.ndarray:
+def _values(packed: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(_ZSTD.decompress(packed[8:], int.from_bytes(packed[:8], "little")), np.uint8)
     whole = np.zeros((len(planes) // width, 8), np.uint8)
-    whole[:, :width] = np.frombuffer(planes, np.uint8).reshape(width, -1).T
+    whole[:, :width] = planes.reshape(width, -1).T
     return whole.view(np.uint64)[:, 0]
 
 
-def _values_of(parts: list[bytes]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.uint64), *(_values(part, 8) for part in parts)]).astype(np.int64)
+def _coded(values: np.ndarray) -> bytes:
+    """Numbers of few different values: these, and the place of each number among them."""
+    different, place = np.unique(values, return_inverse=True)
+    return len(different).to_bytes(8, "little") + different.tobytes() + _planes(place, 4)
 
 
-def _steps(keys: np.ndarray) -> bytes:
-    """Sorted keys as the steps between them."""
-    return _planes(np.diff(keys, prepend=np.uint64(0)), 8)
+def _decoded(packed: bytes) -> np.ndarray:
+    end = 8 + 8 * int.from_bytes(packed[:8], "little")
+    return np.frombuffer(packed[8:end], np.float64)[_values(packed[end:], 4)]
 
 
 def _short(keys: np.ndarray, bits: int) -> bytes:
@@ -120,23 +133,25 @@ def _short(keys: np.ndarray, bits: int) -> bytes:
     return _planes(np.diff((keys << np.uint64(bits)) >> np.uint64(16), prepend=np.uint64(0)), 6)
 
 
-def _joined(parts: list[bytes], kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), kind)
+def _long(steps: bytes) -> np.ndarray:
+    return np.cumsum(_values(steps, 6))
+
 
+def _ask(bits: int, order: int, least: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What chunks ask about their sequences of ``least`` to ``most`` tokens."""
 
-def _ask(bits: int, order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def asked(chunk: int, table: pa.Table) -> pa.RecordBatch:
-        grams, bounds = _grams(table, order)
+        grams, bounds = _grams(table, most, least)
         learnt = np.repeat(table["training"].to_numpy().astype(bool), np.diff(bounds))
         rows = []
-        for level, (keys, at, whole) in enumerate(grams):
+        for level, (keys, at, whole) in enumerate(grams, least - 1):
             place, own = at[whole], learnt[whole]
-            counts = 2 * np.bincount(place[own], minlength=len(keys))
+            counts = 2 * np.bincount(place[own], minlength=len(keys)).astype(np.int64)
             if level < order - 1:
                 # The lowest bit tells that a text outside the training set holds this history.
                 counts += np.bincount(place[~own], minlength=len(keys)) > 0
             rows += [(order * b + level, _short(keys[lo:hi], bits), _planes(counts[lo:hi], 4)) for b, lo, hi in ranges(keys, bits)]
-        buckets, keys, counts = zip(*rows)
+        buckets, keys, counts = zip(*rows) if rows else ([], [], [])
         return pa.record_batch([buckets, [chunk] * len(rows), keys, counts, [None] * len(rows)], schema=_ASKED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +169,7 @@ def _answer(table: pa.Table) -> pa.Table:
     needed. The lower one is set in one answer for each sequence: that chunk adds it to the
     weight of its history.
     """
-    asked = [np.cumsum(_values(keys, 6)) for keys in table["keys"].to_pylist()]
+    asked = [_long(keys) for keys in table["keys"].to_pylist()]
     _, first, place = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
     sent = np.concatenate([_values(counts, 4) for counts in table["counts"].to_pylist()]).astype(np.int64)
     counts = np.bincount(place, sent >> 1).astype(np.int64)
@@ -184,8 +199,8 @@ def discounts(often: list[int]) -> np.ndarray:
 def _score(bits: int, unit: float, keeps: list[np.ndarray]) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Scores of a chunk's texts without backoff weights, and letters to the ranges of these.
 
-    ``keeps`` has the discounts of each length from two on. A text's ``keys`` are the
-    histories whose weights its score still lacks.
+    ``keeps`` has the discounts of each length from two on. A text's ``keys`` are the places
+    of the weights that its score still lacks, among all that its chunk asks for.
     """
     order = len(keeps) + 1
 
@@ -193,44 +208,51 @@ def _score(bits: int, unit: float, keeps: list[np.ndarray]) -> Callable[[pa.Tabl
         chunk, table = packed["chunk"][0].as_py(), _unpack(packed["docs"][0])
         replies = dict(zip(answers["bucket"].to_pylist(), answers["counts"].to_pylist()))
         grams, bounds = _grams(table, order)
-        marked = [_values_of([replies[order * b + level] for b, _, _ in ranges(g.keys, bits)]) for level, g in enumerate(grams)]
+        marked = [np.concatenate([np.zeros(0, np.uint64), *(_values(replies[order * b + level], 8) for b, _, _ in ranges(g.keys, bits))]).astype(np.int64) for level, g in enumerate(grams)]
         words, word, _ = grams[0]
         count = marked[0] >> 2
-        single = (count + 0.5) / unit
-        logs, below = np.log10(single)[word], single
+        single = np.log10((count + 0.5) / unit)[word]
+        logs = single.copy()
         start = np.searchsorted(words, _END)
-        lacking, given = [], []
-        for history, (keys, at, whole), marks, upper, keep in zip(grams, grams[1:], marked[1:], marked, keeps):
+        # Counts less discounts of the sequences one token shorter, and what these are shares of.
+        below, whole_below = count + 0.5, np.full(len(word), unit)
+        lacking, letters, asked = [], [], 0
+        for level, (history, (keys, at, whole), marks, upper, keep) in enumerate(zip(grams, grams[1:], marked[1:], marked, keeps)):
             first = np.empty(len(keys), np.int64)
             first[at[whole]] = whole
             before = np.concatenate(([start], history.at[:-1]))
             if history is grams[0]:
                 before[bounds[:-1]] = start
-            left, seen, together = before[first], upper >> 2, marks >> 2
+            left, together = before[first], marks >> 2
             # Half a count of every history is always left to unseen successors.
-            share = together * keep[np.minimum(together, DISCOUNTED + 1)] / (seen[left] + 0.5)
+            seen = (upper >> 2)[before] + 0.5
+            kept = together * keep[np.minimum(together, DISCOUNTED + 1)]
             known = together > 0
             hit = whole[known[at[whole]]]
-            logs[hit] = np.log10(share[at[hit]])
-            lost = whole[~known[at[whole]] & (seen[before[whole]] > 0)]
-            lacking.append((lost, history.keys[before[lost]]))
+            logs[hit] = np.log10(kept[at[hit]] / seen[hit])
+            lost = whole[~known[at[whole]] & (seen[whole] > 0.5)]
+            logs[lost] += np.log10(whole_below[lost] / seen[lost])
+            wanted, one, place = np.unique(before[lost], return_index=True, return_inverse=True)
+            lacking.append((lost, place + asked))
+            asked += len(wanted)
             adds = (marks & 1 > 0) & known & (upper[left] & 2 > 0)
             owner = np.unique(left[adds])
             # Without its first token, a sequence ends at the same place, one length lower.
             total = lambda values: np.bincount(left[adds], values, len(history.keys))[owner]
-            given.append((history.keys[owner], total(share[adds]), total(below[history.at[first[adds]]])))
-            below = share
-
-        place, wanted = (np.concatenate(parts) for parts in zip(*lacking))
-        wanted = wanted[np.argsort(place, kind="stable")]
-        cuts = np.searchsorted(np.sort(place), bounds)
+            freed, shorter = total((together - kept)[adds]), total(below[history.at[first[adds]]])
+            sent = history.keys[owner]
+            letters += [((level << bits) + b, _short(sent[lo:hi], bits), _coded(freed[lo:hi]), _coded(shorter[lo:hi])) for b, lo, hi in ranges(sent, bits)]
+            sent, shorter = history.keys[wanted], whole_below[lost[one]]
+            letters += [((level << bits) + b, _short(sent[lo:hi], bits), None, _coded(shorter[lo:hi])) for b, lo, hi in ranges(sent, bits)]
+            below, whole_below = kept, seen
+
+        token, place = (np.concatenate(parts) for parts in zip(*lacking))
+        place = place[np.argsort(token, kind="stable")].astype(np.uint32)
+        cuts = np.searchsorted(np.sort(token), bounds)
         sums = lambda values: np.add.reduceat(values, bounds[:-1])
         none = [None] * table.num_rows
-        texts = [[chunk] * table.num_rows, none, [wanted[lo:hi].tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])], none, none]
-        texts += [table["doc_id"], np.diff(bounds), sums((count > 0)[word].astype(np.int64)), sums(np.log10(single)[word]), sums(logs)]
-        letters = [(b, _steps(keys[lo:hi]), kept[lo:hi].tobytes(), shorter[lo:hi].tobytes()) for keys, kept, shorter in given for b, lo, hi in ranges(keys, bits)]
-        asked = np.unique(wanted)
-        letters += [(b, asked[lo:hi].tobytes(), None, None) for b, lo, hi in ranges(asked, bits)]
+        texts = [[chunk] * table.num_rows, none, [place[lo:hi].tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])], none, none]
+        texts += [table["doc_id"], np.diff(bounds), sums((count > 0)[word].astype(np.int64)), sums(single), sums(logs)]
         found = pa.table(texts, schema=_SCORED)
         if not letters:
             return found
@@ -241,24 +263,30 @@ def _score(bits: int, unit: float, keeps: list[np.ndarray]) -> Callable[[pa.Tabl
 
 
 def _weigh(table: pa.Table) -> pa.Table:
-    """Log10 backoff weights of the histories asked for, from what all chunks know of their successors."""
-    asks = table.filter(pc.is_null(table["share"]))
+    """Log10 backoff weights of the histories asked for, from what all chunks know of their successors.
+
+    A weight is the count that discounts free after the history, over what the seen
+    successors leave of the count after the shorter history. The chunk that asks turns
+    both into shares.
+    """
+    asks = table.filter(pc.is_null(table["freed"]))
     if not asks.num_rows:
         return _WEIGHTS.empty_table()
-    given = table.filter(pc.is_valid(table["share"]))
-    keys, place = np.unique(np.concatenate([np.cumsum(_values(k, 8)) for k in given["keys"].to_pylist()]), return_inverse=True)
-    left = 1 - np.bincount(place, _joined(given["share"].to_pylist(), np.float64))
-    shorter = 1 - np.bincount(place, _joined(given["shorter"].to_pylist(), np.float64))
-    weights = np.log10(left / np.maximum(shorter, 1e-15))
-    return pa.table([asks["chunk"], asks["keys"], [weights[np.searchsorted(keys, np.frombuffer(k, np.uint64))].tobytes() for k in asks["keys"].to_pylist()]], schema=_WEIGHTS)
+    given = table.filter(pc.is_valid(table["freed"]))
+    keys, place = np.unique(np.concatenate([_long(k) for k in given["keys"].to_pylist()]), return_inverse=True)
+    freed, shorter = (np.bincount(place, np.concatenate([_decoded(part) for part in given[name].to_pylist()])) for name in ("freed", "shorter"))
+    weights = []
+    for asked, whole in zip(asks["keys"].to_pylist(), asks["shorter"].to_pylist()):
+        at = np.searchsorted(keys, _long(asked))
+        rest = _decoded(whole) - shorter[at]
+        weights.append(np.log10((freed[at] + 0.5) / np.maximum(rest, 0.5)).tobytes())
+    return pa.table([asks["chunk"], asks["bucket"], weights], schema=_WEIGHTS)
 
 
 def _finish(texts: pa.Table, weights: pa.Table) -> pa.Table:
     """Add the backoff weights that the scores of a chunk's texts lack."""
-    keys, values = _joined(weights["keys"].to_pylist(), np.uint64), _joined(weights["weights"].to_pylist(), np.float64)
-    order = np.argsort(keys)
-    keys, values = keys[order], values[order]
-    more = [values[np.searchsorted(keys, np.frombuffer(k, np.uint64))].sum() if k else 0.0 for k in texts["keys"].to_pylist()]
+    values = np.frombuffer(b"".join(weights.sort_by("bucket")["weights"].to_pylist()), np.float64)
+    more = [values[np.frombuffer(k, np.uint32)].sum() if k else 0.0 for k in texts["keys"].to_pylist()]
     score = pc.add(texts["score"], pa.array(more, pa.float64()))
     return texts.select(["doc_id", "n_tokens", "n_known", "base_score"]).append_column("score", score)
 
@@ -277,15 +305,17 @@ def score_texts(docs: DataFrame, order: int = 3) -> DataFrame:
     bits = max(1, int(np.ceil(np.log2(max(1, size / 6 / TASK_WORDS)))))
     packed = docs.mapInArrow(_pack(CHUNK_BYTES), "docs binary").select(F.monotonically_increasing_id().alias("chunk"), "docs")
     packed = stored(packed, "packed-texts")
-    counts = stored(packed.mapInArrow(_ask(bits, order), _ASKED_SQL).groupBy("bucket").applyInArrow(_answer, _ASKED_SQL), "ngram-counts")
+    lengths = [(1, 2), *((n, n) for n in range(3, order + 1))]
+    asked = [packed.mapInArrow(_ask(bits, order, *some), _ASKED_SQL) for some in lengths]
+    counts = reduce(DataFrame.unionAll, [stored(a.groupBy("bucket").applyInArrow(_answer, _ASKED_SQL), "ngram-counts") for a in asked])
     sums = [F.sum(F.col("totals")[k]) for k in range(DISCOUNTED + 3)]
     totals = {level: found for level, *found in counts.groupBy(F.col("bucket") % order).agg(*sums).collect()}
     tokens, distinct = totals.get(0, (0, 0))[:2]
     keeps = [discounts(totals.get(level, [0] * (DISCOUNTED + 3))[2:]) for level in range(1, order)]
     answers = counts.select("bucket", "chunk", "counts").groupBy("chunk")
     scored = stored(packed.groupBy("chunk").cogroup(answers).applyInArrow(_score(bits, tokens + 0.5 * (distinct + 1), keeps), _SCORED_SQL), "text-scores")
-    letters = scored.where("bucket is not null").select("bucket", "chunk", "keys", "share", "shorter")
-    weights = letters.groupBy("bucket").applyInArrow(_weigh, "chunk long, keys binary, weights binary")
-    texts = scored.where("bucket is null").drop("bucket", "share", "shorter")
+    letters = scored.where("bucket is not null").select("bucket", "chunk", "keys", "freed", "shorter")
+    weights = letters.groupBy("bucket").applyInArrow(_weigh, "chunk long, bucket long, weights binary")
+    texts = scored.where("bucket is null").drop("bucket", "freed", "shorter")
     found = texts.groupBy("chunk").cogroup(weights.groupBy("chunk")).applyInArrow(_finish, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return found.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -282,6 +282,16 @@ def test_scores_of_rows_that_repeat_and_without_training_texts(spark):
     assert language_model.score_texts(docs.limit(0)).count() == 0
 
 
+def test_language_model_keeps_little_more_on_disk_than_its_input(spark, sf001, tmp_path):
+    spark.conf.set("spark.fraglens.workspace", str(tmp_path))
+    try:
+        assert queries.document_scores(spark, sf001).count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
+    finally:
+        spark.conf.unset("spark.fraglens.workspace")
+    kept = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file())
+    assert 0 < kept < 1.5 * os.path.getsize(f"{sf001}/documents.parquet")
+
+
 def test_model_predicts_held_out_documents_better_than_unigrams(spark, sf001):
     held = queries.document_scores(spark, sf001).where("held_out").selectExpr("sum(score) / sum(n_tokens) as katz", "sum(base_score) / sum(n_tokens) as unigrams").first()
     assert held["katz"] > held["unigrams"] + 0.3
