@@ -16,7 +16,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import compress, islice
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,30 +40,41 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
 
 
+def _word_starts(following: np.ndarray) -> np.ndarray:
+    """Places reached from 0 on, where ``following`` has the next place of each and ends with its own last index."""
+    # Places 2, 4, 8, 16 and 32 words on: few single steps, and the words between them are filled in together.
+    jumps = [following]
+    for _ in range(5):
+        jumps.append(jumps[-1][jumps[-1]])
+    at, starts = 0, []
+    while at < len(following) - 1:
+        starts.append(at)
+        at = int(jumps[-1][at])
+    starts = np.array(starts, np.int64)
+    for jump in reversed(jumps[:-1]):
+        starts = np.column_stack((starts, jump[starts])).ravel()
+    return starts[starts < len(following) - 1]
+
+
 def _pack_block(ids: np.ndarray) -> np.ndarray:
     n = len(ids)
-    padded = np.concatenate((ids, np.zeros(60, np.uint64)))
-    bits = np.minimum(np.frexp(padded.astype(np.float64))[1], 60).astype(np.uint8)
-    choice = np.full(n, len(COUNTS) - 1, np.uint8)
-    # The widest id of the next ``count`` ids, from those of the next smaller count.
-    widest, reach = bits, 1
+    # The exponent of an id as a float is its number of bits.
+    exponents = ids.astype(np.float64).view(np.int64) >> 52
+    widest = np.zeros(n + 60, np.uint8)
+    widest[:n] = np.clip(exponents - 1022, 0, 60)
+    choice, reach = np.zeros(n, np.uint8), 1
+    # The widest id of the next ``count`` ids, from those of the next smaller count; where one is too wide for a
+    # selector, it is for all selectors before it.
     for selector in range(len(COUNTS) - 2, -1, -1):
         more = int(COUNTS[selector]) - reach
         widest = np.maximum(widest[:-more], widest[more:])
-        choice[widest[:n] <= WIDTHS[selector]] = selector
+        choice += widest[:n] > WIDTHS[selector]
         reach += more
-    step, starts, at = COUNTS[choice].tolist(), [], 0
-    while at < n:
-        starts.append(at)
-        at += step[at]
-    starts = np.array(starts, np.int64)
-    chosen = choice[starts]
-    words = chosen.astype(np.uint64) << np.uint64(60)
-    for s in np.unique(chosen):
-        own = np.flatnonzero(chosen == s)
-        shifts = (np.arange(COUNTS[s]) * WIDTHS[s]).astype(np.uint64)
-        words[own] |= np.bitwise_or.reduce(padded[starts[own][:, None] + np.arange(COUNTS[s])] << shifts, axis=1)
-    return words
+    place = np.arange(n + 1)
+    starts = _word_starts(np.minimum(place + np.append(COUNTS[choice], 0), n))
+    chosen, held = choice[starts], np.diff(starts, append=n)
+    shifts = (place[:n] - np.repeat(starts, held)) * np.repeat(WIDTHS[chosen], held)
+    return np.bitwise_or.reduceat(ids << shifts.astype(np.uint64), starts) | chosen.astype(np.uint64) << np.uint64(60)
 
 
 def _unpack_block(words: np.ndarray, n: int) -> np.ndarray:
@@ -123,8 +134,8 @@ _LEAD = np.isin(np.arange(256), [c.encode()[0] for c in _BLANKS[6:]])
 _FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def _piece_starts(data: np.ndarray, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where the pieces of texts start that a tokenizer never merges with their neighbours.
+def _piece_starts(data: np.ndarray, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the pieces of texts start that a tokenizer never merges with their neighbours, and which bytes are blank.
 
     ``numbers`` has the eight bytes from each place on as one number.
     """
@@ -146,25 +157,88 @@ def _piece_starts(data: np.ndarray, numbers: np.ndarray, bounds: np.ndarray) ->
     starts[1:] |= (blank[1:] != blank[:-1]) & (blank[1:] | (data[:-1] != 0x20))
     starts[1:] |= _MARK[data[1:]] & _PLAIN[data[:-1]]
     starts[bounds[:-1][filled]] = True
-    return np.flatnonzero(starts)
-
+    return np.flatnonzero(starts), blank
 
-class _Codes(dict):
-    """Numbers pieces of text in the order of their first use."""
 
-    def __missing__(self, piece: bytes) -> int:
-        code = self[piece] = len(self)
-        return code
+def _with_room(array: np.ndarray, size: int) -> np.ndarray:
+    """The array with at least ``size`` places; room doubles, so that values are seldom copied."""
+    if size <= len(array):
+        return array
+    larger = np.zeros(max(size, 2 * len(array)), array.dtype)
+    larger[: len(array)] = array
+    return larger
 
 
-class _Encoder:
-    """Ids of texts; each distinct piece is encoded once while it stays in the cache.
+class _Pieces:
+    """Numbers distinct pieces of text from 1 on, many at a time.
 
-    Pieces of up to 16 bytes are found by their bytes, read as two numbers, in a table of
-    slots; longer ones, and those whose slot another piece has, in a dictionary.
+    A piece is known by its length and its first 16 bytes, read as two numbers; a longer one
+    by its length and its number in a dictionary. Its own number stands in the slot that a
+    hash names or, where other pieces have that, in the next free one.
     """
 
-    CACHED = 600_000
+    KNOWN = np.dtype([("first", "u8"), ("second", "u8"), ("start", "i8"), ("size", "i4"), ("length", "i4")])
+
+    def __init__(self, slot_bits: int) -> None:
+        self.slots = np.zeros(1 << slot_bits, np.int32)
+        # Number 0 marks free slots.
+        self.known, self.count = np.zeros(1, self.KNOWN), 1
+        self.longer: dict[bytes, int] = {}
+
+    def __len__(self) -> int:
+        return self.count
+
+    def _hashed(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (mix(first + mix(second)) & np.uint64(len(self.slots) - 1)).astype(np.int64)
+
+    def _grow(self) -> None:
+        self.slots = np.zeros(4 * len(self.slots), np.int32)
+        own = self.known[1 : self.count]
+        left, slot = np.arange(1, self.count), self._hashed(own["first"], own["second"])
+        while len(left):
+            free = self.slots[slot] == 0
+            self.slots[slot[free]] = left[free]
+            rest = self.slots[slot] != left
+            left, slot = left[rest], (slot[rest] + 1) % len(self.slots)
+
+    def numbers(self, raw: bytes, eights: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of every piece, and which pieces got a new one, in the order of these numbers.
+
+        ``eights`` has the eight bytes of ``raw`` from each place on as one number.
+        """
+        first = eights[at] & _FIRST[np.minimum(lengths, 8)]
+        second = eights[at + 8] & _FIRST[np.clip(lengths - 8, 0, 8)]
+        for k in np.flatnonzero(lengths > 16).tolist():
+            first[k], second[k] = self.longer.setdefault(raw[at[k] : at[k] + lengths[k]], len(self.longer)), 0
+        found, new = np.zeros(len(at), np.int32), [np.zeros(0, np.int64)]
+        left, slot = np.arange(len(at)), self._hashed(first, second)
+        while len(left):
+            (free,) = np.nonzero(self.slots[slot] == 0)
+            if len(free):
+                # Of all pieces that meet in a free slot, one gets it.
+                self.slots[slot[free]] = free
+                free = free[self.slots[slot[free]] == free]
+                own, before = left[free], self.count
+                self.count += len(own)
+                self.slots[slot[free]] = np.arange(before, self.count)
+                self.known = _with_room(self.known, self.count)
+                for name, values in (("first", first), ("second", second), ("length", lengths)):
+                    self.known[name][before : self.count] = values[own]
+                new.append(own)
+            found[left] = self.slots[slot]
+            there = self.known.take(found[left])
+            (other,) = np.nonzero((there["first"] != first[left]) | (there["second"] != second[left]) | (there["length"] != lengths[left]))
+            left, slot = left[other], (slot[other] + 1) % len(self.slots)
+            if 2 * self.count > len(self.slots):
+                self._grow()
+                slot = self._hashed(first[left], second[left])
+        return found, np.concatenate(new)
+
+
+class _Encoder:
+    """Ids of texts; each distinct piece is encoded once while it stays in the cache."""
+
+    CACHED = 1_500_000
     CACHED_BYTES = 32 << 20
     SLOT_BITS = 22
 
@@ -179,60 +253,30 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        # Code 0 is the empty piece, which no text has: it marks free slots.
-        self.codes, self.held = _Codes({b"": 0}), 0
-        self.slots = np.zeros(1 << self.SLOT_BITS, np.int32)
-        self.first, self.second = np.zeros((2, 1), np.uint64)
-        self.lengths, self.starts, self.sizes = np.zeros((3, 1), np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self) -> None:
-        """Encode new pieces; words that start with a space never merge with their neighbours and go as one text."""
-        new = [piece.decode() for piece in islice(self.codes, len(self.sizes), None)]
-        if not new:
-            return
-        joins = np.array([piece[0] == " " and len(piece) > 1 and piece[1] not in _BLANKS and not any(s in piece for s in self.special) for piece in new])
-        spaced, others = list(compress(new, joins)), list(compress(new, ~joins))
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
-        if spaced:
-            joined = np.array(self.tokenizer.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.cumsum([len(piece.encode()) for piece in spaced])
-            reached = np.cumsum(self.bytes[joined])
-            cuts = np.searchsorted(reached, ends)
-            if cuts[-1] >= len(reached) or (reached[cuts] != ends).any():
-                raise ValueError("the tokenizer does not work on bytes, or merges words across spaces")
-            found.append(joined)
-            sizes = np.concatenate((sizes, np.diff(cuts + 1, prepend=0)))
-        # Others were encoded first; back to the order of the codes.
-        order = np.argsort(np.argsort(joins, kind="stable"))
-        starts = np.cumsum(sizes) - sizes + len(self.ids)
-        self.ids = np.concatenate((self.ids, *found))
-        self.starts = np.concatenate((self.starts, starts[order]))
-        self.sizes = np.concatenate((self.sizes, sizes[order]))
-
-    def _codes_of(self, raw: bytes, numbers: np.ndarray, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The code of every piece, new ones learnt."""
-        first = numbers[at] & _FIRST[np.minimum(lengths, 8)]
-        second = numbers[at + 8] & _FIRST[np.clip(lengths - 8, 0, 8)]
-        slot = (mix(first + mix(second)) >> np.uint64(64 - self.SLOT_BITS)).astype(np.int64)
-        codes = self.slots[slot].astype(np.int64)
-        (missed,) = np.nonzero((self.lengths[codes] != lengths) | (self.first[codes] != first) | (self.second[codes] != second))
-        if len(missed):
-            begin, end = at[missed], at[missed] + lengths[missed]
-            pieces = (raw[a:b] for a, b in zip(begin.tolist(), end.tolist()))
-            codes[missed] = np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(missed))
-            fresh, place = np.unique(codes[missed], return_index=True)
-            place = missed[place[fresh >= len(self.sizes)]]
-            self.held += int(lengths[place].sum())
-            self.first = np.concatenate((self.first, first[place]))
-            self.second = np.concatenate((self.second, second[place]))
-            # Two numbers do not tell longer pieces apart, so these match no length.
-            self.lengths = np.concatenate((self.lengths, np.where(lengths[place] <= 16, lengths[place], 0)))
-            place = place[(lengths[place] <= 16) & (self.slots[slot[place]] == 0)]
-            self.slots[slot[place]] = codes[place]
-            self._learn()
-        return codes
+        self.codes, self.held = _Pieces(self.SLOT_BITS), 0
+        self.ids, self.filled = np.zeros(1, np.uint32), 0
+
+    def _learn(self, pieces: list[bytes], alone: np.ndarray) -> None:
+        """Encode the newest pieces: those ``alone`` as texts of their own, all others as one text.
+
+        A piece that no space starts follows a line break there, so none merges with its neighbours.
+        """
+        joined = [piece if piece[0] == 0x20 else b"\n" + piece for piece in compress(pieces, ~alone)]
+        texts = [b"".join(joined).decode(), *(piece.decode() for piece in compress(pieces, alone))]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        own = self.codes.known[len(self.codes) - len(pieces) : len(self.codes)]
+        ends = np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined)))
+        bounds = np.stack((ends - own["length"][~alone], ends))
+        reached = np.cumsum(np.append(0, self.bytes[found[0]]))
+        cuts = np.searchsorted(reached, bounds)
+        if (reached.take(cuts, mode="clip") != bounds).any():
+            raise ValueError("the tokenizer does not work on bytes, or merges words across spaces")
+        ends = np.cumsum([len(x) for x in found])
+        own["start"][~alone], own["size"][~alone] = self.filled + cuts[0], cuts[1] - cuts[0]
+        own["start"][alone], own["size"][alone] = self.filled + ends[:-1], np.diff(ends)
+        self.ids = _with_room(self.ids, self.filled + int(ends[-1]))
+        self.ids[self.filled : self.filled + int(ends[-1])] = np.concatenate(found)
+        self.filled += int(ends[-1])
 
     def texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with the end id after it, and how many each text has."""
@@ -240,8 +284,8 @@ class _Encoder:
             self._forget()
         data, bounds = utf8(column)
         raw = data.tobytes() + bytes(16)
-        numbers = np.ndarray(len(data) + 9, "<u8", raw, strides=(1,))
-        at = _piece_starts(data, numbers, bounds)
+        eights = np.ndarray(len(data) + 9, "<u8", raw, strides=(1,))
+        at, blank = _piece_starts(data, eights, bounds)
         whole = np.zeros(len(bounds), bool)
         for special in self.special:
             # Texts with special tokens are one piece each.
@@ -253,10 +297,19 @@ class _Encoder:
         if whole.any():
             text = np.searchsorted(bounds, at, "right") - 1
             at = at[~whole[text] | (at == bounds[text])]
-        codes = self._codes_of(raw, numbers, at, np.diff(at, append=len(data)))
-        sizes = self.sizes[codes]
+        lengths = np.diff(at, append=len(data))
+        codes, new = self.codes.numbers(raw, eights, at, lengths)
+        if len(new):
+            begin, end = at[new], at[new] + lengths[new]
+            self.held += int(lengths[new].sum())
+            # The first byte after a leading space; runs of blanks have none of a word.
+            inner = begin + (data[begin] == 0x20)
+            alone = (inner == end) | blank.take(inner, mode="clip") | whole[np.searchsorted(bounds, begin, "right") - 1]
+            self._learn([raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], alone)
+        known = self.codes.known.take(codes)
+        sizes = known["size"].astype(np.int64)
         ends = np.cumsum(sizes)
-        ids = self.ids[np.arange(sizes.sum()) + np.repeat(self.starts[codes] - (ends - sizes), sizes)]
+        ids = self.ids[np.arange(sizes.sum()) + np.repeat(known["start"] - (ends - sizes), sizes)]
         cuts = np.concatenate(([0], ends))[np.searchsorted(at, bounds)]
         return np.insert(ids, cuts[1:], END), np.diff(cuts) + 1
 

@@ -364,6 +364,35 @@ def test_words_are_learnt_once_whatever_marks_follow_and_however_they_are_found(
     assert len(encoder.codes) < 3 * len(words) + len(marks)
 
 
+def test_new_words_are_encoded_together_wherever_they_stand(monkeypatch):
+    """Made-up words at starts of lines and texts, more than there are slots to find them by."""
+
+    class Counting:
+        texts = 0
+
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(_Encoder, "SLOT_BITS", 5)
+    encoder = _Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain, encoder.tokenizer = encoder.tokenizer, Counting(encoder.tokenizer)
+    texts = ["\n".join(f"{'w' * (n % 19)}{chr(97 + n % 26)}é{k}" for n in range(300)) for k in range(20)]
+    ids, sizes = encoder.texts(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == [[*plain.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+    assert encoder.tokenizer.texts == 2
+
+
+def test_ids_of_any_width_survive_packing():
+    pick = np.random.default_rng(3)
+    for n in (1, 59, 61, 200_001):
+        ids = pick.integers(0, 2**60, n, dtype=np.uint64) >> pick.integers(0, 61, n, dtype=np.uint64)
+        assert (decode(encode(np.array([3]), np.array([n]), ids))[2] == ids).all()
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     model = language.train(none.selectExpr("*", "source as lang"))
